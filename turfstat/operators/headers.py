@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from turfstat.functions.cells import null_if_na
+from turfstat.operators.relational import first_per_key
 
 
 def select_table(tables: Column, idx: int) -> Column:
@@ -107,29 +108,11 @@ def drop_repeated_headers(rows: Column, labels: Column, label: str) -> Column:
     return F.filter(rows, lambda r: ~F.coalesce(F.get(r, p) == F.lit(label), F.lit(False)))
 
 
-def row_keys(rows: Column, key_pos: Column) -> Column:
-    """The key cell of each row (NA tokens null), for :func:`first_row_flags`."""
-    return F.transform(rows, lambda r: null_if_na(F.get(r, key_pos)))
+def keep_first_rows(rows: Column, key_pos: Column) -> Column:
+    """Keep the first row, in page order, of each value of the key cell.
 
-
-def first_row_flags(keys: Column) -> Column:
-    """True where a key value occurs for the first time (nulls form one group).
-
-    ``keys`` must be a column reference (a materialised array), not an
-    expression: lambdas re-evaluate captured expressions per element.
-    """
-    first_null = F.array_position(F.transform(keys, lambda k: k.isNull()), F.lit(True))
-    return F.transform(
-        keys,
-        lambda k, i: F.when(k.isNull(), first_null == i + 1).otherwise(F.array_position(keys, k) == i + 1),
-    )
-
-
-def keep_flagged(rows: str, flags: str) -> Column:
-    """Elements of array column ``rows`` whose flag in ``flags`` (same position) is true.
-
-    The two arrays are zipped once instead of looking flags up from inside
-    a lambda, which the optimizer could turn into per-element recomputation.
+    Missing keys (NA tokens) form one group.  This is the per-table form of
+    a first-row-per-key window: the rows of one table are in one array, so
+    no shuffle is needed.
     """
-    zipped = F.arrays_zip(F.col(rows), F.col(flags))
-    return F.transform(F.filter(zipped, lambda z: z[flags]), lambda z: z[rows])
+    return first_per_key(rows, lambda r: null_if_na(F.get(r, key_pos)), "string", "array<string>")

@@ -25,31 +25,40 @@ def occurrence_number(df: DataFrame, keys: list[str], order: list[Column | str],
     return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
 
 
+def first_per_key(arr: Column, key: Callable[[Column], Column], key_type: str, elem_type: str) -> Column:
+    """Elements of an array kept when their ``key`` value appears for the first time.
+
+    One left-to-right fold carries the keys seen so far, so the check never
+    re-reads the input array from inside a lambda.  Null keys form one group.
+    """
+    acc0 = F.struct(
+        F.array().cast(f"array<{key_type}>").alias("seen"),
+        F.lit(False).alias("null_seen"),
+        F.array().cast(f"array<{elem_type}>").alias("out"),
+    )
+
+    def step(acc: Column, x: Column) -> Column:
+        k = key(x)
+        new = F.when(k.isNull(), ~acc["null_seen"]).otherwise(~F.array_contains(acc["seen"], k))
+        kept = F.struct(
+            F.when(k.isNull(), acc["seen"]).otherwise(F.array_append(acc["seen"], k)).alias("seen"),
+            (acc["null_seen"] | k.isNull()).alias("null_seen"),
+            F.array_append(acc["out"], x).alias("out"),
+        )
+        return F.when(new, kept).otherwise(acc)
+
+    return F.aggregate(arr, acc0, step, lambda acc: acc["out"])
+
+
 def keep_first_in_array(df: DataFrame, column: str, key: Callable[[Column], Column]) -> DataFrame:
-    """Keep the first element of an array column per value of ``key(element)``.
+    """Keep the first element of array column ``column`` per value of ``key(element)``.
 
     The per-row form of :func:`keep_first`, for groups that live inside one
     row (the elements of one payload): no shuffle.  Null keys form one group.
-    Intermediate arrays are materialised as columns so the check stays
-    linear per element (lambdas re-evaluate captured expressions).
     """
-    df = df.withColumn("_keys", F.transform(F.col(column), key))
-    df = df.withColumn(
-        "_first_null", F.array_position(F.transform(F.col("_keys"), lambda k: k.isNull()), F.lit(True))
-    )
-    keys = F.col("_keys")
-    df = df.withColumn(
-        "_flags",
-        F.transform(
-            keys,
-            lambda k, i: F.when(k.isNull(), F.col("_first_null") == i + 1).otherwise(
-                F.array_position(keys, k) == i + 1
-            ),
-        ),
-    )
-    zipped = F.arrays_zip(F.col(column), F.col("_flags"))
-    df = df.withColumn(column, F.transform(F.filter(zipped, lambda z: z["_flags"]), lambda z: z[column]))
-    return df.drop("_keys", "_first_null", "_flags")
+    elem_type = df.schema[column].dataType.elementType.simpleString()
+    key_type = df.select(F.transform(F.col(column), key).alias("_k")).schema["_k"].dataType.elementType.simpleString()
+    return df.withColumn(column, first_per_key(F.col(column), key, key_type, elem_type))
 
 
 def latest_per_group(

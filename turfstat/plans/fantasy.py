@@ -54,7 +54,10 @@ def payloads(spark: SparkSession, base: str) -> DataFrame:
     """Distinct payload documents with typed collections and ``json_ok``."""
     docs = distinct_documents(read_table(spark, base, FANTASY).select(*DOC_COLUMNS, "body"))
     parsed = json_collections(
-        docs, "body", {"elements": ELEMENT_TYPE, "teams": TEAM_TYPE, "element_types": POSITION_TYPE}
+        docs,
+        "body",
+        {"elements": ELEMENT_TYPE, "teams": TEAM_TYPE, "element_types": POSITION_TYPE},
+        required=("elements",),
     )
     return parsed.drop("body")
 

@@ -126,9 +126,7 @@ def dataset_rows(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = N
             "_rows",
             F.filter(F.col("_rows"), lambda r: ~F.coalesce(F.get(r, F.col("_skip")) == F.lit(spec.skip_label), F.lit(False))),
         )
-        pages = pages.withColumn("_keys", H.row_keys(F.col("_rows"), F.col("_keypos")))
-        pages = pages.withColumn("_flags", H.first_row_flags(F.col("_keys")))
-        pages = pages.withColumn("_rows", H.keep_flagged("_rows", "_flags"))
+        pages = pages.withColumn("_rows", H.keep_first_rows(F.col("_rows"), F.col("_keypos")))
     exploded = pages.select(*scope, "_pos", F.explode("_rows").alias("_cells"))
     cols = [
         typed_cell(F.get(F.col("_cells"), F.get(F.col("_pos"), F.lit(k))), typ).alias(name)

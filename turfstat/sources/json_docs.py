@@ -32,17 +32,19 @@ def is_array(v: Column) -> Column:
     return v.isNotNull() & variant_get(v, "$", "array<variant>").isNotNull()
 
 
-def json_collections(docs: DataFrame, body: str, collections: dict[str, str]) -> DataFrame:
+def json_collections(
+    docs: DataFrame, body: str, collections: dict[str, str], required: tuple[str, ...] | None = None
+) -> DataFrame:
     """Add one typed array column per named collection of each payload.
 
     ``collections`` maps an array key of the payload to the SQL type of its
     elements (``struct<...>``); fields not named are ignored.  Adds
-    ``json_ok`` (the body is an object with those arrays).
+    ``json_ok``: the body is valid JSON and every key in ``required``
+    (default: all collections) holds an array.
     """
-    v = parse_body(F.col(body))
-    out = docs.withColumn("_v", v)
+    out = docs.withColumn("_v", parse_body(F.col(body)))
     ok = F.col("_v").isNotNull()
-    for key in collections:
+    for key in required if required is not None else tuple(collections):
         ok = ok & variant_get(F.col("_v"), f"$.{key}", "array<variant>").isNotNull()
     out = out.withColumn("json_ok", ok)
     for key, elem in collections.items():

@@ -98,3 +98,21 @@ def stat_pages(spark: SparkSession, base: str, kinds: tuple[str, ...] | None = N
     if kinds is not None:
         rows = rows.filter(F.col("kind").isin(list(kinds)))
     return distinct_documents(rows)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
+
+    Use for dimension tables that are small by nature but whose size is
+    not enforced anywhere: the row count is checked before broadcasting.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def competitions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "competitions")
+
+
+def name_aliases(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "name_aliases")
