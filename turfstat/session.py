@@ -16,6 +16,8 @@ DEFAULTS = {
     # Pages are large strings; keep Arrow batches to the Python stage small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    # Local runs: the driver is the only JVM, give it room for planning.
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -61,3 +63,25 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes ``df`` once (a
+    reliable RDD checkpoint recomputes its input unless cached), and later
+    filters and column selections on the result are pushed into the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle a module's functions into tasks, so executors need no install of this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

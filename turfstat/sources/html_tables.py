@@ -291,6 +291,19 @@ def tables_from_batches(
         yield pa.RecordBatch.from_arrays(arrays, names=keep + ["tables"])
 
 
+def spread(pages):
+    """Spread pages over the cluster when the scan yields fewer tasks than cores.
+
+    Landed page files with few row groups would otherwise be parsed by a
+    handful of Python workers.  Large inputs already have many scan
+    partitions and are left as they are (no shuffle of page bodies).
+    """
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
 def _ship_by_value() -> None:
     """Pickle this module's code into the task, so executors need no install."""
     import sys
@@ -314,7 +327,7 @@ def html_tables(pages, html_col: str = "html", keep: list[str] | None = None):
 
     _ship_by_value()
     keep = keep if keep is not None else [c for c in pages.columns if c != html_col]
-    slim = pages.select(*keep, html_col)
+    slim = spread(pages.select(*keep, html_col))
     kept = [f for f in slim.schema.fields if f.name in keep]
     schema = StructType(kept + [StructField("tables", from_arrow_type(pa.list_(TABLE_TYPE)), True)])
     return slim.mapInArrow(lambda it: tables_from_batches(it, html_col, keep), schema)
