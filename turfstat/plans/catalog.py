@@ -263,3 +263,47 @@ def alias_conflicts(spark: SparkSession, base: str) -> DataFrame:
         "comp_id", "source", "alias_key", "n_entries", "canonicals",
         (F.size("canonicals") > 1).alias("conflict"), "first_created",
     )
+
+
+# DuckDB SQL stating what ``duplicate_landings`` returns.
+DUPLICATE_LANDINGS_SQL = """
+WITH rows AS (
+  SELECT 'stat_pages' AS source, league, season, snapshot_id, kind, doc_id, http_status FROM stat_pages
+  UNION ALL
+  SELECT 'fantasy_payloads', league, season, snapshot_id, NULL, doc_id, NULL FROM fantasy_payloads
+  UNION ALL
+  SELECT 'xg_batches', league, season, snapshot_id, NULL, doc_id, NULL FROM xg_batches
+)
+SELECT source, league, season, snapshot_id, kind, count(*) AS n_rows, count(DISTINCT doc_id) AS n_docs,
+       count(*) - count(DISTINCT doc_id) AS n_identical,
+       coalesce(list_sort(list_distinct(list(http_status) FILTER (WHERE http_status IS NOT NULL))), []) AS statuses
+FROM rows
+GROUP BY source, league, season, snapshot_id, kind
+HAVING count(*) > 1
+"""
+
+# DuckDB SQL stating what ``landing_latency`` returns.
+LANDING_LATENCY_SQL = """
+WITH docs AS (
+  SELECT DISTINCT 'stat_pages' AS source, doc_id, league, fetched_at, landed_at FROM stat_pages
+  UNION ALL
+  SELECT DISTINCT 'fantasy_payloads', doc_id, league, fetched_at, landed_at FROM fantasy_payloads
+  UNION ALL
+  SELECT DISTINCT 'xg_batches', doc_id, league, fetched_at, landed_at FROM xg_batches
+), d AS (
+  SELECT *, CAST(epoch(landed_at) AS BIGINT) - CAST(epoch(fetched_at) AS BIGINT) AS delay FROM docs
+)
+SELECT source, league, count(*) AS n_docs, sum(CASE WHEN delay > 86400 THEN 1 ELSE 0 END) AS n_late,
+       quantile_disc(delay, 0.5) AS median_delay, max(delay) AS max_delay, max(fetched_at) AS last_fetched
+FROM d GROUP BY source, league
+"""
+
+# DuckDB SQL stating what ``alias_conflicts`` returns.
+ALIAS_CONFLICTS_SQL = """
+SELECT comp_id, source, lower(trim(alias)) AS alias_key, count(*) AS n_entries,
+       list_sort(list_distinct(list(canonical))) AS canonicals,
+       count(DISTINCT canonical) > 1 AS conflict, min(created_at) AS first_created
+FROM name_aliases
+GROUP BY comp_id, source, lower(trim(alias))
+HAVING count(*) > 1
+"""

@@ -306,3 +306,45 @@ def player_career(spark: SparkSession, base: str) -> DataFrame:
         "code", *LS, "player", "team_name", "position", "total_points", "now_cost",
         F.count(F.lit(1)).over(w).alias("n_seasons"),
     )
+
+
+# DuckDB SQL over the landed tables (registered as views under their names)
+# computing the fantasy roster without Spark: an independent statement of
+# what ``players_fpl`` returns, used by the tests.
+PLAYERS_FPL_SQL = """
+WITH docs AS (
+  SELECT DISTINCT doc_id, snapshot_id, league, season, body FROM fantasy_payloads
+), ok AS (
+  SELECT * FROM docs WHERE json_valid(body) AND json_type(body, '$.elements') = 'ARRAY'
+), el AS (
+  SELECT doc_id, snapshot_id, league, season, unnest(json_extract(body, '$.elements[*]')) AS e FROM ok
+), teams AS (
+  SELECT doc_id, unnest(json_extract(body, '$.teams[*]')) AS t FROM ok
+), types AS (
+  SELECT doc_id, unnest(json_extract(body, '$.element_types[*]')) AS t FROM ok
+), t2 AS (
+  SELECT doc_id, TRY_CAST(json_extract_string(t, '$.id') AS BIGINT) AS id, json_extract_string(t, '$.name') AS name FROM teams
+), p2 AS (
+  SELECT doc_id, TRY_CAST(json_extract_string(t, '$.id') AS BIGINT) AS id,
+         json_extract_string(t, '$.plural_name_short') AS short FROM types
+), rows AS (
+  SELECT doc_id, snapshot_id, league, season,
+    TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS id,
+    TRY_CAST(json_extract_string(e, '$.element_type') AS BIGINT) AS element_type,
+    json_extract_string(e, '$.first_name') AS first_name,
+    json_extract_string(e, '$.second_name') AS second_name,
+    json_extract_string(e, '$.photo') AS photo,
+    TRY_CAST(json_extract_string(e, '$.team') AS BIGINT) AS team,
+    json_extract_string(e, '$.web_name') AS web_name,
+    json_extract_string(e, '$.points_per_game') AS points_per_game,
+    TRY_CAST(json_extract_string(e, '$.now_cost') AS BIGINT) / 10.0 AS now_cost,
+    TRY_CAST(json_extract_string(e, '$.clean_sheets') AS BIGINT) AS clean_sheets
+  FROM el
+)
+SELECT r.doc_id, r.snapshot_id, r.league, r.season, r.id, r.element_type, r.first_name, r.second_name,
+       r.photo, r.team, r.web_name, r.points_per_game, r.now_cost, r.clean_sheets,
+       concat_ws(' ', r.first_name, r.second_name) AS player, p2.short AS position, t2.name AS team_name
+FROM rows r
+LEFT JOIN p2 ON p2.doc_id = r.doc_id AND p2.id = r.element_type
+LEFT JOIN t2 ON t2.doc_id = r.doc_id AND t2.id = r.team
+"""

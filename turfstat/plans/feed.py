@@ -84,3 +84,47 @@ def xg_record_keys(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("_kv.value").isNull().cast("bigint")).alias("n_null"),
     )
     return per_key.join(totals, ["league", "season"]).select("league", "season", "key", "n_records", "n_total", "n_null")
+
+
+# DuckDB SQL stating what ``players_understat`` returns: every record of
+# every distinct valid batch with its position, values as given.
+PLAYERS_UNDERSTAT_SQL = """
+WITH docs AS (
+  SELECT DISTINCT doc_id, snapshot_id, league, season, body FROM xg_batches
+), ok AS (
+  SELECT doc_id, snapshot_id, league, season, json_extract(body, '$[*]') AS arr
+  FROM docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), recs AS (
+  SELECT doc_id, snapshot_id, league, season, i, arr[i + 1] AS r
+  FROM ok, LATERAL (SELECT unnest(range(len(arr))) AS i)
+)
+SELECT doc_id, snapshot_id, league, season, CAST(i AS INTEGER) AS record_idx,
+  json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.player_name') AS player_name,
+  json_extract_string(r, '$.games') AS games, json_extract_string(r, '$.time') AS time,
+  json_extract_string(r, '$.goals') AS goals, json_extract_string(r, '$.xG') AS xG,
+  json_extract_string(r, '$.assists') AS assists, json_extract_string(r, '$.xA') AS xA,
+  json_extract_string(r, '$.shots') AS shots, json_extract_string(r, '$.key_passes') AS key_passes,
+  json_extract_string(r, '$.yellow_cards') AS yellow_cards, json_extract_string(r, '$.red_cards') AS red_cards,
+  json_extract_string(r, '$.position') AS position, json_extract_string(r, '$.team_title') AS team_title,
+  json_extract_string(r, '$.npg') AS npg, json_extract_string(r, '$.npxG') AS npxG,
+  json_extract_string(r, '$.xGChain') AS xGChain, json_extract_string(r, '$.xGBuildup') AS xGBuildup
+FROM recs
+"""
+
+# DuckDB SQL stating what ``xg_record_keys`` returns.
+XG_RECORD_KEYS_SQL = """
+WITH docs AS (
+  SELECT DISTINCT doc_id, league, season, body FROM xg_batches
+), recs AS (
+  SELECT league, season, unnest(json_extract(body, '$[*]')) AS r
+  FROM docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), tot AS (
+  SELECT league, season, count(*) AS n_total FROM recs GROUP BY league, season
+), kv AS (
+  SELECT league, season, r, unnest(json_keys(r)) AS key FROM recs
+)
+SELECT kv.league, kv.season, key, count(*) AS n_records, max(tot.n_total) AS n_total,
+       sum(CASE WHEN json_type(json_extract(r, '$."' || key || '"')) = 'NULL' THEN 1 ELSE 0 END) AS n_null
+FROM kv JOIN tot ON tot.league = kv.league AND tot.season = kv.season
+GROUP BY kv.league, kv.season, key
+"""
