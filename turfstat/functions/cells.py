@@ -33,32 +33,30 @@ NA_TOKENS = (
     "null",
 )
 
-_THOUSANDS = r"^[+-]?\d{1,3}(,\d{3})+(\.\d*)?$"
-_INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Numbers with optional thousands separators; anything else (NA tokens, text
+# such as "FW,MF" or "1d") does not match and types as null.
+_INTEGER = r"^[+-]?(\d+|\d{1,3}(,\d{3})+)$"
+_DECIMAL = r"^[+-]?((\d+|\d{1,3}(,\d{3})+)(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def null_if_na(cell: Column) -> Column:
     return F.when(~cell.isin(list(NA_TOKENS)), cell)
 
 
-def strip_thousands(cell: Column) -> Column:
-    """``1,234`` -> ``1234``; text such as ``FW,MF`` is left alone."""
-    return F.when(cell.rlike(_THOUSANDS), F.replace(cell, F.lit(","), F.lit(""))).otherwise(cell)
-
-
 def to_long(cell: Column) -> Column:
-    c = strip_thousands(null_if_na(cell))
-    return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
+    """``1,234`` -> 1234; one regex test and one cast per cell."""
+    return F.when(cell.rlike(_INTEGER), F.replace(cell, F.lit(","), F.lit("")).try_cast("bigint"))
 
 
 def to_double(cell: Column) -> Column:
-    c = strip_thousands(null_if_na(cell))
-    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+    return F.when(cell.rlike(_DECIMAL), F.replace(cell, F.lit(","), F.lit("")).try_cast("double"))
 
 
 def typed_cell(cell: Column, type_name: str) -> Column:
-    """A cell as ``bigint``, ``double`` or ``string`` (NA tokens null)."""
+    """A cell as ``bigint``, ``double`` or ``string`` (NA tokens null).
+
+    Pass a column reference, not an expression: the cell is read twice.
+    """
     if type_name == "bigint":
         return to_long(cell)
     if type_name == "double":

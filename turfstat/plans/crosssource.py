@@ -13,7 +13,7 @@ from turfstat.operators.names import match_names
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy, feed
 from turfstat.plans.catalog import stat_page_reasons
-from turfstat.plans.site import dataset_rows, parse_pages
+from turfstat.plans.site import dataset_rows, parse_pages, player_names
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD, SPECS, TEAM_STANDARD
 from turfstat.session import ensure_checkpoint_dir
 from turfstat.session import materialize as materialize_df
@@ -64,7 +64,8 @@ def site_names(site: SiteData) -> DataFrame:
     """Distinct Player names of the eleven player datasets, per scope."""
     out = None
     for spec in PLAYER_SPECS:
-        d = site.dataset(spec.name, extra=["comp_id"]).select(*SCOPE, "comp_id", F.col("Player").alias("name"))
+        d = player_names(site.parsed(spec.kind), spec, extra=["comp_id"])
+        d = d.select(*SCOPE, "comp_id", F.col("Player").alias("name"))
         out = d if out is None else out.unionByName(d)
     return out.distinct().withColumn("source", F.lit(SITE_SOURCE))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turfstat.operators.names import apply_name_aliases, match_names
 from turfstat.plans import catalog, fantasy, feed
 from turfstat.plans.crosssource import FEED_SOURCE, SITE_SOURCE, canonical_names
-from turfstat.plans.site import dataset_rows, parse_pages
+from turfstat.plans.site import dataset_rows, parse_pages, player_names
 from turfstat.plans.specs import PLAYER_SPECS, SITE_SPECS
 from turfstat.session import scratch_dir
 from turfstat.sinks.publish import Publication, manifest_frame, new_run_id, overwrite_table
@@ -73,7 +73,7 @@ def build_all(
 
     site_names = None
     for spec in PLAYER_SPECS:
-        d = dataset_rows(parsed, spec, extra=["comp_id"]).select(*SCOPE, "comp_id", F.col("Player").alias("name"))
+        d = player_names(parsed, spec, extra=["comp_id"]).select(*SCOPE, "comp_id", F.col("Player").alias("name"))
         site_names = d if site_names is None else site_names.unionByName(d)
     names = site_names.distinct().withColumn("source", F.lit(SITE_SOURCE)).unionByName(
         feed.records(batch_docs)

@@ -128,11 +128,41 @@ def dataset_rows(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = N
         )
         pages = pages.withColumn("_rows", H.keep_first_rows(F.col("_rows"), F.col("_keypos")))
     exploded = pages.select(*scope, "_pos", F.explode("_rows").alias("_cells"))
-    cols = [
-        typed_cell(F.get(F.col("_cells"), F.get(F.col("_pos"), F.lit(k))), typ).alias(name)
-        for k, (name, typ) in enumerate(spec.columns)
-    ]
-    return exploded.select(*scope, *cols)
+    # raw cells first, typed in a second projection: each typed cell then
+    # reads a plain column instead of re-evaluating the array lookups
+    raw = exploded.select(
+        *scope,
+        *[F.get(F.col("_cells"), F.get(F.col("_pos"), F.lit(k))).alias(f"_c{k}") for k in range(len(spec.columns))],
+    )
+    cols = [typed_cell(F.col(f"_c{k}"), typ).alias(name) for k, (name, typ) in enumerate(spec.columns)]
+    return raw.select(*scope, *cols)
+
+
+def player_names(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None) -> DataFrame:
+    """Distinct Player names of a player dataset, without building its typed rows.
+
+    The same pages and rows as :func:`dataset_rows` (valid tables, repeated
+    header rows removed); keeping the first row per player does not change
+    the set of names, so it is skipped.
+    """
+    scope = OUT_SCOPE + list(extra or [])
+    t = H.select_table(F.col("tables"), spec.table_idx)
+    pages = parsed.filter(F.col("kind") == spec.kind).select(*scope, t.alias("_t"))
+    pages = pages.filter(table_problem(F.col("_t"), spec).isNull())
+    labels = F.col("_t.labels")
+    pages = pages.select(
+        *scope,
+        F.col("_t.rows").alias("_rows"),
+        H.label_position(labels, spec.skip_label).alias("_skip"),
+        H.label_position(labels, spec.key).alias("_keypos"),
+    )
+    cells = pages.select(
+        *scope,
+        "_keypos",
+        F.explode(F.filter(F.col("_rows"), lambda r: ~F.coalesce(F.get(r, F.col("_skip")) == F.lit(spec.skip_label), F.lit(False)))).alias("_r"),
+    )
+    names = cells.select(*scope, F.get(F.col("_r"), F.col("_keypos")).alias("_n"))
+    return names.select(*scope, null_if_na(F.col("_n")).alias(spec.key)).distinct()
 
 
 def build(spark: SparkSession, base: str, name: str) -> DataFrame:

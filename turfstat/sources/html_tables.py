@@ -37,13 +37,11 @@ import pyarrow as pa
 # blow one row up into millions of cells.
 MAX_SPAN = 1000
 
-_TOKEN = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _COMMENT_MARK = re.compile(r"<!--|-->")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 _SPAN_ATTR = re.compile(r"\b(colspan|rowspan)\s*=\s*[\"']?\s*(\d+)", re.I)
 _STYLE_ATTR = re.compile(r"\bstyle\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _RAW_TEXT = {"script", "style", "textarea", "title"}
-_VOID = {"br", "hr", "img", "input", "meta", "link", "col", "wbr", "area", "base", "source"}
 
 # One element per visible table of a page, in page order.
 TABLE_TYPE = pa.struct(
@@ -96,12 +94,8 @@ def _spans(attrs: str) -> tuple[int, int]:
     return colspan, rowspan
 
 
-def _clean(parts: list[str]) -> str:
-    return " ".join(_html.unescape("".join(parts)).split())
-
-
 class _Table:
-    __slots__ = ("start", "hidden", "sections", "row", "cell", "section", "skip_depth")
+    __slots__ = ("start", "hidden", "sections", "row", "cell", "section")
 
     def __init__(self, start: int, hidden: bool):
         self.start = start
@@ -111,12 +105,12 @@ class _Table:
         self.row: list | None = None
         self.cell: list | None = None  # [parts, is_th, colspan, rowspan]
         self.section = "body"
-        self.skip_depth = 0  # depth inside hidden elements
 
     def close_cell(self):
         if self.cell is not None and self.row is not None:
             parts, is_th, cs, rs = self.cell
-            self.row.append((_clean(parts), is_th, cs, rs))
+            if cs > 0:
+                self.row.append((_cell_text("".join(parts)), is_th, cs, rs))
         self.cell = None
 
     def close_row(self):
@@ -142,6 +136,9 @@ def _expand(rows: list) -> list[list[str]]:
         return text
 
     for row in rows:
+        if not pending and all(c[2] == 1 and c[3] == 1 for c in row):
+            grid.append([c[0] for c in row])
+            continue
         out: list[str] = []
         col = 0
         for text, _, cs, rs in row:
@@ -183,8 +180,35 @@ def _finish(table: _Table) -> tuple[list[list[str]], list[list[str]]] | None:
     return header, rows
 
 
+_STRUCT = re.compile(
+    r"<(/?)(table|thead|tbody|tfoot|tr|td|th|script|style|textarea|title)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.I,
+)
+_INLINE_BREAK = re.compile(r"<br\b[^>]*>|</(?:p|div|li)\s*>", re.I)
+_ANY_TAG = re.compile(r"<[^>]*>")
+_HIDDEN_ELEMENT = re.compile(
+    r"<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*style\s*=\s*[\"'][^\"']*display\s*:\s*none[^>]*>.*?</\1\s*>", re.I | re.S
+)
+
+
+def _cell_text(raw: str) -> str:
+    """Text of a cell's markup: hidden elements dropped, breaks as spaces, tags removed."""
+    if "<" in raw:
+        if "display" in raw:
+            raw = _HIDDEN_ELEMENT.sub("", raw)
+        raw = _INLINE_BREAK.sub(" ", raw)
+        raw = _ANY_TAG.sub("", raw)
+    if "&" in raw:
+        raw = _html.unescape(raw)
+    return " ".join(raw.split())
+
+
 def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[str]], bool]]:
-    """All visible, non-empty tables of a page as (header, rows, commented)."""
+    """All visible, non-empty tables of a page as (header, rows, commented).
+
+    Only table-structure tags are tokenised; everything between them is a
+    cell's raw markup, whose text is taken in one pass.
+    """
     if not text:
         return []
     text, offsets, inside = uncomment(text)
@@ -192,21 +216,21 @@ def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[st
     found: list[tuple[int, list, list, bool]] = []
     pos = 0
     n = len(text)
+    lower = None
     while pos < n:
-        m = _TOKEN.search(text, pos)
+        m = _STRUCT.search(text, pos)
         if m is None:
-            chunk = text[pos:]
-            if stack and stack[-1].cell is not None and not stack[-1].skip_depth:
-                stack[-1].cell[0].append(chunk)
+            if stack and stack[-1].cell is not None:
+                stack[-1].cell[0].append(text[pos:])
             break
-        if stack and m.start() > pos:
-            t = stack[-1]
-            if t.cell is not None and not t.skip_depth:
-                t.cell[0].append(text[pos : m.start()])
+        if stack and m.start() > pos and stack[-1].cell is not None:
+            stack[-1].cell[0].append(text[pos : m.start()])
         pos = m.end()
         closing, tag, attrs = m.group(1) == "/", m.group(2).lower(), m.group(3)
         if not closing and tag in _RAW_TEXT:
-            end = text.lower().find("</" + tag, pos)
+            if lower is None:
+                lower = text.lower()
+            end = lower.find("</" + tag, pos)
             if end < 0:
                 pos = n
             else:
@@ -215,7 +239,10 @@ def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[st
             continue
         if tag == "table":
             if not closing:
-                hidden = _style_hidden(attrs) or bool(stack and (stack[-1].hidden or stack[-1].skip_depth))
+                hidden = _style_hidden(attrs) or bool(stack and stack[-1].hidden)
+                if stack and stack[-1].cell is not None:
+                    # a nested table ends the text of the enclosing cell here
+                    stack[-1].cell[0].append(" ")
                 stack.append(_Table(m.start(), hidden))
             elif stack:
                 t = stack.pop()
@@ -228,35 +255,23 @@ def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[st
         if not stack:
             continue
         t = stack[-1]
-        if t.skip_depth:
-            if tag in _VOID:
-                continue
-            t.skip_depth += -1 if closing else 1
-            continue
-        if not closing and tag not in _VOID and _style_hidden(attrs):
-            t.skip_depth = 1
-            continue
         if tag in ("thead", "tbody", "tfoot"):
             t.close_row()
-            if closing:
-                t.section = "body"
-            else:
-                t.section = {"thead": "head", "tbody": "body", "tfoot": "foot"}[tag]
+            t.section = "body" if closing else {"thead": "head", "tbody": "body", "tfoot": "foot"}[tag]
         elif tag == "tr":
             t.close_row()
             if not closing:
                 t.row = []
-        elif tag in ("td", "th"):
+        else:  # td, th
             t.close_cell()
             if not closing:
                 if t.row is None:
                     t.row = []
-                cs, rs = _spans(attrs)
+                low = attrs.lower() if attrs else ""
+                cs, rs = _spans(attrs) if "span" in low else (1, 1)
+                if "style" in low and _style_hidden(attrs):
+                    cs = 0
                 t.cell = [[], tag == "th", cs, rs]
-        elif tag == "br" and t.cell is not None:
-            t.cell[0].append(" ")
-        elif t.cell is not None and tag in ("p", "div", "li") and closing:
-            t.cell[0].append(" ")
     # tables left open at the end of a cut-off page still count
     while stack:
         t = stack.pop()
