@@ -113,10 +113,10 @@ def club_name_map(spark: SparkSession, base: str) -> DataFrame:
     )
     by_key = fclubs.groupBy(*ls, "_key").agg(F.count(F.lit(1)).alias("_n"), F.first("fantasy_name").alias("_only"))
     site = SiteData(spark, base, ("stats",))
-    sclubs = site.dataset(TEAM_STANDARD.name).select(*ls, F.col("Team").alias("club"), F.lit(SITE_SOURCE).alias("source"))
+    sclubs = site.dataset(TEAM_STANDARD.name).select(*ls, F.col("Team").alias("club"), F.lit("site").alias("source"))
     recs = feed.records(feed.batches(spark, base))
     parts = F.split(F.col("_rec").getItem("team_title"), ",")
-    xclubs = recs.select(*ls, F.explode(parts).alias("club"), F.lit(FEED_SOURCE).alias("source")).withColumn(
+    xclubs = recs.select(*ls, F.explode(parts).alias("club"), F.lit("feed").alias("source")).withColumn(
         "club", F.trim("club")
     )
     clubs = sclubs.unionByName(xclubs).filter(F.col("club").isNotNull()).distinct()
