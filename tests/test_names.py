@@ -11,7 +11,7 @@ SCOPE = ["snapshot_id", "league", "season"]
 
 
 def test_name_key_folds_accents_case_and_punctuation(spark):
-    decomposed = "José Ødegård"
+    decomposed = unicodedata.normalize("NFD", "Jos\u00e9 \u00d8deg\u00e5rd")
     df = spark.createDataFrame([("José  Ødegård",), ("jose odegard",), (decomposed,), ("Kim O'Dell-Ray.",)], "n string")
     keys = [r.k for r in df.select(normalize_name(F.col("n")).alias("k")).collect()]
     assert keys == ["jose odegard", "jose odegard", "jose odegard", "kim odell-ray"]

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from turfstat.operators.graph import connected_components
 from turfstat.operators.relational import keep_first_in_array
