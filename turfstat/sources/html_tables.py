@@ -203,15 +203,12 @@ def _cell_text(raw: str) -> str:
     return " ".join(raw.split())
 
 
-def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[str]], bool]]:
-    """All visible, non-empty tables of a page as (header, rows, commented).
+def _extract_general(text: str, offsets: list[int], inside: list[bool]):
+    """Tokenising extractor for any table structure, nested tables included.
 
     Only table-structure tags are tokenised; everything between them is a
     cell's raw markup, whose text is taken in one pass.
     """
-    if not text:
-        return []
-    text, offsets, inside = uncomment(text)
     stack: list[_Table] = []
     found: list[tuple[int, list, list, bool]] = []
     pos = 0
@@ -284,6 +281,114 @@ def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[st
     return [(h, r, c) for _, h, r, c in found]
 
 
+_TABLE_TAG = re.compile(r"<(/?)table\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I)
+_RAW_OPEN = re.compile(r"<(script|style|textarea|title)\b", re.I)
+_SECTION_TAG = re.compile(r"<(/?)(thead|tbody|tfoot)\b[^>]*>", re.I)
+_ROW_SPLIT = re.compile(r"<tr\b[^>]*>", re.I)
+_ROW_END = re.compile(r"</tr\s*>", re.I)
+_CELL = re.compile(
+    r"<(t[dh])\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?=<t[dh]\b|</t[dh]\s*>|$)", re.I | re.S
+)
+
+
+def _raw_ranges(text: str) -> list[tuple[int, int]]:
+    """Spans of script/style/textarea/title content, where tags are not markup."""
+    ranges = []
+    lower = None
+    pos = 0
+    while True:
+        m = _RAW_OPEN.search(text, pos)
+        if m is None:
+            return ranges
+        if lower is None:
+            lower = text.lower()
+        end = lower.find("</" + m.group(1).lower(), m.end())
+        stop = len(text) if end < 0 else end
+        ranges.append((m.start(), stop))
+        pos = stop + 1
+
+
+def _rows_of(segment: str) -> list[list[tuple[str, bool, int, int]]]:
+    rows = []
+    parts = _ROW_SPLIT.split(segment)
+    for chunk in parts[1:]:
+        end = _ROW_END.search(chunk)
+        if end is not None:
+            chunk = chunk[: end.start()]
+        row = []
+        for tag, attrs, content in _CELL.findall(chunk):
+            cs = rs = 1
+            if attrs and ("span" in attrs or "style" in attrs or "SPAN" in attrs or "STYLE" in attrs):
+                cs, rs = _spans(attrs)
+                if _style_hidden(attrs):
+                    continue
+            row.append((_cell_text(content), tag == "th" or tag == "TH" or tag == "Th" or tag == "tH", cs, rs))
+        rows.append(row)
+    return rows
+
+
+def _extract_flat(text: str, offsets: list[int], inside: list[bool]):
+    """Row-at-a-time extractor for pages whose tables do not nest; None otherwise."""
+    raw = _raw_ranges(text)
+    starts = [a for a, _ in raw]
+
+    def in_raw(pos: int) -> bool:
+        k = bisect.bisect_right(starts, pos) - 1
+        return k >= 0 and raw[k][0] <= pos < raw[k][1]
+
+    found = []
+    open_tag = None
+    for m in _TABLE_TAG.finditer(text):
+        if in_raw(m.start()):
+            continue
+        if m.group(1) != "/":
+            if open_tag is not None:
+                return None  # nested table: use the general extractor
+            open_tag = m
+            continue
+        if open_tag is None:
+            continue
+        found.append((open_tag, open_tag.end(), m.start()))
+        open_tag = None
+    if open_tag is not None:
+        found.append((open_tag, open_tag.end(), len(text)))
+    out = []
+    for tag, a, b in found:
+        if _style_hidden(tag.group(2)):
+            continue
+        body = text[a:b]
+        if any(in_raw(p) for p in (a,)) or (raw and any(a <= r0 < b for r0, _ in raw)):
+            return None  # script inside a table: use the general extractor
+        table = _Table(tag.start(), False)
+        section = "body"
+        pos = 0
+        for sm in _SECTION_TAG.finditer(body):
+            for r in _rows_of(body[pos : sm.start()]):
+                table.row = r
+                table.section = section
+                table.close_row()
+            section = "body" if sm.group(1) == "/" else {"thead": "head", "tbody": "body", "tfoot": "foot"}[sm.group(2).lower()]
+            pos = sm.end()
+        for r in _rows_of(body[pos:]):
+            table.row = r
+            table.section = section
+            table.close_row()
+        done = _finish(table)
+        if done is not None:
+            k = bisect.bisect_right(offsets, tag.start()) - 1
+            out.append((done[0], done[1], inside[k]))
+    return out
+
+
+def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[str]], bool]]:
+    """All visible, non-empty tables of a page as (header, rows, commented)."""
+    if not text:
+        return []
+    text, offsets, inside = uncomment(text)
+    flat = _extract_flat(text, offsets, inside)
+    return flat if flat is not None else _extract_general(text, offsets, inside)
+
+
 def tables_from_batches(
     batches: Iterator[pa.RecordBatch], html_col: str, keep: list[str]
 ) -> Iterator[pa.RecordBatch]:
