@@ -1,7 +1,9 @@
-"""Publication: all-or-nothing switch, restart safety and idempotent reruns."""
+"""Publication: all-or-nothing switch, restart safety, idempotent reruns and incremental merges."""
 
 import tempfile
 
+import pytest
+
 from turfstat.plans import refresh
 from turfstat.sinks.publish import Publication
 
@@ -10,9 +12,14 @@ def manifest(df):
     return {r.table: r.n_rows for r in df.collect()}
 
 
-def test_stopped_refresh_leaves_previous_publication(spark, sf0001):
+@pytest.fixture(scope="module")
+def full(spark, sf0001):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = manifest(refresh.weekly_refresh(spark, sf0001, target))
+    return target, manifest(refresh.weekly_refresh(spark, sf0001, target))
+
+
+def test_stopped_refresh_leaves_previous_publication(spark, sf0001, full):
+    target, first = full
     pub = Publication(spark, target)
     before = pub.current_run()
     try:
@@ -21,7 +28,24 @@ def test_stopped_refresh_leaves_previous_publication(spark, sf0001):
     except refresh.RefreshStopped:
         pass
     assert pub.current_run() == before
-    second = manifest(refresh.weekly_refresh(spark, sf0001, target))
-    assert first == second
     assert set(first) == set(refresh.DATASET_ORDER) | {"quarantine"}
     assert pub.read("players_fpl").count() == first["players_fpl"]
+    second = manifest(refresh.weekly_refresh(spark, sf0001, target))
+    assert first == second
+    assert pub.current_run() != before
+
+
+def test_incremental_runs_equal_a_full_refresh(spark, sf0001, full):
+    full_target, full_counts = full
+    inc_target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # first run sees landings up to a cut, the second run the rest
+    refresh.incremental_refresh(spark, sf0001, inc_target, landed_until="2024-05-08 12:55:00")
+    inc = {r.table: r.n_rows for r in refresh.incremental_refresh(spark, sf0001, inc_target).collect()}
+    assert inc == full_counts
+    full_pub = Publication(spark, full_target)
+    inc_pub = Publication(spark, f"{inc_target}/published")
+    for table in ("players_fpl", "playerstandard", "passingstats", "quarantine"):
+        cols = full_pub.read(table).columns
+        a = sorted(map(tuple, full_pub.read(table).collect()), key=repr)
+        b = sorted(map(tuple, inc_pub.read(table).select(*cols).collect()), key=repr)
+        assert a == b

@@ -234,14 +234,19 @@ def incremental_refresh(
     pages, payload_docs, batch_docs = load_inputs(spark, base)
     pages, payload_docs, batch_docs = fresh(pages, STAT_PAGES), fresh(payload_docs, FANTASY), fresh(batch_docs, XG)
     cols = ["doc_id", "landed_at", *SCOPE, "comp_id"]
+    no_kind = F.lit(None).cast("string").alias("kind")
     new_docs = (
-        pages.select(F.lit(STAT_PAGES).alias("source"), *cols)
-        .unionByName(payload_docs.select(F.lit(FANTASY).alias("source"), *cols))
-        .unionByName(batch_docs.select(F.lit(XG).alias("source"), *cols))
+        pages.select(F.lit(STAT_PAGES).alias("source"), *cols, "kind")
+        .unionByName(payload_docs.select(F.lit(FANTASY).alias("source"), *cols, no_kind))
+        .unionByName(batch_docs.select(F.lit(XG).alias("source"), *cols, no_kind))
     )
     new_docs.write.mode("overwrite").parquet(f"{work}/new_docs")
     new_docs = spark.read.parquet(f"{work}/new_docs")
-    n_new = {r["source"]: r["n"] for r in new_docs.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # one small row per (source, kind): the documents merged by this run
+    n_new = {
+        (r["source"], r["kind"]): r["n"]
+        for r in new_docs.groupBy("source", "kind").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
 
     raw_new, quarantine_new, _ = build_all(spark, pages, payload_docs, batch_docs, name_aliases(spark, base), work)
     prev = pub.manifest()
@@ -286,17 +291,23 @@ def incremental_refresh(
             df = apply_name_aliases(df, col, source, mapping, SCOPE)
         counts[name] = overwrite_table(df, pub.table_path(run_id, name))
 
-    state_rows = new_docs.select("source", "doc_id", "landed_at", *SCOPE, "comp_id")
+    state_rows = new_docs.select("source", "doc_id", "landed_at", *SCOPE, "comp_id", "kind")
     if processed is not None:
         state_rows = processed.unionByName(state_rows)
     state_rows.write.mode("overwrite").parquet(f"{work}/processed")
     spark.read.parquet(f"{work}/processed").write.mode("overwrite").parquet(state_path)
     pub.publish(run_id, counts)
 
-    source_of = {name: (XG if name == "players_understat" else FANTASY if name == "players_fpl" else STAT_PAGES) for name in DATASET_ORDER}
-    rows = []
-    for name in DATASET_ORDER:
-        rows.append((name, int(counts[name]), int(n_new.get(source_of[name], 0))))
+    from turfstat.plans.specs import SPECS
+
+    def merged(name: str) -> int:
+        if name == "players_fpl":
+            return int(n_new.get((FANTASY, None), 0))
+        if name == "players_understat":
+            return int(n_new.get((XG, None), 0))
+        return int(n_new.get((STAT_PAGES, SPECS[name].kind), 0))
+
+    rows = [(name, int(counts[name]), merged(name)) for name in DATASET_ORDER]
     rows.append(("quarantine", int(counts["quarantine"]), int(sum(n_new.values()))))
     return spark.createDataFrame(rows, "table string, n_rows bigint, new_docs bigint")
 

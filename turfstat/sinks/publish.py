@@ -72,14 +72,18 @@ def new_run_id() -> str:
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` (rows and schema) and return its row count.
 
-    The count comes from the written files' metadata, not a second pass
-    over the input.
+    The rows are counted while they are written (an observed metric), so
+    the count costs no second pass or job.
     """
-    writer = df.write.mode("overwrite")
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return int(obs.get["n"])
 
 
 class Publication:
