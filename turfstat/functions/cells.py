@@ -73,3 +73,26 @@ def text_to_long(text: Column) -> Column:
     """Integral text as a bigint, else null; ``"3.0"`` is read as 3."""
     d = to_double(F.trim(text))
     return F.when(d == F.floor(d), d.cast("bigint"))
+
+
+def coerce_types(df, columns: list[str], types: dict[str, str] | None = None):
+    """Type text columns as bigint, double or string.
+
+    With ``types`` the schema is declared and the plan stays lazy.  Without
+    it, each column's type is inferred from the data by one aggregation
+    (every non-missing cell integral -> bigint, numeric -> double, else
+    string) that returns one small row.
+    """
+    if types is None:
+        checks = []
+        for c in columns:
+            cell = null_if_na(F.col(c))
+            checks.append(F.bool_and(cell.isNull() | cell.rlike(_INTEGER)).alias(f"{c}__i"))
+            checks.append(F.bool_and(cell.isNull() | cell.rlike(_DECIMAL)).alias(f"{c}__d"))
+        row = df.agg(*checks).first()
+        types = {
+            c: "bigint" if row[f"{c}__i"] else "double" if row[f"{c}__d"] else "string" for c in columns
+        }
+    return df.select(
+        *[typed_cell(F.col(c), types[c]).alias(c) if c in types else F.col(c) for c in df.columns]
+    )

@@ -116,3 +116,13 @@ def keep_first_rows(rows: Column, key_pos: Column) -> Column:
     no shuffle is needed.
     """
     return first_per_key(rows, lambda r: null_if_na(F.get(r, key_pos)), "string", "array<string>")
+
+
+def number_rows(df, rows: str = "rows", index: str = "row_idx", cells: str = "cells"):
+    """One row per body row of each table, with its 0-based page position.
+
+    Positions come from the array order (``posexplode``), never from file
+    order or generated ids, so first-row rules stay deterministic.
+    """
+    keep = [c for c in df.columns if c != rows]
+    return df.select(*keep, F.posexplode(rows).alias(index, cells)).withColumn(index, F.col(index).cast("int"))

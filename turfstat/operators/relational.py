@@ -97,3 +97,11 @@ def lookup(
     cond = [df[key] == checked[key + "__k"]] + [df[s] == checked[s] for s in scope]
     joined = df.join(checked, cond, "left")
     return joined.drop(key + "__k", *[checked[s] for s in scope])
+
+
+def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Keep exactly ``names``, in that order; a missing column is an error."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise KeyError(f"columns not found: {missing}")
+    return df.select(*[F.col(f"`{n}`") for n in names])

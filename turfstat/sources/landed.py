@@ -116,3 +116,25 @@ def competitions(spark: SparkSession, base: str) -> DataFrame:
 
 def name_aliases(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "name_aliases")
+
+
+def scan_documents(spark: SparkSession, path: str, fmt: str = "parquet", body: str = "body") -> DataFrame:
+    """Landed documents from a folder.
+
+    ``fmt="parquet"`` reads a landed table as it is.  ``fmt="text"`` reads
+    raw response files, one document per file (``wholetext``), with the
+    file path as ``url`` and partition folders (``league=.../season=...``)
+    discovered as columns; ``doc_id`` is a stable hash of the path.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt != "text":
+        raise ValueError(f"unknown document format {fmt!r}")
+    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", False).text(path)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias(body),
+        *[c for c in raw.columns if c != "value"],
+    )
