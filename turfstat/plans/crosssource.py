@@ -13,7 +13,7 @@ from turfstat.operators.names import match_names
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy, feed
 from turfstat.plans.catalog import stat_page_reasons
-from turfstat.plans.site import dataset_rows, parse_pages, player_names
+from turfstat.plans.site import dataset_rows, latest_rows, parse_pages, player_names
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD, SPECS, TEAM_STANDARD
 from turfstat.session import ensure_checkpoint_dir
 from turfstat.session import materialize as materialize_df
@@ -49,9 +49,16 @@ class SiteData:
             self._parsed[kind] = parse_pages(self.pages.filter(F.col("kind") == kind))
         return self._parsed[kind]
 
-    def dataset(self, name: str, extra: list[str] | None = None) -> DataFrame:
+    def dataset(self, name: str, extra: list[str] | None = None, usable_only: bool = False) -> DataFrame:
         spec = SPECS[name]
-        return dataset_rows(self.parsed(spec.kind), spec, extra)
+        return dataset_rows(self.parsed(spec.kind), spec, extra, usable_only)
+
+    def latest(self, name: str, keys: list[str], extra: list[str] | None = None) -> DataFrame:
+        """Rows of the newest usable page of the dataset's kind per ``keys``."""
+        extra = list(extra or [])
+        rows = self.dataset(name, extra if "fetched_at" in extra else ["fetched_at"] + extra, usable_only=True)
+        rows = latest_rows(rows, keys)
+        return rows if "fetched_at" in extra else rows.drop("fetched_at")
 
     def usable_docs(self, kind: str) -> DataFrame:
         """Distinct pages of ``kind`` that no check rejects."""

@@ -96,7 +96,9 @@ def final_labels(labels: Column, spec: TableSpec) -> tuple[Column, Column]:
     return kept, names
 
 
-def dataset_rows(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None) -> DataFrame:
+def dataset_rows(
+    parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None, usable_only: bool = False
+) -> DataFrame:
     """Typed rows of one dataset from parsed pages of its kind.
 
     Each intermediate array is its own column: higher-order functions
@@ -106,7 +108,11 @@ def dataset_rows(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = N
     """
     scope = OUT_SCOPE + list(extra or [])
     t = H.select_table(F.col("tables"), spec.table_idx)
-    pages = parsed.filter(F.col("kind") == spec.kind).select(*scope, t.alias("_t"))
+    pages = parsed.filter(F.col("kind") == spec.kind)
+    if usable_only:
+        # whole-document checks on the page row itself: no second parse needed
+        pages = pages.filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
+    pages = pages.select(*scope, t.alias("_t"))
     pages = pages.filter(table_problem(F.col("_t"), spec).isNull())
     pages = pages.select(*scope, F.col("_t.labels").alias("_labels"), F.col("_t.rows").alias("_rows"))
     labels = F.col("_labels")
@@ -138,7 +144,9 @@ def dataset_rows(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = N
     return raw.select(*scope, *cols)
 
 
-def player_names(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None) -> DataFrame:
+def player_names(
+    parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None, usable_only: bool = False
+) -> DataFrame:
     """Distinct Player names of a player dataset, without building its typed rows.
 
     The same pages and rows as :func:`dataset_rows` (valid tables, repeated
@@ -147,7 +155,10 @@ def player_names(parsed: DataFrame, spec: TableSpec, extra: list[str] | None = N
     """
     scope = OUT_SCOPE + list(extra or [])
     t = H.select_table(F.col("tables"), spec.table_idx)
-    pages = parsed.filter(F.col("kind") == spec.kind).select(*scope, t.alias("_t"))
+    pages = parsed.filter(F.col("kind") == spec.kind)
+    if usable_only:
+        pages = pages.filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
+    pages = pages.select(*scope, t.alias("_t"))
     pages = pages.filter(table_problem(F.col("_t"), spec).isNull())
     labels = F.col("_t.labels")
     pages = pages.select(
@@ -176,8 +187,21 @@ def all_datasets(parsed: DataFrame) -> dict[str, DataFrame]:
     return {spec.name: dataset_rows(parsed, spec) for spec in SITE_SPECS}
 
 
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the newest document per ``keys`` (by fetched_at, ties: larger doc_id).
+
+    A rank window over the rows themselves, so the rows and the choice of
+    document come from one parse; a window partition holds one league
+    season's crawls of one page kind.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
+    return rows.withColumn("_rank", F.dense_rank().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels_wanted=("Player", "Squad")) -> DataFrame:
-    """Player-table rows after removing repeated header rows, before keeping one per player.
+    """Player-table rows of usable pages after removing repeated header rows, before keeping one per player.
 
     Returns the scope, ``row_idx`` (page order) and the requested raw
     labels' cells (first column of each label; NA tokens null).
@@ -185,6 +209,7 @@ def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels
     t = H.select_table(F.col("tables"), spec.table_idx)
     pages = (
         parsed.filter(F.col("kind") == spec.kind)
+        .filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
         .select(*OUT_SCOPE, t.alias("_t"))
         .filter(table_problem(F.col("_t"), spec).isNull())
     )

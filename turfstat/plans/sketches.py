@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from turfstat.functions.text import normalize_name
 from turfstat.plans import fantasy, feed
 from turfstat.plans.crosssource import SiteData
+from turfstat.plans.site import player_names
 from turfstat.plans.specs import PLAYER_SPECS
 
 # HLL precision: 2^16 registers, about 0.4% relative error, and small
@@ -30,8 +31,7 @@ def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
     fan = fantasy.elements(fantasy.payloads(spark, base)).select("league", F.col("code").cast("string").alias("v"))
     fan = fan.withColumn("source", F.lit("fantasy"))
     site = SiteData(spark, base, ("stats",))
-    usable = site.usable_docs("stats").select("doc_id")
-    ps = site.dataset("playerstandard").join(usable, "doc_id", "left_semi")
+    ps = site.dataset("playerstandard", usable_only=True)
     st = ps.select("league", normalize_name(F.col("Player")).alias("v"), F.lit("site").alias("source"))
     rec = feed.records(feed.batches(spark, base))
     fd = rec.select("league", F.col("_rec").getItem("id").alias("v"), F.lit("feed").alias("source"))
@@ -45,8 +45,7 @@ PERCENTILE_ACCURACY = 10_000
 def approx_stat_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate p50/p90/p99 of per-90 goals and expected goals by league and position family."""
     site = SiteData(spark, base, ("stats",))
-    usable = site.usable_docs("stats").select("doc_id")
-    ps = site.dataset("playerstandard").join(usable, "doc_id", "left_semi")
+    ps = site.dataset("playerstandard", usable_only=True)
     ps = ps.filter((F.col("Min") >= 900) & F.col("Pos").isNotNull())
     ps = ps.withColumn("family", F.split(F.col("Pos"), ",").getItem(0))
     q = F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))
@@ -70,11 +69,10 @@ def approx_frequent_names(spark: SparkSession, base: str, k: int = 100) -> DataF
     a name on a third of all pages costs one partial count per task.  Only
     the ``k`` best keys are kept.
     """
-    site = SiteData(spark, base, materialize=True)
+    site = SiteData(spark, base)
     out = None
     for spec in PLAYER_SPECS:
-        usable = site.usable_docs(spec.kind).select("doc_id")
-        d = site.dataset(spec.name).join(usable, "doc_id", "left_semi").select("doc_id", normalize_name(F.col("Player")).alias("name_key"))
+        d = player_names(site.parsed(spec.kind), spec, usable_only=True).select("doc_id", normalize_name(F.col("Player")).alias("name_key"))
         out = d if out is None else out.unionByName(d)
     pairs = out.filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")).distinct()
     counts = pairs.groupBy("name_key").agg(F.count(F.lit(1)).alias("est_docs"))
