@@ -29,7 +29,7 @@ def test_keep_first_rows_keeps_page_order_and_one_null_group(spark):
 
 
 def test_reduced_player_table_end_to_end(spark):
-    # The documented reduced table: drop Rk and Squad, rename Gls and its per-90 twin.
+    # A made-up reduced player table: drop Rk and Squad, rename Gls and its per-90 twin.
     header = [["", "", "", "", "Total", "Per 90"], ["Rk", "Player", "Squad", "Min", "Gls", "Gls"]]
     rows = [
         ["1", "Ana Núñez", "Northport", "1,800", "10", "0.50"],

@@ -1,4 +1,7 @@
-"""Table extraction from page text (the one Python stage)."""
+"""Table extraction from page text (the one Python stage).
+
+All pages here are made up for the tests.
+"""
 
 from turfstat.sources.html_tables import extract_tables
 

@@ -99,13 +99,14 @@ def label_position(labels: Column, label: str) -> Column:
     return F.nullif(F.array_position(labels, F.lit(label)).cast("int"), F.lit(0)) - 1
 
 
-def drop_repeated_headers(rows: Column, labels: Column, label: str) -> Column:
-    """Drop body rows whose cell under ``label`` is the label itself.
+def drop_repeated_headers(rows: Column, position: Column, label: str) -> Column:
+    """Drop body rows whose cell at ``position`` is the text ``label``.
 
-    Tables repeat their label row in the body; a null or blank cell is kept.
+    Tables repeat their label row in the body; a null or blank cell is
+    kept.  ``position`` should be a column reference (see
+    :func:`label_position`), since the lambda evaluates it per row.
     """
-    p = label_position(labels, label)
-    return F.filter(rows, lambda r: ~F.coalesce(F.get(r, p) == F.lit(label), F.lit(False)))
+    return F.filter(rows, lambda r: ~F.coalesce(F.get(r, position) == F.lit(label), F.lit(False)))
 
 
 def keep_first_rows(rows: Column, key_pos: Column) -> Column:

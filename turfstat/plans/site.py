@@ -128,10 +128,7 @@ def dataset_rows(
         pages = pages.withColumn("_pos", H.column_positions(F.col("_names"), F.col("_kept"), spec.names))
         pages = pages.withColumn("_skip", H.label_position(labels, spec.skip_label))
         pages = pages.withColumn("_keypos", H.label_position(labels, spec.key))
-        pages = pages.withColumn(
-            "_rows",
-            F.filter(F.col("_rows"), lambda r: ~F.coalesce(F.get(r, F.col("_skip")) == F.lit(spec.skip_label), F.lit(False))),
-        )
+        pages = pages.withColumn("_rows", H.drop_repeated_headers(F.col("_rows"), F.col("_skip"), spec.skip_label))
         pages = pages.withColumn("_rows", H.keep_first_rows(F.col("_rows"), F.col("_keypos")))
     exploded = pages.select(*scope, "_pos", F.explode("_rows").alias("_cells"))
     # raw cells first, typed in a second projection: each typed cell then
@@ -170,7 +167,7 @@ def player_names(
     cells = pages.select(
         *scope,
         "_keypos",
-        F.explode(F.filter(F.col("_rows"), lambda r: ~F.coalesce(F.get(r, F.col("_skip")) == F.lit(spec.skip_label), F.lit(False)))).alias("_r"),
+        F.explode(H.drop_repeated_headers(F.col("_rows"), F.col("_skip"), spec.skip_label)).alias("_r"),
     )
     names = cells.select(*scope, F.get(F.col("_r"), F.col("_keypos")).alias("_n"))
     return names.select(*scope, null_if_na(F.col("_n")).alias(spec.key)).distinct()
@@ -215,9 +212,7 @@ def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels
     )
     labels = F.col("_t.labels")
     pages = pages.withColumn("_skip", H.label_position(labels, spec.skip_label))
-    rows = F.filter(
-        F.col("_t.rows"), lambda r: ~F.coalesce(F.get(r, F.col("_skip")) == F.lit(spec.skip_label), F.lit(False))
-    )
+    rows = H.drop_repeated_headers(F.col("_t.rows"), F.col("_skip"), spec.skip_label)
     pos = F.array(*[H.label_position(labels, lab) for lab in labels_wanted])
     exploded = pages.select(*OUT_SCOPE, pos.alias("_pos"), F.posexplode(rows).alias("row_idx", "_cells"))
     return exploded.select(
