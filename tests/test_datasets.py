@@ -46,3 +46,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = feed.players_understat(spark, sf001)
     b = feed.players_understat(spark, sf001).repartition(7)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_season_totals_cover_every_club_row(spark, sf001):
+    from turfstat.plans import analytics
+
+    totals = analytics.player_season_totals(spark, sf001)
+    first = Q.playerstandard(spark, sf001)
+    # one row per player and page, like the dataset, but summed over clubs
+    assert totals.count() == first.count()
+    first = first.select("doc_id", "Player", F.col("Goals").alias("first_row_goals"))
+    joined = totals.join(first, ["doc_id", "Player"])
+    single = joined.filter(F.col("n_rows") == 1)
+    assert single.filter(~F.col("goals").eqNullSafe(F.col("first_row_goals"))).count() == 0
+    multi = joined.filter(F.col("n_rows") > 1)
+    assert multi.filter(F.col("goals") < F.col("first_row_goals")).count() == 0
+    assert multi.count() > 0
