@@ -137,7 +137,7 @@ def refresh_restart(spark: SparkSession, base: str, target: str | None = None, s
 
     Readers keep the previous publication while the first run is stopped;
     the rerun publishes exactly what one uninterrupted run would.  Returns
-    the rerun's manifest (tables only).
+    the rerun's manifest, the same rows an uninterrupted run returns.
     """
     target = target or scratch_dir(spark, "publication")
     weekly_refresh(spark, base, target)
@@ -149,8 +149,7 @@ def refresh_restart(spark: SparkSession, base: str, target: str | None = None, s
         pass
     if pub.current_run() != before:
         raise RuntimeError("a stopped refresh changed the published state")
-    rerun = weekly_refresh(spark, base, target)
-    return rerun.filter(F.col("table") != "quarantine")
+    return weekly_refresh(spark, base, target)
 
 
 def dataset_scope_counts(spark: SparkSession, base: str) -> DataFrame:
