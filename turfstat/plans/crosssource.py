@@ -96,7 +96,8 @@ def name_map(spark: SparkSession, base: str, site: SiteData | None = None, max_d
     neither re-parse pages nor carry the parse plan along.
     """
     ensure_checkpoint_dir(spark)
-    site = site or SiteData(spark, base, materialize=True)
+    # each page kind feeds the name list once, so it is parsed inside this plan
+    site = site or SiteData(spark, base)
     names = materialize_df(site_names(site).unionByName(feed_names(feed.batches(spark, base))), "names")
     canon = materialize_df(canonical_names(fantasy.payloads(spark, base)), "canonicals")
     return materialize_df(match_names(names, canon, name_aliases(spark, base), SCOPE, max_distance), "name-map")
@@ -148,7 +149,7 @@ def cross_source_frame(spark: SparkSession, base: str, site: SiteData | None = N
     ``points_per_game``, ``site_pos`` and the stats document, for the
     reports and models built on it.
     """
-    site = site or SiteData(spark, base, materialize=True)
+    site = site or SiteData(spark, base)
     mapping = name_map(spark, base, site).filter(F.col("canonical").isNotNull())
 
     pdocs = fantasy.payloads(spark, base).filter("json_ok")
@@ -156,9 +157,7 @@ def cross_source_frame(spark: SparkSession, base: str, site: SiteData | None = N
     el = fantasy.elements(pdocs.join(latest_p, "doc_id", "left_semi"))
     el = el.withColumn("_n_same", F.count(F.lit(1)).over(_by(["doc_id", "player"])))
 
-    stats_ok = site.usable_docs("stats")
-    latest_s = _latest_in_scope(stats_ok.select(*SCOPE, "doc_id", "fetched_at")).select("doc_id")
-    ps = site.dataset(PLAYER_STANDARD.name).join(latest_s, "doc_id", "left_semi")
+    ps = site.latest(PLAYER_STANDARD.name, SCOPE)
     smap = mapping.filter(F.col("source") == SITE_SOURCE).select(*SCOPE, F.col("name").alias("Player"), "canonical")
     s = ps.join(smap, SCOPE + ["Player"]).select(
         *SCOPE, "canonical", F.col("Player").alias("site_name"), F.col("Goals").alias("site_goals"),
