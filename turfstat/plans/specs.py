@@ -2,8 +2,8 @@
 
 Each spec names the page kind and table position it reads, the labels it
 drops, how the remaining labels are named and the typed output columns.
-The drop lists and rename maps are the published datasets' own column
-contract: they must stay exactly as written for the output names to match.
+The drop lists and rename maps define the published datasets' column
+names: they must stay exactly as written for the output names to match.
 Labels are the stat site's lower header row; a suffixed key such as
 ``Gls1`` means the second column labelled ``Gls`` (after dropping).
 """
