@@ -424,6 +424,18 @@ def spread(pages):
     return pages
 
 
+# Pages per Arrow batch handed to the extractor: pages run to about a
+# megabyte, so the usual 10,000-row batches would hold gigabytes.
+MAX_PAGES_PER_BATCH = 64
+
+
+def _bound_batches(spark) -> None:
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > MAX_PAGES_PER_BATCH:
+        spark.conf.set(key, str(MAX_PAGES_PER_BATCH))
+
+
 def _ship_by_value() -> None:
     """Pickle this module's code into the task, so executors need no install."""
     import sys
@@ -446,6 +458,7 @@ def html_tables(pages, html_col: str = "html", keep: list[str] | None = None):
     from pyspark.sql.pandas.types import from_arrow_type
 
     _ship_by_value()
+    _bound_batches(pages.sparkSession)
     keep = keep if keep is not None else [c for c in pages.columns if c != html_col]
     slim = spread(pages.select(*keep, html_col))
     kept = [f for f in slim.schema.fields if f.name in keep]
