@@ -45,3 +45,12 @@ def test_connected_components_match_union_find(spark):
     for n in nodes:
         assert got[n][0] == want_comp[n]
         assert got[n][1] == min(int(m[1:]) for m in want[find(n)])
+
+
+def test_a_long_chain_is_one_component(spark):
+    names = [f"n{i:03d}" for i in range(150)]
+    nodes = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "node string, weight long")
+    edges = spark.createDataFrame(list(zip(names[1:], names, strict=False)), "src string, dst string")
+    got = connected_components(spark, nodes, edges).collect()
+    assert {(r.component, r.min_weight) for r in got} == {("n000", 0)}
+    assert len(got) == len(names)
