@@ -8,9 +8,11 @@ similarity) tell which pairs of a bucket deserve a comparison of full sets.
 
 Groups of copies may be very large, so pairs are not listed.  First every class
 is compared with only the smallest class it shares a bucket with, which joins
-most groups.  Then buckets that still hold several components compare the rest
-with all their members in blocks, and only pairs of different components that
-the sketches find similar are compared in full.
+most groups.  Then buckets that still hold several components meet the rest
+with all their members in blocks, and each class is compared with the one of
+another component whose sketch is closest, as long as that finds links.  At
+the end all pairs of different components that the sketches find similar are
+compared, of which the steps before leave few.
 
 Rows: null text and text without words have no shingles and no links.  Fewer
 than five words are one shingle.  Repeated rows with one id are one document.
@@ -114,7 +116,7 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, keys array<long>, sketch array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, width: int, alike: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> DataFrame:
     """The pairs ``hub, member`` whose full sets are alike, as ``src, dst``.
 
     A hub's text goes ahead of its members' texts to each block of them, so a
@@ -124,7 +126,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, alike: int) -> Data
     dealt = pairs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
     hubs = dealt.select("hub", "block").distinct().select(F.col("hub").alias("doc_id"), "hub", "block", F.lit(False).alias("is_member"))
     wanted = hubs.union(dealt.select("member", "hub", "block", F.lit(True)))
-    rows = wanted.join(docs.select("doc_id", "text"), "doc_id").select("hub", "block", "is_member", "doc_id", "text")
+    rows = wanted.join(texts, "doc_id").select("hub", "block", "is_member", "doc_id", "text")
 
     def run(batches):
         hub = None
@@ -146,7 +148,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, alike: int) -> Data
     return rows.mapInArrow(run, "src long, dst long")
 
 
-def _similar_in_block(limit: int, alike: int):
+def _similar_in_block(limit: int, alike: int, closest: bool):
     def run(table: pa.Table) -> pa.Table:
         rest = table["rest"].to_numpy()
         ids, component, n = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
@@ -155,15 +157,23 @@ def _similar_in_block(limit: int, alike: int):
         bits = np.bitwise_count(sketch[a, None] ^ sketch[None, b]).sum(2)
         near = (bits <= limit) & (component[a, None] != component[None, b])
         near &= 100 * np.minimum(n[a, None], n[None, b]) >= alike * np.maximum(n[a, None], n[None, b])
-        i, j = np.nonzero(near)
+        if closest and near.any():
+            best = np.argmin(np.where(near, bits, np.iinfo(bits.dtype).max), axis=1)
+            i = np.flatnonzero(near.any(axis=1))
+            j = best[i]
+        else:
+            i, j = np.nonzero(near)
         x, y = ids[a[i]], ids[b[j]]
         return pa.table({"hub": np.minimum(x, y), "member": np.maximum(x, y)})
 
     return run
 
 
-def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, alike: int) -> DataFrame:
-    """Similar pairs of different components that share a bucket: ``hub, member``."""
+def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, alike: int, closest: bool) -> DataFrame:
+    """Similar pairs of different components that share a bucket: ``hub, member``.
+
+    With ``closest``, only the most similar partner of each class in each block.
+    """
     known = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
         *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH_WORDS)))
@@ -179,7 +189,7 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     right = rows.join(n_rest, "key").withColumn("j", F.pmod(own, "n_all")).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1)))
     columns = ["key", "i", "j", "doc_id", "component", "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS))]
     met = left.select(*columns, F.lit(True).alias("rest")).union(right.select(*columns, F.lit(False)))
-    run = _similar_in_block(most_differing_bits(SIFT), alike)
+    run = _similar_in_block(most_differing_bits(SIFT), alike, closest)
     return met.groupBy("key", "i", "j").applyInArrow(run, "hub long, member long").distinct()
 
 
@@ -195,10 +205,18 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub != _last").drop("_last")
     buckets = materialize(keyed.join(shared, "key"), "buckets")
     pairs = buckets.groupBy(F.col("doc_id").alias("member")).agg(F.min("hub").alias("hub")).where("hub != member")
-    links = materialize(confirmed(pairs, docs, width, alike), "links")
-    rest = materialize(remaining_pairs(buckets.select("key", "doc_id"), classes, components(links), alike), "pairs")
-    if not rest.isEmpty():
-        links = links.union(confirmed(rest, docs, width, alike))
+    candidates = buckets.select("doc_id").distinct()
+    texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id"), "texts")
+    links = materialize(confirmed(pairs, texts, width, alike), "links")
+    closest = True
+    while True:
+        rest = materialize(remaining_pairs(buckets.select("key", "doc_id"), classes, components(links), alike, closest), "pairs")
+        more = None if rest.isEmpty() else materialize(confirmed(rest, texts, width, alike), "links")
+        if more is not None:
+            links = links.union(more)
+        if not closest or rest.isEmpty():
+            break
+        closest = not more.isEmpty()
     labels = components(links).withColumnRenamed("node", "class_id")
     return members.join(labels, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
