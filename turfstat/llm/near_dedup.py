@@ -37,15 +37,15 @@ WIDTH = 5
 ALIKE = 75
 #: A pair at the limit shares no bucket with a chance of five in a million.
 BANDS, ROWS = 32, 4
-SKETCH_WORDS = 4
-#: Estimated similarity below which a pair is not compared in full: six standard deviations under the limit.
-SIFT = 0.5
+#: Size of a MinHash sample (the smallest hashes of a set) and 64-bit words of the parity bitmap it is folded into.
+SAMPLE, SKETCH_WORDS = 512, 16
+#: Standard deviations by which a sketch may differ from what the limit of similarity allows.
+DEVIATIONS = 6
 #: Rows of a hub or bucket that are compared in one go.
 BLOCK = 256
 _rng = np.random.Generator(np.random.PCG64(5))
 FLIPS, FACTORS = _rng.integers(0, 2**64, (2, BANDS * ROWS), np.uint64)
 FACTORS |= np.uint64(1)
-PLACES = _rng.integers(0, 2**64, BANDS * ROWS, np.uint64) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
@@ -80,17 +80,25 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for r in range(ROWS):
         keys = words.mixed(keys * words.STEP + bands[:, :, r])
-    places = words.mixed(least * PLACES) >> np.uint64(56)
+    samples = [x[:SAMPLE] for x in sets]
+    owner = np.repeat(np.arange(len(sets)), list(map(len, samples)))
+    places = words.mixed(np.concatenate([*samples, np.zeros(0, np.uint64)]))
     sketch = np.zeros((len(sets), SKETCH_WORDS), np.uint64)
-    for k in range(BANDS * ROWS):
-        np.bitwise_xor.at(sketch, (np.arange(len(sets)), (places[:, k] >> np.uint64(6)).astype(int)), np.uint64(1) << (places[:, k] & np.uint64(63)))
+    np.bitwise_xor.at(sketch, (owner, ((places >> np.uint64(6)) % np.uint64(SKETCH_WORDS)).astype(int)), np.uint64(1) << (places & np.uint64(63)))
     return keys.view(np.int64), sketch.view(np.int64)
 
 
-def most_differing_bits(similarity: float) -> int:
-    """Differing bits that two sketches of this similarity have on average."""
-    bits, flips = SKETCH_WORDS * 64, 2 * BANDS * ROWS * (1 - similarity)
-    return int(np.ceil(bits / 2 * (1 - np.exp(-2 * flips / bits))))
+def most_differing_bits(a: np.ndarray, b: np.ndarray, alike: int) -> np.ndarray:
+    """Differing bits that sketches of sets of sizes ``a`` and ``b`` may have at the limit of similarity."""
+    low, high = np.minimum(a, b), np.maximum(a, b)
+    common = alike / (100 + alike) * (a + b) / high  # of the larger set, at least
+    taken = np.minimum(high, SAMPLE)
+    differing = np.minimum(low, SAMPLE) + taken - 2 * taken * common
+    spread = np.where(high > SAMPLE, 2 * np.sqrt(taken * common * np.clip(1 - common, 0, 1)), 0)
+    share = (np.maximum(differing, 0) + DEVIATIONS * spread) / (64 * SKETCH_WORDS)
+    kept = np.exp(-4 * share)
+    folding = np.sqrt(64 * SKETCH_WORDS * np.maximum((1 - kept) / 4 - share * kept, 0))
+    return 32 * SKETCH_WORDS * (1 - np.exp(-2 * share)) + DEVIATIONS * folding + 2
 
 
 def sign(docs: DataFrame, width: int) -> DataFrame:
@@ -148,14 +156,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> Dat
     return rows.mapInArrow(run, "src long, dst long")
 
 
-def _similar_in_block(limit: int, alike: int, closest: bool):
+def _similar_in_block(alike: int, closest: bool):
     def run(table: pa.Table) -> pa.Table:
         rest = table["rest"].to_numpy()
         ids, component, n = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         sketch = np.stack([table[f"s{i}"].to_numpy() for i in range(SKETCH_WORDS)], 1).view(np.uint64)
         a, b = np.flatnonzero(rest), np.flatnonzero(~rest)
         bits = np.bitwise_count(sketch[a, None] ^ sketch[None, b]).sum(2)
-        near = (bits <= limit) & (component[a, None] != component[None, b])
+        near = (bits <= most_differing_bits(n[a, None], n[None, b], alike)) & (component[a, None] != component[None, b])
         near &= 100 * np.minimum(n[a, None], n[None, b]) >= alike * np.maximum(n[a, None], n[None, b])
         if closest and near.any():
             best = np.argmin(np.where(near, bits, np.iinfo(bits.dtype).max), axis=1)
@@ -163,7 +171,13 @@ def _similar_in_block(limit: int, alike: int, closest: bool):
             j = best[i]
         else:
             i, j = np.nonzero(near)
-        x, y = ids[a[i]], ids[b[j]]
+        i, j = a[i], b[j]
+        if not closest:  # of the buckets that a pair shares, the first lists it
+            keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+            first = np.argmax(keys[i] == keys[j], axis=1)
+            own = keys[i, first] == table["key"][0].as_py()
+            i, j = i[own], j[own]
+        x, y = ids[i], ids[j]
         return pa.table({"hub": np.minimum(x, y), "member": np.maximum(x, y)})
 
     return run
@@ -175,7 +189,7 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     With ``closest``, only the most similar partner of each class in each block.
     """
     known = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), "keys",
         *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH_WORDS)))
     rows = buckets.join(known, "doc_id")
     per = rows.groupBy("key").agg(F.min("component").alias("main"), F.count("*").alias("n"), F.max("component").alias("other"))
@@ -187,9 +201,9 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     own = F.xxhash64("doc_id", F.lit("block"))
     left = rest.join(n_rest, "key").withColumn("i", F.pmod(own, "n_rest")).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_all") - 1)))
     right = rows.join(n_rest, "key").withColumn("j", F.pmod(own, "n_all")).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1)))
-    columns = ["key", "i", "j", "doc_id", "component", "n_shingles", *(f"s{i}" for i in range(SKETCH_WORDS))]
+    columns = ["key", "i", "j", "doc_id", "component", "n_shingles", "keys", *(f"s{i}" for i in range(SKETCH_WORDS))]
     met = left.select(*columns, F.lit(True).alias("rest")).union(right.select(*columns, F.lit(False)))
-    run = _similar_in_block(most_differing_bits(SIFT), alike, closest)
+    run = _similar_in_block(alike, closest)
     return met.groupBy("key", "i", "j").applyInArrow(run, "hub long, member long").distinct()
 
 
