@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turfstat.session import materialize
+from turfstat.session import materialize, tidy
 
 #: Words from which a repeated run is deleted.
 LEAST_WORDS = 50
@@ -34,8 +34,9 @@ N_WORDS = r"regexp_count(line, '[^\\x20\\x09-\\x0D]+')"
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line_no, at, line_key, n_words`` of non-blank lines that occur more than once."""
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).distinct()
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.expr(N_WORDS).alias("n_words")).where("n_words > 0")
+    lines = lines.dropDuplicates(["doc_id", "line_no"])
     lines = lines.withColumn("at", F.row_number().over(Window.partitionBy("doc_id").orderBy("line_no")))
     lines = materialize(lines, "lines")
     common = lines.groupBy("line_key").count().where("count > 1").select("line_key")
@@ -79,6 +80,7 @@ def shortest_runs(lines: DataFrame, least_words: int) -> DataFrame:
     return starts.where("n is not null").distinct()
 
 
+@tidy
 def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, lines``: the numbers of the lines (from 0) that belong to later copies of repeated runs."""
     lines = repeated_lines(docs)

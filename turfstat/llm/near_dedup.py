@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from turfstat.llm import words
 from turfstat.operators.graph import components
-from turfstat.session import materialize, ship_by_value
+from turfstat.session import materialize, ship_by_value, tidy
 
 WIDTH = 5
 #: Percent of common shingles from which two documents are linked.
@@ -207,6 +207,7 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     return met.groupBy("key", "i", "j").applyInArrow(run, "hub long, member long").distinct()
 
 
+@tidy
 def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links of similar documents reach."""
     ship_by_value(__name__)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turfstat.session import materialize, ship_by_value
+from turfstat.session import materialize, ship_by_value, tidy
 
 #: Weights of the sources in order, repeated as often as needed.
 WEIGHTS = (3, 1, 2)
@@ -116,6 +116,7 @@ def _round_block(table: pa.Table) -> pa.Table:
     return table.set_column(table.schema.get_field_index("chance"), "chance", pa.array(chances))
 
 
+@tidy
 def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST, block: int = BLOCK) -> DataFrame:
     """``doc_id, size, source_size, target, copies`` for every row of ``docs`` (doc_id, text, source)."""
     ship_by_value(__name__)
