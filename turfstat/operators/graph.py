@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfstat.session import materialize
+from turfstat.session import materialize, tidy
 
 
+@tidy
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every end of an edge (``src, dst``, undirected, one type).
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -56,13 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the Python side can list local folders."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+#: Folders written by the ``tidy`` call that is running, if any.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def materialize(df, purpose: str):
@@ -74,10 +70,44 @@ def materialize(df, purpose: str):
     """
     spark = df.sparkSession
     path = scratch_dir(spark, purpose)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def tidy(job):
+    """Decorate a job so that only its result stays in the checkpoint folder.
+
+    The result is written, and the intermediate tables that the job wrote
+    with ``materialize`` are removed.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        written: list[str] = []
+        token = _written.set(written)
+        try:
+            result = job(*args, **kwargs)
+            _written.reset(token)
+            token = None
+            return materialize(result, job.__name__.replace("_", "-"))
+        finally:
+            if token is not None:
+                _written.reset(token)
+            for path in written:
+                _remove(path)
+
+    return run
+
+
+def _remove(path: str) -> None:
+    sc = SparkSession.getActiveSession().sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ship_by_value(module_name: str) -> None:
     """Pickle a module's functions into tasks, so executors need no install of this package."""
     import sys
