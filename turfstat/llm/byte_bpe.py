@@ -159,11 +159,14 @@ class Encoder:
     piece (with its leading blank) is encoded once for all its occurrences.
     """
 
-    def __init__(self, merges: Merges):
+    def __init__(self, merges: Merges | None):
         self.merges = merges
         self.known: dict[str, bytes] = {}
         self.apart = re.compile(r"\s\s").search
 
+    def encode_pieces(self, texts: list[str]) -> list[bytes]:
+        return encode_pieces(texts, self.merges)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KEPT_PIECES:
             self.known = {}
@@ -178,7 +181,7 @@ class Encoder:
                 heads.append(head)
                 new.update(pieces)
         fresh = [p for p in new if p not in known]
-        ids = encode_pieces([*heads, *(f" {p}" for p in fresh)], self.merges)
+        ids = self.encode_pieces([*heads, *(f" {p}" for p in fresh)])
         known.update(zip(fresh, ids[len(heads):], strict=True))
         out = []
         for text, head, first in zip(texts, heads, ids, strict=False):
