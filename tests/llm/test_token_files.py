@@ -31,5 +31,5 @@ def test_files_hold_the_library_ids(spark):
         assert (got[doc_id].start, got[doc_id].n_tokens, zlib.crc32(got[doc_id].ids)) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     with pytest.raises(Exception, match="damaged block"):
-        token_files.read_documents(files.withColumn("crc32", F.col("crc32") + 1)).collect()
+        token_files.read_documents(files.withColumn("crc32", F.transform("crc32", lambda x: x + 1))).collect()
     assert token_files.read_documents(token_files.write_documents(docs.limit(0), VOCABULARY)).count() == 0

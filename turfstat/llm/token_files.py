@@ -1,9 +1,9 @@
 """Token ids in compressed files: context mixing drives an arithmetic coder.
 
 Documents are tokenised, closed with an end id and written in ascending order
-of doc_id.  A file holds blocks of whole documents.  Every block is coded by
-itself with a fresh model and carries a CRC-32 of its ids, so any block can be
-read, checked or coded again alone.  An id is coded bit by bit; counters that
+of doc_id.  A row of a file holds whole documents in blocks of equal length.
+Every block is coded by itself with a fresh model and carries a CRC-32 of its
+ids, so any block can be read and checked alone.  An id is coded bit by bit; counters that
 know no, one or two ids before it predict each bit, and a mixer learns in
 integer arithmetic whom to trust.  Blocks of a task are coded side by side, one
 array element each.  The files are Parquet tables of such blocks, written by
@@ -30,8 +30,8 @@ from turfstat.session import materialize, ship_by_value
 
 VOCABULARY = "byte_bpe_50k.json"
 END = 0
-#: Ids from which a block is closed, and ids that a task codes side by side.
-BLOCK, TOGETHER = 2_048, 1_500_000
+#: Ids of a block, ids from which a row is closed, and ids that a task codes side by side.
+BLOCK, ROW, TOGETHER = 1_024, 8_192, 1_500_000
 BITS = 16
 #: Counters of each order in a block's model, as a power of two.
 SLOTS = 13
@@ -171,7 +171,7 @@ def tokenise(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, ids binary")
 
 
-FILE = "shard int, first long, doc_ids array<long>, sizes array<int>, n_ids int, crc32 long, payload binary"
+FILE = "shard int, first long, doc_ids array<long>, sizes array<int>, n_ids long, crc32 array<long>, payloads array<binary>"
 
 
 def pack(tokens: DataFrame) -> DataFrame:
@@ -179,17 +179,17 @@ def pack(tokens: DataFrame) -> DataFrame:
 
     def run(batches):
         shard, first = TaskContext.get().partitionId(), 0
-        blocks, held, size = [], [], 0
+        closed, held, size = [], [], 0
 
         def rows():
-            payloads = compress([np.frombuffer(b"".join(i for _, i in b), "<u4") for b in blocks])
             nonlocal first
-            out = []
-            for block, payload in zip(blocks, payloads, strict=True):
-                sizes = [len(i) // 4 for _, i in block]
-                out.append({"shard": shard, "first": first, "doc_ids": [d for d, _ in block], "sizes": sizes, "n_ids": sum(sizes),
-                            "crc32": zlib.crc32(b"".join(i for _, i in block)), "payload": payload})
-                first += sum(sizes)
+            joined = [np.frombuffer(b"".join(i for _, i in own), "<u4") for own in closed]
+            blocks = [[ids[i:i + BLOCK] for i in range(0, len(ids), BLOCK)] for ids in joined]
+            payloads, out = iter(compress([b for own in blocks for b in own])), []
+            for docs, ids, own in zip(closed, joined, blocks, strict=True):
+                out.append({"shard": shard, "first": first, "doc_ids": [d for d, _ in docs], "sizes": [len(i) // 4 for _, i in docs],
+                            "n_ids": len(ids), "crc32": [zlib.crc32(b.tobytes()) for b in own], "payloads": [next(payloads) for _ in own]})
+                first += len(ids)
             return pa.RecordBatch.from_pylist(out, SCHEMA)
 
         total = 0
@@ -197,23 +197,23 @@ def pack(tokens: DataFrame) -> DataFrame:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
                 held.append((doc_id, ids.as_py()))
                 size += len(held[-1][1]) // 4
-                if size >= BLOCK:
-                    blocks.append(held)
+                if size >= ROW:
+                    closed.append(held)
                     total += size
                     held, size = [], 0
                     if total >= TOGETHER:
                         yield rows()
-                        blocks, total = [], 0
+                        closed, total = [], 0
         if held:
-            blocks.append(held)
-        if blocks:
+            closed.append(held)
+        if closed:
             yield rows()
 
     return tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, FILE)
 
 
 SCHEMA = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
-                    ("n_ids", pa.int32()), ("crc32", pa.int64()), ("payload", pa.binary())])
+                    ("n_ids", pa.int64()), ("crc32", pa.list_(pa.int64())), ("payloads", pa.list_(pa.binary()))])
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -225,14 +225,16 @@ def read_documents(files: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            step = max(1, TOGETHER // BLOCK)
+            step = TOGETHER // ROW
             for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
-                rows = part.to_pylist()
-                out = []
-                for row, ids in zip(rows, expand([r["payload"] for r in rows], [r["n_ids"] for r in rows]), strict=True):
-                    packed = ids.astype("<u4").tobytes()
-                    if zlib.crc32(packed) != row["crc32"]:
-                        raise ValueError(f"damaged block in shard {row['shard']} at id {row['first']}")
+                rows, out = part.to_pylist(), []
+                sizes = [min(BLOCK, r["n_ids"] - i) for r in rows for i in range(0, r["n_ids"], BLOCK)]
+                blocks = iter(expand([p for r in rows for p in r["payloads"]], sizes))
+                for row in rows:
+                    parts = [next(blocks).astype("<u4").tobytes() for _ in row["payloads"]]
+                    if list(map(zlib.crc32, parts)) != row["crc32"]:
+                        raise ValueError(f"damaged block in shard {row['shard']} after id {row['first']}")
+                    packed = b"".join(parts)
                     start = 0
                     for doc_id, n in zip(row["doc_ids"], row["sizes"], strict=True):
                         out.append((doc_id, row["before"] + row["first"] + start, n, packed[4 * start:4 * (start + n)]))
