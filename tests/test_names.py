@@ -50,3 +50,11 @@ def test_apply_aliases_keeps_rows(spark):
     )
     out = sorted(r.Player or "" for r in apply_name_aliases(df, "Player", "stat_pages", mapping, SCOPE).collect())
     assert out == ["", "Dia Roux", "Other"]
+
+
+def test_a_taken_canonical_is_no_fuzzy_match(spark):
+    names = spark.createDataFrame([("s", 1, "site", "Bo Lind"), ("s", 1, "site", "Bo Lynd")], "snapshot_id string, comp_id long, source string, name string")
+    canon = spark.createDataFrame([("s", "Bo Lind")], "snapshot_id string, canonical string")
+    aliases = spark.createDataFrame([], "alias_id long, comp_id long, source string, alias string, canonical string, created_at timestamp, note string")
+    got = {r.name: r.canonical for r in match_names(names, canon, aliases, ["snapshot_id"]).collect()}
+    assert got == {"Bo Lind": "Bo Lind", "Bo Lynd": None}

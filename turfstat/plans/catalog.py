@@ -196,11 +196,12 @@ def landing_latency(spark: SparkSession, base: str) -> DataFrame:
     for source in CRAWL_TABLES:
         d = _landings(spark, base, source)
         docs = d if docs is None else docs.unionByName(d)
-    docs = docs.withColumn("delay", F.unix_seconds("landed_at") - F.unix_seconds("fetched_at"))
+    docs = docs.withColumn("delay", F.unix_micros("landed_at") - F.unix_micros("fetched_at"))
+    docs = docs.withColumn("late", F.col("delay") > 86_400_000_000).withColumn("delay", F.expr("delay div 1000000"))
     keys = ["source", "league"]
     summary = docs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.sum((F.col("delay") > 86_400).cast("bigint")).alias("n_late"),
+        F.sum(F.col("late").cast("bigint")).alias("n_late"),
         F.max("delay").alias("max_delay"),
         F.max("fetched_at").alias("last_fetched"),
     )

@@ -158,23 +158,23 @@ def cross_source_frame(spark: SparkSession, base: str, site: SiteData | None = N
     el = el.withColumn("_n_same", F.count(F.lit(1)).over(_by(["doc_id", "player"])))
 
     ps = site.latest(PLAYER_STANDARD.name, SCOPE)
-    smap = mapping.filter(F.col("source") == SITE_SOURCE).select(*SCOPE, F.col("name").alias("Player"), "canonical")
+    smap = mapping.filter(F.col("source") == SITE_SOURCE).select(*SCOPE, F.col("name").alias("Player"), "canonical", "method")
     s = ps.join(smap, SCOPE + ["Player"]).select(
-        *SCOPE, "canonical", F.col("Player").alias("site_name"), F.col("Goals").alias("site_goals"),
+        *SCOPE, "canonical", "method", F.col("Player").alias("site_name"), F.col("Goals").alias("site_goals"),
         F.col("Min").alias("site_minutes"), F.col("Pos").alias("site_pos"), F.col("doc_id").alias("site_doc_id"),
     )
-    s = _one_per_canonical(s, "site_name")
+    s = _one_per_canonical(s, "site_name").drop("method")
 
     bdocs = feed.batches(spark, base).filter("json_ok")
     latest_b = _latest_in_scope(bdocs.select(*SCOPE, "doc_id", "fetched_at")).select("doc_id")
     recs = feed.records(feed.first_per_id(bdocs.join(latest_b, "doc_id", "left_semi")))
     r = F.col("_rec")
     x = recs.select(
-        *SCOPE, r.getItem("player_name").alias("feed_name"), text_to_long(r.getItem("goals")).alias("feed_goals"),
+        *SCOPE, "record_idx", r.getItem("player_name").alias("feed_name"), text_to_long(r.getItem("goals")).alias("feed_goals"),
         text_to_long(r.getItem("time")).alias("feed_minutes"), text_to_double(r.getItem("xG")).alias("feed_xg"),
     )
-    xmap = mapping.filter(F.col("source") == FEED_SOURCE).select(*SCOPE, F.col("name").alias("feed_name"), "canonical")
-    x = _one_per_canonical(x.join(xmap, SCOPE + ["feed_name"]), "feed_name")
+    xmap = mapping.filter(F.col("source") == FEED_SOURCE).select(*SCOPE, F.col("name").alias("feed_name"), "canonical", "method")
+    x = _one_per_canonical(x.join(xmap, SCOPE + ["feed_name"]), "record_idx").drop("method", "record_idx")
 
     base_rows = el.select(*SCOPE, "doc_id", "id", "code", "player", "team_name", "position", "points_per_game", "_n_same")
     unique = base_rows["_n_same"] == 1
@@ -204,11 +204,11 @@ def _by(cols: list[str]):
     return Window.partitionBy(*cols)
 
 
-def _one_per_canonical(df: DataFrame, name_col: str) -> DataFrame:
-    """Keep one source row per canonical (the smallest source name) so joins stay one-to-one."""
+def _one_per_canonical(df: DataFrame, order: str) -> DataFrame:
+    """Keep one source row per canonical so joins stay one-to-one: fuzzy matches last, then by ``order``."""
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*SCOPE, "canonical").orderBy(F.col(name_col).asc())
+    w = Window.partitionBy(*SCOPE, "canonical").orderBy(F.col("method") == "fuzzy", F.col(order).asc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 

@@ -94,6 +94,8 @@ def elements(docs: DataFrame) -> DataFrame:
         full_name(e["first_name"], e["second_name"]).alias("player"),
         lookup(F.col("_types"), e["element_type"]).alias("position"),
         lookup(F.col("_teams"), e["team"]).alias("team_name"),
+        F.coalesce(F.map_contains_key("_types", e["element_type"]), F.lit(False)).alias("type_listed"),
+        F.coalesce(F.map_contains_key("_teams", e["team"]), F.lit(False)).alias("team_listed"),
         e["total_points"].alias("total_points"),
         e["status"].alias("status"),
         e["news"].alias("news"),
@@ -188,8 +190,8 @@ def fantasy_namesakes(spark: SparkSession, base: str) -> DataFrame:
 def fantasy_lookup_misses(spark: SparkSession, base: str) -> DataFrame:
     """Elements whose club or position id has no entry in their own payload."""
     el = elements(payloads(spark, base))
-    team_miss = F.col("team_name").isNull()
-    type_miss = F.col("position").isNull()
+    team_miss = ~F.col("team_listed")
+    type_miss = ~F.col("type_listed")
     return el.filter(team_miss | type_miss).select(
         "doc_id", *LS, "id", "team", "element_type",
         F.when(team_miss & type_miss, "both").when(team_miss, "team").otherwise("element_type").alias("missing"),

@@ -12,8 +12,8 @@ from turfstat.sources.landed import XG, distinct_documents, read_table
 
 DOC_COLUMNS = ["doc_id", "snapshot_id", "comp_id", "league", "season", "fetched_at", "landed_at"]
 
-# Record keys the feed is known to deliver, in its own order; published as
-# the columns of players_understat (a key absent from a record is null).
+# Record keys the feed is known to deliver, in its own order: the first columns
+# of players_understat (a key absent from a record is null).
 RECORD_KEYS = (
     "id", "player_name", "games", "time", "goals", "xG", "assists", "xA", "shots", "key_passes",
     "yellow_cards", "red_cards", "position", "team_title", "npg", "npxG", "xGChain", "xGBuildup",
@@ -38,7 +38,11 @@ def record_columns(rows: DataFrame, keys=RECORD_KEYS) -> DataFrame:
 
 def players_understat(spark: SparkSession, base: str) -> DataFrame:
     """Feed records as delivered, one row per record, every league and season."""
-    return record_columns(records(batches(spark, base)))
+    rows = records(batches(spark, base))
+    # The feed's schema is open: keys it adds become columns after the known ones.
+    found = rows.select(F.explode(F.map_keys("_rec")).alias("key")).distinct().collect()
+    added = sorted({r["key"] for r in found} - set(RECORD_KEYS))
+    return record_columns(rows, (*RECORD_KEYS, *added))
 
 
 def first_per_id(docs: DataFrame) -> DataFrame:

@@ -205,7 +205,7 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge documents landed since the last run into the published datasets.
 
-    State under ``target``: ``state/processed`` (source, doc_id, landed_at
+    State under ``target``: ``state/<run>`` (source, doc_id, landed_at
     of every processed document), ``raw/<table>`` (datasets with names as
     given) and the published tables (names reconciled).  A run takes every
     document not yet processed, late ones included, up to ``landed_until``
@@ -217,10 +217,11 @@ def incremental_refresh(
     pub = Publication(spark, f"{target}/published")
     run_id = new_run_id()
     work = f"{target}/work/{run_id}"
-    state_path = f"{target}/state/processed"
     from turfstat.sinks.publish import path_exists
 
-    processed = spark.read.parquet(state_path) if path_exists(spark, state_path) else None
+    # Each run has its own state, which counts only once the run is published.
+    prev = pub.manifest()
+    processed = spark.read.parquet(f"{target}/state/{prev['run_id']}") if prev else None
 
     def fresh(df: DataFrame, source: str) -> DataFrame:
         if landed_until is not None:
@@ -248,7 +249,6 @@ def incremental_refresh(
     }
 
     raw_new, quarantine_new, _ = build_all(spark, pages, payload_docs, batch_docs, name_aliases(spark, base), work)
-    prev = pub.manifest()
     counts: dict[str, int] = {}
     raw_paths = {}
     for name in list(DATASET_ORDER) + ["quarantine"]:
@@ -293,8 +293,7 @@ def incremental_refresh(
     state_rows = new_docs.select("source", "doc_id", "landed_at", *SCOPE, "comp_id", "kind")
     if processed is not None:
         state_rows = processed.unionByName(state_rows)
-    state_rows.write.mode("overwrite").parquet(f"{work}/processed")
-    spark.read.parquet(f"{work}/processed").write.mode("overwrite").parquet(state_path)
+    state_rows.write.parquet(f"{target}/state/{run_id}")
     pub.publish(run_id, counts)
 
     from turfstat.plans.specs import SPECS

@@ -30,7 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it through a rename where the store allows."""
+    """Write a small text file under a new name; readers see all of it or nothing."""
     fs, p = _fs(spark, path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex[:8] + ".tmp")
     out = fs.create(tmp, True)
@@ -38,9 +38,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -66,7 +65,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
@@ -100,8 +99,10 @@ class Publication:
         return f"{self.run_path(run_id)}/{table}"
 
     def current_run(self) -> str | None:
-        text = read_text(self.spark, f"{self.root}/{POINTER}")
-        return text.strip() if text else None
+        """The newest published run: each one adds a file, and none is ever replaced."""
+        fs, folder = _fs(self.spark, f"{self.root}/{POINTER}")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((n for n in names if not n.endswith((".tmp", ".crc"))), default=None)
 
     def manifest(self, run_id: str | None = None) -> dict | None:
         run_id = run_id or self.current_run()
@@ -118,7 +119,7 @@ class Publication:
         return self.spark.read.parquet(m["tables"][table]["path"])
 
     def publish(self, run_id: str, counts: dict[str, int], extra: dict | None = None) -> None:
-        """Write the run's manifest, then switch the pointer to it."""
+        """Write the run's manifest, then the file that makes it current."""
         manifest = {
             "run_id": run_id,
             "published_at": datetime.now(timezone.utc).isoformat(),
@@ -126,7 +127,7 @@ class Publication:
             **(extra or {}),
         }
         write_text(self.spark, f"{self.run_path(run_id)}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
-        write_text(self.spark, f"{self.root}/{POINTER}", run_id)
+        write_text(self.spark, f"{self.root}/{POINTER}/{run_id}", run_id)
 
 
 def manifest_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

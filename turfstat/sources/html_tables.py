@@ -33,9 +33,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-# Maximum span honoured for colspan/rowspan, so a corrupt attribute cannot
-# blow one row up into millions of cells.
-MAX_SPAN = 1000
+# Largest colspan, as the HTML standard limits it.  Rowspans need no limit:
+# they only fill rows that exist.
+MAX_COLSPAN = 1000
 
 _COMMENT_MARK = re.compile(r"<!--|-->")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
@@ -86,9 +86,9 @@ def _style_hidden(attrs: str) -> bool:
 def _spans(attrs: str) -> tuple[int, int]:
     colspan = rowspan = 1
     for name, value in _SPAN_ATTR.findall(attrs):
-        n = max(1, min(int(value), MAX_SPAN))
+        n = max(1, int(value))
         if name.lower() == "colspan":
-            colspan = n
+            colspan = min(n, MAX_COLSPAN)
         else:
             rowspan = n
     return colspan, rowspan
@@ -185,7 +185,7 @@ _STRUCT = re.compile(
     re.I,
 )
 _INLINE_BREAK = re.compile(r"<br\b[^>]*>|</(?:p|div|li)\s*>", re.I)
-_ANY_TAG = re.compile(r"<[^>]*>")
+_ANY_TAG = re.compile(r"<(?:[^>\"']|\"[^\"]*\"|'[^']*')*>|<[^>]*>")
 _HIDDEN_ELEMENT = re.compile(
     r"<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*style\s*=\s*[\"'][^\"']*display\s*:\s*none[^>]*>.*?</\1\s*>", re.I | re.S
 )

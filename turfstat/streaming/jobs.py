@@ -20,6 +20,7 @@ DataFrame.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,8 @@ def _upsert(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, keys
 
 
 def _latest_version(spark: SparkSession, root: str) -> DataFrame:
-    versions = [r["v"] for r in spark.read.parquet(root).select("v").distinct().collect()]
+    """The newest version below ``root``; it may have no rows."""
+    versions = [int(v) for f in spark.read.parquet(root).inputFiles() for v in re.findall(r"/v=(\d+)/", f)]
     return spark.read.parquet(f"{root}/v={max(versions)}")
 
 
@@ -162,7 +164,7 @@ def stream_daily_volume(spark: SparkSession, base: str, work: str | None = None,
         d = _landing_stream(spark, base, source)
         s = d if s is None else s.unionByName(d)
     s = s.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["source", "doc_id"])
-    late = ((F.unix_seconds("landed_at") - F.unix_seconds("fetched_at")) > 86_400).cast("bigint")
+    late = ((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > 86_400_000_000).cast("bigint")
     agg = s.groupBy("source", F.window("fetched_at", "1 day").alias("_w")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("n_bytes").cast("bigint")).alias("n_bytes"), F.sum(late).alias("n_late")
     )
