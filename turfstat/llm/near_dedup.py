@@ -133,7 +133,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, alike: int) -> Dat
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = pairs.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
     hubs = dealt.select("hub", "block").distinct().select(F.col("hub").alias("doc_id"), "hub", "block", F.lit(False).alias("is_member"))
-    wanted = hubs.union(dealt.select("member", "hub", "block", F.lit(True)))
+    # Written first, so that Spark knows its size and needn't shuffle all texts to join a small one.
+    wanted = materialize(hubs.union(dealt.select("member", "hub", "block", F.lit(True))), "wanted")
     rows = wanted.join(texts, "doc_id").select("hub", "block", "is_member", "doc_id", "text")
 
     def run(batches):
@@ -183,15 +184,14 @@ def _similar_in_block(alike: int, closest: bool):
     return run
 
 
+@tidy
 def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, alike: int, closest: bool) -> DataFrame:
     """Similar pairs of different components that share a bucket: ``hub, member``.
 
     With ``closest``, only the most similar partner of each class in each block.
     """
-    known = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), "keys",
-        *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH_WORDS)))
-    rows = buckets.join(known, "doc_id")
+    rows = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     per = rows.groupBy("key").agg(F.min("component").alias("main"), F.count("*").alias("n"), F.max("component").alias("other"))
     per = per.where("main != other and n > 2").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("n_all"))
     rows = materialize(rows.join(per, "key"), "open-buckets")
@@ -201,8 +201,11 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     own = F.xxhash64("doc_id", F.lit("block"))
     left = rest.join(n_rest, "key").withColumn("i", F.pmod(own, "n_rest")).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_all") - 1)))
     right = rows.join(n_rest, "key").withColumn("j", F.pmod(own, "n_all")).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1)))
-    columns = ["key", "i", "j", "doc_id", "component", "n_shingles", "keys", *(f"s{i}" for i in range(SKETCH_WORDS))]
+    columns = ["key", "i", "j", "doc_id", "component"]
     met = left.select(*columns, F.lit(True).alias("rest")).union(right.select(*columns, F.lit(False)))
+    # Sketches are wide and join last; only the listing of all pairs needs the other buckets of a class.
+    sketches = classes.select("doc_id", "n_shingles", *([] if closest else ["keys"]), *(F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH_WORDS)))
+    met = met.join(sketches, "doc_id")
     run = _similar_in_block(alike, closest)
     return met.groupBy("key", "i", "j").applyInArrow(run, "hub long, member long").distinct()
 
@@ -216,6 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
     first = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     members = materialize(signed.select("doc_id", "n_shingles", "set_key").join(first, "set_key", "left"), "classes")
     classes = signed.join(members.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = materialize(classes.select("doc_id", "n_shingles", "keys", "sketch"), "sketches")
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub != _last").drop("_last")
     buckets = materialize(keyed.join(shared, "key"), "buckets")
@@ -223,17 +227,20 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
     candidates = buckets.select("doc_id").distinct()
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id"), "texts")
     links = materialize(confirmed(pairs, texts, width, alike), "links")
-    closest = True
+    labels, closest = components(links), True
     while True:
-        rest = materialize(remaining_pairs(buckets.select("key", "doc_id"), classes, components(links), alike, closest), "pairs")
-        more = None if rest.isEmpty() else materialize(confirmed(rest, texts, width, alike), "links")
-        if more is not None:
+        rest = remaining_pairs(buckets.select("key", "doc_id"), classes, labels, alike, closest)
+        if rest.isEmpty():
+            break
+        more = materialize(confirmed(rest, texts, width, alike), "links")
+        found = not more.isEmpty()
+        if found:
             links = links.union(more)
-        if not closest or rest.isEmpty():
+            labels = components(links)
+        if not closest:
             break
-        closest = not more.isEmpty()
-    labels = components(links).withColumnRenamed("node", "class_id")
-    return members.join(labels, "class_id", "left").select(
+        closest = found
+    return members.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
 
 
