@@ -28,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.union(links.select("dst", "src"))
         nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
-        parents = materialize(nearest.select("node", F.least("node", "parent").alias("parent")), "parents")
+        parents = nearest.select("node", F.least("node", "parent").alias("parent"))
         above = parents.toDF("parent", "above")
         shorter = materialize(parents.join(above, "parent").select("node", F.col("above").alias("parent")), "parents")
         labels = labels.join(shorter.toDF("component", "parent"), "component", "left").select(
