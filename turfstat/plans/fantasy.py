@@ -24,7 +24,7 @@ ELEMENT_TYPE = (
     " news:string, chance_of_playing_next_round:bigint>"
 )
 TEAM_TYPE = "struct<id:bigint, name:string>"
-POSITION_TYPE = "struct<id:bigint, plural_name_short:string>"
+POSITION_TYPE = "struct<id:bigint, plural_name_short:string, squad_select:bigint>"
 
 DOC_COLUMNS = ["doc_id", "snapshot_id", "comp_id", "league", "season", "fetched_at", "landed_at"]
 
@@ -52,7 +52,12 @@ def lookup(m: Column, key: Column) -> Column:
 
 def payloads(spark: SparkSession, base: str) -> DataFrame:
     """Distinct payload documents with typed collections and ``json_ok``."""
-    docs = distinct_documents(read_table(spark, base, FANTASY).select(*DOC_COLUMNS, "body"))
+    return parsed_payloads(read_table(spark, base, FANTASY))
+
+
+def parsed_payloads(rows: DataFrame) -> DataFrame:
+    """As :func:`payloads`, from landed rows."""
+    docs = distinct_documents(rows.select(*DOC_COLUMNS, "body"))
     parsed = json_collections(
         docs,
         "body",

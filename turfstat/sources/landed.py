@@ -46,6 +46,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def with_archive(spark: SparkSession, base: str, name: str, archive: str) -> DataFrame:
+    """Rows of a crawl table and its archive; a document in both counts with the crawl table's row."""
+    rows = read_table(spark, base, name)
+    older = read_table(spark, base, archive).join(rows.select("doc_id"), "doc_id", "left_anti")
+    return rows.unionByName(older)
+
+
 def body_column(source: str) -> str:
     return "html" if source == STAT_PAGES else "body"
 
