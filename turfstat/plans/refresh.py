@@ -18,7 +18,7 @@ from turfstat.plans.site import dataset_rows, parse_pages, player_names
 from turfstat.plans.specs import PLAYER_SPECS, SITE_SPECS
 from turfstat.session import scratch_dir
 from turfstat.sinks.publish import Publication, manifest_frame, new_run_id, overwrite_table
-from turfstat.sources.landed import CRAWL_TABLES, FANTASY, SCOPE, STAT_PAGES, XG, name_aliases, stat_pages
+from turfstat.sources.landed import CRAWL_TABLES, FANTASY, SCOPE, STAT_PAGES, XG, name_aliases, read_table, stat_pages, with_archive
 
 DATASET_ORDER = (
     "players_fpl",
@@ -37,6 +37,8 @@ DATASET_ORDER = (
     "keeperbasic",
     "keeperadvanced",
 )
+#: Crawl tables and the archives of older crawls in the same form.
+ARCHIVES = {STAT_PAGES: "archive_pages", FANTASY: "archive_payloads", XG: "archive_batches"}
 NAME_COLUMNS = {spec.name: ("Player", SITE_SOURCE) for spec in PLAYER_SPECS}
 NAME_COLUMNS["players_understat"] = ("player_name", FEED_SOURCE)
 
@@ -152,6 +154,39 @@ def refresh_restart(spark: SparkSession, base: str, target: str | None = None, s
     return weekly_refresh(spark, base, target)
 
 
+def write_history(spark: SparkSession, base: str, path: str) -> str:
+    """Crawl tables joined with their archives, as a folder that every report and model can read."""
+    for name, archive in ARCHIVES.items():
+        with_archive(spark, base, name, archive).write.parquet(f"{path}/{name}.parquet")
+    name_aliases(spark, base).write.parquet(f"{path}/name_aliases.parquet")
+    return path
+
+
+def history_backfill(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Publish all tables over the whole history, archived crawls included.
+
+    Returns published rows per table, league and season, and how many of them
+    come from documents that only the archive holds.
+    """
+    target = target or scratch_dir(spark, "publication")
+    weekly_refresh(spark, write_history(spark, base, scratch_dir(spark, "history")), target)
+    pub = Publication(spark, target)
+    run_id = pub.current_run()
+    rows = None
+    for name in DATASET_ORDER:
+        table = spark.read.parquet(pub.table_path(run_id, name)).groupBy("league", "season", "doc_id").count()
+        table = table.select(F.lit(name).alias("table"), "*")
+        rows = table if rows is None else rows.unionByName(table)
+    archived = None
+    for name, archive in ARCHIVES.items():
+        ids = read_table(spark, base, archive).select("doc_id").distinct()
+        ids = ids.join(read_table(spark, base, name).select("doc_id"), "doc_id", "left_anti")
+        archived = ids if archived is None else archived.union(ids)
+    rows = rows.join(archived.distinct().withColumn("_archived", F.lit(1)), "doc_id", "left")
+    return rows.groupBy("table", "league", "season").agg(
+        F.sum("count").alias("n_rows"), F.sum(F.col("count") * F.coalesce("_archived", F.lit(0))).alias("n_archived"))
+
+
 def dataset_scope_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows and contributing documents of every dataset per crawl scope (names as given)."""
     pages, payload_docs, batch_docs = load_inputs(spark, base)

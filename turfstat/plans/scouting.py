@@ -6,11 +6,10 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turfstat.functions.cells import text_to_double
 from turfstat.functions.text import normalize_name
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy
@@ -26,6 +25,7 @@ LEAST_MINUTES = 450
 #: Columns that tell how much a player played, not how well.
 PLAYING_COLUMNS = ("MP", "Starts", "Min", "Played90s", "Subs", "Benched")
 TRAIN_UNTIL, PREDICT_SEASON = 2022, 2023
+MICROS_PER_DAY = 86_400_000_000
 
 
 def alias_suggestions(spark: SparkSession, base: str) -> DataFrame:
@@ -89,23 +89,18 @@ def forecast_examples(payloads: DataFrame) -> DataFrame:
     later = rows.select(F.col("doc_id").alias("to_doc"), "code", F.col("total_points").alias("actual"))
     known = rows.drop(*LS).withColumnRenamed("doc_id", "from_doc")
     both = known.join(pairs, "from_doc").join(later, ["to_doc", "code"])
-    day = 86_400.0
     started = F.make_timestamp("season", F.lit(8), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    ahead = (F.unix_micros("_until") - F.unix_micros("fetched_at")) / (day * 1e6)
-    past = F.greatest((F.unix_micros("fetched_at") - F.unix_micros(started)) / (day * 1e6), F.lit(7.0))
-    fit = F.coalesce(F.col("chance_of_playing_next_round") / 100, F.when(F.col("status") == "a", 1.0).otherwise(0.5))
-    return both.select(
-        *LS, "code", "from_doc", "to_doc", "actual", "total_points", ahead.alias("ahead"), past.alias("past"),
-        (F.col("total_points") / past * ahead).alias("same_pace"),
-        F.coalesce(text_to_double(F.col("points_per_game")), F.lit(0.0)).alias("per_game"),
-        F.coalesce("now_cost", F.lit(0.0)).alias("price"), fit.alias("fit"))
+    ahead = (F.unix_micros("_until") - F.unix_micros("fetched_at")) / MICROS_PER_DAY
+    past = F.greatest((F.unix_micros("fetched_at") - F.unix_micros(started)) / MICROS_PER_DAY, F.lit(7.0))
+    return both.select(*LS, "code", "from_doc", "to_doc", "actual", "total_points", ahead.alias("ahead"), (F.col("total_points") / past * ahead).alias("same_pace"))
 
 
 def points_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Each player's total points at the next crawl, forecast from the crawl before.
 
-    Boosted trees learn what share of a player's pace so far goes on, from
-    seasons up to 2022, archived crawls included; 2023 is forecast.
+    Players go on partly at their own pace since August and partly at the pace
+    of all.  Seasons up to 2022, archived crawls included, tell how much of
+    each; 2023 is forecast.
     """
     rows = with_archive(spark, base, "fantasy_payloads", "archive_payloads")
     examples = materialize(forecast_examples(fantasy.parsed_payloads(rows)), "forecast-examples")
@@ -114,10 +109,9 @@ def points_forecast(spark: SparkSession, base: str) -> DataFrame:
     if train.isEmpty():
         wanted = wanted.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        inputs = ["total_points", "ahead", "past", "same_pace", "per_game", "price", "fit"]
         model = Pipeline(stages=[
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            GBTRegressor(labelCol="gain", maxDepth=4, maxIter=30, stepSize=0.2, seed=7)]).fit(train)
+            VectorAssembler(inputCols=["same_pace", "ahead"], outputCol="features"),
+            LinearRegression(labelCol="gain", fitIntercept=False)]).fit(train)
         wanted = model.transform(wanted).withColumn("predicted", F.col("total_points") + F.col("prediction"))
     return wanted.select(*LS, "code", "from_doc", "to_doc", "actual", "predicted")
 
