@@ -43,20 +43,21 @@ class Hasher:
     """Hash of any byte range of a text block in constant time, from one running sum."""
 
     byte = mixed(np.arange(1, 257, dtype=np.uint64) * STEP)
-    up = down = np.ones(1, np.uint64)
 
     def __init__(self, data: np.ndarray):
-        if len(Hasher.up) <= len(data):
-            n = len(data) + len(data) // 4 + 1
-            base = np.full(n, STEP, np.uint64)
-            back = np.full(n, pow(int(STEP), -1, 2**64), np.uint64)
-            base[0] = back[0] = 1
-            Hasher.up, Hasher.down = np.cumprod(base), np.cumprod(back)
+        # Powers are not kept between blocks: this class travels with every task that uses it.
+        self.down = self.powers(pow(int(STEP), -1, 2**64), len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(Hasher.byte[data] * Hasher.up[: len(data)], out=self.sums[1:])
+        np.cumsum(Hasher.byte[data] * self.powers(int(STEP), len(data)), out=self.sums[1:])
+
+    @staticmethod
+    def powers(base: int, n: int) -> np.ndarray:
+        factors = np.full(n, base, np.uint64)
+        factors[:1] = 1
+        return np.cumprod(factors, out=factors)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * Hasher.down[starts])
+        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
 def blocks(column: pa.Array | list[str | None], chars: int = 2_000_000):
