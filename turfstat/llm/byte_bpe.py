@@ -196,7 +196,7 @@ def decode(ids: bytes, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def slices(texts: pa.Array, chars: int = 16_000_000):
+def slices(texts: pa.Array, chars: int = 8_000_000):
     """(first row, texts) of an Arrow column in runs of bounded length; nulls are empty."""
     start, held, size = 0, [], 0
     for i, value in enumerate(texts):
