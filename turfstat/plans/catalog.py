@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turfstat.operators import headers as H
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy, feed
-from turfstat.plans.site import parse_pages, parse_reason
+from turfstat.plans.site import parse_pages
 from turfstat.plans.specs import SITE_SPECS
 from turfstat.sources.landed import (
     CRAWL_TABLES,
@@ -25,7 +25,6 @@ from turfstat.sources.landed import (
     body_column,
     broadcast_if_small,
     competitions,
-    fetch_reason,
     read_table,
     stat_pages,
     utf8_length,
@@ -34,20 +33,13 @@ from turfstat.sources.landed import (
 QUARANTINE_COLUMNS = ["source", "doc_id", "snapshot_id", "league", "season", "kind", "http_status", "reason"]
 
 
-def stat_page_reasons(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Quarantine rows of stat pages from distinct pages and their parse."""
-    base_cols = ["doc_id", "snapshot_id", "league", "season", "kind", "http_status"]
-    before = pages.select(*base_cols, fetch_reason(F.col("http_status"), F.col("html")).alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
-    after = parsed.select(*base_cols, parse_reason(F.col("kind"), F.col("tables")).alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
-    return before.unionByName(after).select(F.lit(STAT_PAGES).alias("source"), *QUARANTINE_COLUMNS[1:])
+def stat_page_reasons(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Quarantine rows (and ``extra`` columns) of the unusable ones among parsed stat pages."""
+    return parsed.where("reason is not null").select(F.lit(STAT_PAGES).alias("source"), *QUARANTINE_COLUMNS[1:], *extra)
 
 
-def json_reasons(docs: DataFrame, source: str) -> DataFrame:
-    """Quarantine rows of payloads or batches whose body is not the expected JSON."""
+def json_reasons(docs: DataFrame, source: str, *extra: str) -> DataFrame:
+    """Quarantine rows (and ``extra`` columns) of payloads or batches whose body is not the expected JSON."""
     return docs.filter(~F.col("json_ok")).select(
         F.lit(source).alias("source"),
         "doc_id",
@@ -57,22 +49,18 @@ def json_reasons(docs: DataFrame, source: str) -> DataFrame:
         F.lit(None).cast("string").alias("kind"),
         F.lit(None).cast("int").alias("http_status"),
         F.lit("malformed_json").alias("reason"),
+        *extra,
     )
 
 
-def quarantine(pages: DataFrame, parsed: DataFrame, payloads: DataFrame, batches: DataFrame) -> DataFrame:
+def quarantine(parsed: DataFrame, payloads: DataFrame, batches: DataFrame) -> DataFrame:
     """All unusable documents with the first reason that applies."""
-    return (
-        stat_page_reasons(pages, parsed)
-        .unionByName(json_reasons(payloads, FANTASY))
-        .unionByName(json_reasons(batches, XG))
-    )
+    return stat_page_reasons(parsed).unionByName(json_reasons(payloads, FANTASY)).unionByName(json_reasons(batches, XG))
 
 
 def quarantine_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every landed document no dataset can use, with its first failing check."""
-    pages = stat_pages(spark, base)
-    return quarantine(pages, parse_pages(pages), fantasy.payloads(spark, base), feed.batches(spark, base))
+    return quarantine(parse_pages(stat_pages(spark, base)), fantasy.payloads(spark, base), feed.batches(spark, base))
 
 
 def _landings(spark: SparkSession, base: str, source: str) -> DataFrame:

@@ -12,8 +12,7 @@ from turfstat.operators.graph import connected_components
 from turfstat.operators.names import match_names
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy, feed
-from turfstat.plans.catalog import stat_page_reasons
-from turfstat.plans.site import dataset_rows, latest_rows, parse_pages, player_names
+from turfstat.plans.site import dataset_rows, newest_usable, parse_pages, player_names
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD, SPECS, TEAM_STANDARD
 from turfstat.session import ensure_checkpoint_dir
 from turfstat.session import materialize as materialize_df
@@ -55,16 +54,8 @@ class SiteData:
 
     def latest(self, name: str, keys: list[str], extra: list[str] | None = None) -> DataFrame:
         """Rows of the newest usable page of the dataset's kind per ``keys``."""
-        extra = list(extra or [])
-        rows = self.dataset(name, extra if "fetched_at" in extra else ["fetched_at"] + extra, usable_only=True)
-        rows = latest_rows(rows, keys)
-        return rows if "fetched_at" in extra else rows.drop("fetched_at")
-
-    def usable_docs(self, kind: str) -> DataFrame:
-        """Distinct pages of ``kind`` that no check rejects."""
-        pages = self.pages.filter(F.col("kind") == kind)
-        bad = stat_page_reasons(pages, self.parsed(kind)).select("doc_id")
-        return pages.drop("html").join(bad, "doc_id", "left_anti")
+        spec = SPECS[name]
+        return dataset_rows(newest_usable(self.pages.filter(F.col("kind") == spec.kind), keys), spec, extra)
 
 
 def site_names(site: SiteData) -> DataFrame:

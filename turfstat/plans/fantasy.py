@@ -52,14 +52,13 @@ def lookup(m: Column, key: Column) -> Column:
 
 def payloads(spark: SparkSession, base: str) -> DataFrame:
     """Distinct payload documents with typed collections and ``json_ok``."""
-    return parsed_payloads(read_table(spark, base, FANTASY))
+    return parsed_payloads(distinct_documents(read_table(spark, base, FANTASY).select(*DOC_COLUMNS, "body")))
 
 
-def parsed_payloads(rows: DataFrame) -> DataFrame:
-    """As :func:`payloads`, from landed rows."""
-    docs = distinct_documents(rows.select(*DOC_COLUMNS, "body"))
+def parsed_payloads(docs: DataFrame) -> DataFrame:
+    """As :func:`payloads`, from distinct documents."""
     parsed = json_collections(
-        docs,
+        docs.select(*DOC_COLUMNS, "body"),
         "body",
         {"elements": ELEMENT_TYPE, "teams": TEAM_TYPE, "element_types": POSITION_TYPE},
         required=("elements",),
@@ -171,7 +170,7 @@ def points_leaders(spark: SparkSession, base: str) -> DataFrame:
 
 def availability_report(spark: SparkSession, base: str) -> DataFrame:
     """Players not flagged available at the latest crawl of each league season."""
-    el = latest_elements(spark, base)
+    el = latest_elements(spark, base, dedupe=False)
     flagged = el.filter(~F.coalesce(F.col("status") == "a", F.lit(False)))
     return flagged.select(
         *LS, "code", "player", "team_name", "status",
@@ -187,7 +186,7 @@ def squad_composition(spark: SparkSession, base: str) -> DataFrame:
 
 def fantasy_namesakes(spark: SparkSession, base: str) -> DataFrame:
     """Names held by two or more different players within one payload."""
-    el = player_elements(spark, base).filter(F.col("player").isNotNull())
+    el = elements(payloads(spark, base)).filter(F.col("player").isNotNull())
     g = el.groupBy("doc_id", *LS, "player").agg(F.array_sort(F.collect_set("code")).alias("codes"))
     return g.filter(F.size("codes") >= 2)
 
@@ -244,28 +243,20 @@ def scd_versions(el: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def player_history_scd(spark: SparkSession, base: str) -> DataFrame:
-    """Slowly changing history of each player's club, position and price."""
-    el = player_elements(spark, base).filter(F.col("code").isNotNull())
-    return scd_versions(el)
+CURRENT_VALUES = ["id", "player", "team_name", "position", "now_cost", "total_points"]
 
 
-def players_current(el: DataFrame) -> DataFrame:
-    """One current row per (league, season, code) from a set of elements."""
-    w = Window.partitionBy(*LS, "code").orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-    span = Window.partitionBy(*LS, "code")
-    return (
-        el.withColumn("_r", F.row_number().over(w))
-        .withColumn("first_seen", F.min("fetched_at").over(span))
-        .withColumn("last_seen", F.max("fetched_at").over(span))
-        .filter("_r = 1")
-        .select(*LS, "code", "id", "player", "team_name", "position", "now_cost", "total_points", "first_seen", "last_seen")
-    )
+def current_rows(el: DataFrame) -> DataFrame:
+    """Elements in the form of :func:`newest_rows`: each is first and last seen in its own payload."""
+    seen = [F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen")]
+    return el.select(*LS, "code", *CURRENT_VALUES, *seen, "doc_id")
 
 
-def players_current_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current row per fantasy player and league season (the merged state)."""
-    return players_current(player_elements(spark, base).filter(F.col("code").isNotNull()))
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per (league, season, code) with the newest values, combined before the shuffle."""
+    newest = F.max(F.struct("last_seen", "doc_id", *CURRENT_VALUES)).alias("_new")
+    found = rows.groupBy(*LS, "code").agg(newest, F.min("first_seen").alias("first_seen"))
+    return found.select(*LS, "code", *(f"_new.{c}" for c in CURRENT_VALUES), "first_seen", "_new.last_seen", "_new.doc_id")
 
 
 def ownership_swings(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +298,7 @@ def price_as_of(spark: SparkSession, base: str, as_of: str | None = None) -> Dat
 
 def player_career(spark: SparkSession, base: str) -> DataFrame:
     """Each player's seasons and leagues with final points, by stable code."""
-    cur = players_current(player_elements(spark, base).filter(F.col("code").isNotNull()))
+    cur = newest_rows(current_rows(player_elements(spark, base).filter(F.col("code").isNotNull())))
     w = Window.partitionBy("code")
     return cur.select(
         "code", *LS, "player", "team_name", "position", "total_points", "now_cost",

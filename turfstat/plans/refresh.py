@@ -71,7 +71,7 @@ def build_all(
     }
     for spec in SITE_SPECS:
         raw[spec.name] = dataset_rows(parsed, spec)
-    quarantine = catalog.quarantine(pages, parsed, payload_docs, batch_docs)
+    quarantine = catalog.quarantine(parsed, payload_docs, batch_docs)
 
     site_names = None
     for spec in PLAYER_SPECS:
@@ -367,8 +367,3 @@ def incremental_refresh_twice(spark: SparkSession, base: str, target: str | None
     if mid is not None:
         incremental_refresh(spark, base, target, landed_until=mid.strftime("%Y-%m-%d %H:%M:%S.%f"))
     return incremental_refresh(spark, base, target)
-
-
-def refresh_snapshot(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Build every dataset, reconcile names and replace all published tables (the weekly job)."""
-    return weekly_refresh(spark, base, target)

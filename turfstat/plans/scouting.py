@@ -14,7 +14,7 @@ from turfstat.functions.text import normalize_name
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy
 from turfstat.plans.crosssource import name_map
-from turfstat.plans.site import dataset_rows, parse_pages, parse_reason
+from turfstat.plans.site import dataset_rows, parse_pages
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD
 from turfstat.session import materialize, ship_by_value
 from turfstat.sources.landed import SCOPE, stat_pages, with_archive
@@ -55,7 +55,7 @@ def scouting_report(spark: SparkSession, base: str) -> DataFrame:
     Only pages of each league season's newest crawl are parsed beyond the
     standard page.  Counts are taken per 90 minutes.
     """
-    usable = parse_reason(F.col("kind"), F.col("tables")).isNull()
+    usable = "reason is null"
     stats = parse_pages(stat_pages(spark, base, (PLAYER_STANDARD.kind,))).where(usable)
     crawls = materialize(latest_per_group(stats.select(*SCOPE, "doc_id", "fetched_at"), LS).select(*SCOPE), "newest-crawls")
     pages = stat_pages(spark, base).join(crawls, SCOPE, "left_semi")

@@ -8,7 +8,7 @@ shuffles except the de-duplication of pages that landed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfstat.functions.cells import null_if_na, typed_cell
@@ -22,6 +22,7 @@ from turfstat.plans.specs import (
     TableSpec,
     specs_for_kind,
 )
+from turfstat.session import materialize
 from turfstat.sources.html_tables import html_tables
 from turfstat.sources.landed import fetch_reason, stat_pages
 
@@ -30,13 +31,17 @@ OUT_SCOPE = ["doc_id", "snapshot_id", "league", "season"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages that were fetched whole, each with its ``tables`` array.
+    """Every page with its ``tables`` array and the first ``reason`` why it is unusable, or null.
 
-    ``pages`` are distinct stat pages; pages that failed to fetch or were cut
-    off are left out here and reported by :func:`page_reasons`.
+    ``pages`` are distinct stat pages.  One pass over the bodies does the fetch
+    checks and the parse; pages that failed to fetch or were cut off are not
+    parsed and have no tables.
     """
-    ok = pages.filter(fetch_reason(F.col("http_status"), F.col("html")).isNull())
-    return html_tables(ok.select(*PAGE_COLUMNS, "html"), keep=PAGE_COLUMNS)
+    failed = fetch_reason(F.col("http_status"), F.col("html"))
+    rows = pages.select(*PAGE_COLUMNS, failed.alias("_failed"), F.when(failed.isNull(), F.col("html")).alias("html"))
+    parsed = html_tables(rows, keep=[*PAGE_COLUMNS, "_failed"])
+    reason = F.coalesce("_failed", parse_reason(F.col("kind"), F.col("tables")))
+    return parsed.select(*PAGE_COLUMNS, "tables", reason.alias("reason"))
 
 
 def parsed_pages(spark: SparkSession, base: str, kinds: tuple[str, ...] | None = None) -> DataFrame:
@@ -88,14 +93,6 @@ def parse_reason(kind: Column, tables: Column) -> Column:
     )
 
 
-def final_labels(labels: Column, spec: TableSpec) -> tuple[Column, Column]:
-    """(kept positions, final names) of a player table under ``spec``."""
-    kept = H.kept_positions(labels, spec.drop)
-    names = H.suffix_duplicate_labels(F.transform(kept, lambda i: F.get(labels, i)))
-    names = H.sanitize_labels(H.rename_labels(names, spec.rename), NAME_REPLACEMENTS)
-    return kept, names
-
-
 def dataset_rows(
     parsed: DataFrame, spec: TableSpec, extra: list[str] | None = None, usable_only: bool = False
 ) -> DataFrame:
@@ -111,7 +108,7 @@ def dataset_rows(
     pages = parsed.filter(F.col("kind") == spec.kind)
     if usable_only:
         # whole-document checks on the page row itself: no second parse needed
-        pages = pages.filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
+        pages = pages.filter("reason is null")
     pages = pages.select(*scope, t.alias("_t"))
     pages = pages.filter(table_problem(F.col("_t"), spec).isNull())
     pages = pages.select(*scope, F.col("_t.labels").alias("_labels"), F.col("_t.rows").alias("_rows"))
@@ -154,7 +151,7 @@ def player_names(
     t = H.select_table(F.col("tables"), spec.table_idx)
     pages = parsed.filter(F.col("kind") == spec.kind)
     if usable_only:
-        pages = pages.filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
+        pages = pages.filter("reason is null")
     pages = pages.select(*scope, t.alias("_t"))
     pages = pages.filter(table_problem(F.col("_t"), spec).isNull())
     labels = F.col("_t.labels")
@@ -184,17 +181,34 @@ def all_datasets(parsed: DataFrame) -> dict[str, DataFrame]:
     return {spec.name: dataset_rows(parsed, spec) for spec in SITE_SPECS}
 
 
-def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest document per ``keys`` (by fetched_at, ties: larger doc_id).
+def newest_usable(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest usable page per ``keys`` (by fetched_at, ties: larger doc_id), parsed.
 
-    A rank window over the rows themselves, so the rows and the choice of
-    document come from one parse; a window partition holds one league
-    season's crawls of one page kind.
+    Pages are put in order on narrow columns.  Older ones are only parsed
+    where all newer ones proved unusable, twice as many in each round.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("doc_id").desc())
-    return rows.withColumn("_rank", F.dense_rank().over(w)).filter("_rank = 1").drop("_rank")
+    group = F.struct(*keys)  # null keys form a group too
+    newest_first = Window.partitionBy("_group").orderBy(F.desc("fetched_at"), F.desc("doc_id"))
+
+    def aged(rows: DataFrame) -> DataFrame:
+        narrow = rows.select(group.alias("_group"), "doc_id", "fetched_at")
+        return narrow.withColumn("_age", F.row_number().over(newest_first))
+
+    ages = materialize(aged(pages.where("http_status = 200")), "page-ages")
+    found, done, age = None, None, 1
+    while True:
+        tried = ages.where(F.col("_age").between(age, 2 * age - 1))
+        if done is not None:
+            tried = tried.join(done, "_group", "left_anti")
+            if tried.isEmpty():
+                return found
+        parsed = parse_pages(pages.join(tried.select("doc_id"), "doc_id", "left_semi")).where("reason is null")
+        parsed = materialize(parsed, "newest-pages")
+        newest = aged(parsed).where("_age = 1")
+        parsed = parsed.join(newest.select("doc_id"), "doc_id", "left_semi")
+        found = parsed if found is None else found.unionByName(parsed)
+        done = newest.select("_group") if done is None else done.union(newest.select("_group"))
+        age *= 2
 
 
 def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels_wanted=("Player", "Squad")) -> DataFrame:
@@ -206,7 +220,7 @@ def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels
     t = H.select_table(F.col("tables"), spec.table_idx)
     pages = (
         parsed.filter(F.col("kind") == spec.kind)
-        .filter(parse_reason(F.col("kind"), F.col("tables")).isNull())
+        .filter("reason is null")
         .select(*OUT_SCOPE, t.alias("_t"))
         .filter(table_problem(F.col("_t"), spec).isNull())
     )
@@ -222,10 +236,6 @@ def raw_player_rows(parsed: DataFrame, spec: TableSpec = PLAYER_STANDARD, labels
     )
 
 
-def kinds_of(names: list[str]) -> tuple[str, ...]:
-    return tuple(sorted({SPECS[n].kind for n in names}))
-
-
 __all__ = [
     "parse_pages",
     "parsed_pages",

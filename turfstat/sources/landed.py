@@ -32,8 +32,8 @@ PAGE_KINDS = (
     "keepersadv",
 )
 
-# Above this many repeated doc_ids the repeat list is joined by shuffle
-# instead of being broadcast.
+# Above this many repeated doc_ids (16 bytes each) the list of chosen places is
+# joined by shuffle instead of being broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -47,33 +47,38 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def with_archive(spark: SparkSession, base: str, name: str, archive: str) -> DataFrame:
-    """Rows of a crawl table and its archive; a document in both counts with the crawl table's row."""
+    """Distinct documents of a crawl table and its archive; one in both counts with the crawl table's row."""
     rows = read_table(spark, base, name)
-    older = read_table(spark, base, archive).join(rows.select("doc_id"), "doc_id", "left_anti")
-    return rows.unionByName(older)
+    older = distinct_documents(read_table(spark, base, archive)).join(rows.select("doc_id"), "doc_id", "left_anti")
+    return distinct_documents(rows).unionByName(older)
 
 
 def body_column(source: str) -> str:
     return "html" if source == STAT_PAGES else "body"
 
 
+def place_in_files() -> Column:
+    """File and row number of each row of a table read from files, as one number."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def distinct_documents(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per ``key``, for tables whose repeated keys are identical copies.
+    """One row per ``key`` of a table read from files, whose repeated keys are identical copies.
 
-    Only the minority of rows whose key repeats goes through a shuffle: the
-    repeated keys are found from the key column alone (a cheap, map-side
-    combined count), rows with unique keys stream through untouched, and the
-    repeated ones are de-duplicated.  The repeated-key list is broadcast when
-    it is provably small, and shuffle-joined otherwise.
+    Repeated keys are counted from the key column alone, and one place (file
+    and row number) is chosen for each.  The rows are then scanned once, in
+    which the copies at other places drop out; bodies are never shuffled and
+    later filters reach the scan.  The chosen places are broadcast when their
+    counted number is small.
     """
-    repeated = rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    n = repeated.count()
+    places = rows.select(key, place_in_files().alias("_place"))
+    chosen = places.groupBy(key).agg(F.count("*").alias("_n"), F.min("_place").alias("_chosen")).where("_n > 1").drop("_n")
+    n = chosen.count()
     if n == 0:
         return rows
-    side = F.broadcast(repeated) if n <= MAX_BROADCAST_KEYS else repeated
-    singles = rows.join(side, key, "left_anti")
-    copies = rows.join(side, key, "left_semi").dropDuplicates([key])
-    return singles.unionByName(copies)
+    chosen = F.broadcast(chosen) if n <= MAX_BROADCAST_KEYS else chosen
+    found = rows.withColumn("_place", place_in_files()).join(chosen, key, "left")
+    return found.where("_chosen is null or _place = _chosen").select(rows.columns)
 
 
 def is_truncated(html: Column) -> Column:

@@ -34,7 +34,7 @@ from turfstat.plans.specs import SITE_SPECS
 from turfstat.session import scratch_dir
 from turfstat.sinks.publish import path_exists
 from turfstat.sources.json_docs import json_collections, json_records
-from turfstat.sources.landed import CRAWL_TABLES, FANTASY, PAGE_KINDS, SCOPE, STAT_PAGES, XG, body_column, utf8_length
+from turfstat.sources.landed import CRAWL_TABLES, FANTASY, PAGE_KINDS, SCOPE, STAT_PAGES, XG, body_column, place_in_files, utf8_length
 
 
 def read_stream(spark: SparkSession, base: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def read_stream(spark: SparkSession, base: str, table: str, files_per_trigger: i
     reader = spark.readStream.schema(schema).option("basePath", base)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(f"{base.rstrip('/')}/{table}*.parquet")
+    return reader.parquet(f"{base.rstrip('/')}/{table}*.parquet").withColumn("_place", place_in_files())
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], work: str, mode: str = "append") -> None:
@@ -182,19 +182,19 @@ def stream_daily_volume(spark: SparkSession, base: str, work: str | None = None,
 
 
 def _new_docs(spark: SparkSession, registry: str, batch_id: int, docs: DataFrame, source: str) -> DataFrame:
-    """Documents of this batch not registered by an earlier batch (copies collapsed)."""
-    docs = docs.dropDuplicates(["doc_id"])
+    """Documents of this batch that no earlier batch registered, each from one of its places.
+
+    The new ids are registered first: a replayed batch overwrites its own
+    entry and looks at earlier batches only.  Read back, the list has a known
+    size, so Spark can broadcast it and needn't shuffle bodies.
+    """
+    chosen = docs.groupBy("doc_id").agg(F.min("_place").alias("_chosen"))
     seen = _batch_folders(spark, registry)
     if seen is not None:
-        seen = seen.filter((F.col("batch") < batch_id) & (F.col("source") == source)).select("doc_id")
-        docs = docs.join(seen, "doc_id", "left_anti")
-    return docs
-
-
-def _register(registry: str, batch_id: int, docs: DataFrame, source: str) -> None:
-    docs.select(F.lit(source).alias("source"), "doc_id").write.mode("overwrite").parquet(
-        f"{registry}/batch={batch_id}/src={source}"
-    )
+        chosen = chosen.join(seen.filter((F.col("batch") < batch_id) & (F.col("src") == source)).select("doc_id"), "doc_id", "left_anti")
+    path = f"{registry}/batch={batch_id}/src={source}"
+    chosen.write.mode("overwrite").parquet(path)
+    return docs.join(spark.read.parquet(path), "doc_id").where("_place = _chosen").drop("_place", "_chosen")
 
 
 def stream_quarantine(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -206,19 +206,14 @@ def stream_quarantine(spark: SparkSession, base: str, work: str | None = None) -
     def make_sink(source: str):
         def sink(batch: DataFrame, batch_id: int) -> None:
             docs = _new_docs(spark, registry, batch_id, batch, source)
-            docs.write.mode("overwrite").parquet(f"{work}/staged/{source}/batch={batch_id}")
-            docs = spark.read.parquet(f"{work}/staged/{source}/batch={batch_id}")
-            landed = docs.select("doc_id", F.col("landed_at").alias("flagged_at"))
             if source == STAT_PAGES:
-                reasons = catalog.stat_page_reasons(docs, parse_pages(docs))
+                reasons = catalog.stat_page_reasons(parse_pages(docs), "landed_at")
             elif source == FANTASY:
-                reasons = catalog.json_reasons(fantasy_docs(docs), FANTASY)
+                reasons = catalog.json_reasons(fantasy_docs(docs), FANTASY, "landed_at")
             else:
-                reasons = catalog.json_reasons(json_records(docs, "body"), XG)
-            reasons.join(landed, "doc_id").select("source", "doc_id", "reason", "flagged_at").write.mode(
-                "overwrite"
-            ).parquet(f"{flags}/src={source}/batch={batch_id}")
-            _register(registry, batch_id, docs, source)
+                reasons = catalog.json_reasons(json_records(docs, "body"), XG, "landed_at")
+            reasons = reasons.select("source", "doc_id", "reason", F.col("landed_at").alias("flagged_at"))
+            reasons.write.mode("overwrite").parquet(f"{flags}/src={source}/batch={batch_id}")
 
         return sink
 
@@ -249,15 +244,13 @@ def stream_dataset_ingest(spark: SparkSession, base: str, work: str | None = Non
     def make_sink(source: str):
         def sink(batch: DataFrame, batch_id: int) -> None:
             docs = _new_docs(spark, registry, batch_id, batch, source)
-            docs.write.mode("overwrite").parquet(f"{work}/staged/{source}/batch={batch_id}")
-            docs = spark.read.parquet(f"{work}/staged/{source}/batch={batch_id}")
             if source == STAT_PAGES:
                 parsed_path = f"{work}/parsed/batch={batch_id}"
                 parse_pages(docs).write.mode("overwrite").parquet(parsed_path)
                 parsed = spark.read.parquet(parsed_path)
                 for spec in SITE_SPECS:
                     write(spec.name, dataset_rows(parsed, spec), source, batch_id)
-                write("quarantine", catalog.stat_page_reasons(docs, parsed), source, batch_id)
+                write("quarantine", catalog.stat_page_reasons(parsed), source, batch_id)
             elif source == FANTASY:
                 pdocs = fantasy_docs_full(docs)
                 write("players_fpl", fantasy.elements(pdocs).select(*fantasy.PLAYERS_FPL_COLUMNS), source, batch_id)
@@ -266,7 +259,6 @@ def stream_dataset_ingest(spark: SparkSession, base: str, work: str | None = Non
                 bdocs = json_records(docs, "body")
                 write("players_understat", feed.record_columns(feed.records(bdocs)), source, batch_id)
                 write("quarantine", catalog.json_reasons(bdocs, XG), source, batch_id)
-            _register(registry, batch_id, docs, source)
 
         return sink
 
@@ -294,11 +286,8 @@ def stream_snapshot_completion(spark: SparkSession, base: str, work: str | None
     firsts = f"{work}/first_usable"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.dropDuplicates(["doc_id"])
-        docs.write.mode("overwrite").parquet(f"{work}/staged/batch={batch_id}")
-        docs = spark.read.parquet(f"{work}/staged/batch={batch_id}")
-        bad = catalog.stat_page_reasons(docs, parse_pages(docs)).select("doc_id")
-        usable = docs.join(bad, "doc_id", "left_anti")
+        # Copies landed at the same time, so they needn't be removed.
+        usable = parse_pages(batch).where("reason is null")
         per_kind = usable.groupBy(*SCOPE, "kind").agg(F.min("landed_at").alias("first_landed"))
         _upsert_min(spark, firsts, batch_id, per_kind)
 
