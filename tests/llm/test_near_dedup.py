@@ -46,6 +46,27 @@ def test_equals_brute_force(spark):
     assert kept.count() == sum(i == c for i, (_, c) in got.items())
 
 
+def test_copies_that_share_a_band_with_an_unlike_document(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(5_000)]
+
+    def bands(text):
+        return set(near_dedup.signatures(near_dedup.shingle_sets([text]))[0][0].tolist())
+
+    while True:
+        text = rng.choices(vocabulary, k=300)
+        copy = [*text[:280], *rng.choices(vocabulary, k=20)]
+        related = [*text[120:], *rng.choices(vocabulary, k=150)]
+        rows = [(1, " ".join(related)), (5, " ".join(copy)), (9, " ".join(text))]
+        one, five, nine = (bands(t) for _, t in rows)
+        if one & nine and not one & five:
+            break
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == brute_force(rows)
+    assert got[9][1] == 5
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "one two three four five six")] * 2 + [(5, None)], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == {(1, 1), (5, 5)}

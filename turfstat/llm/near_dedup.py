@@ -25,7 +25,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfstat.llm import words
@@ -191,10 +191,11 @@ def remaining_pairs(buckets: DataFrame, classes: DataFrame, labels: DataFrame, a
     With ``closest``, only the most similar partner of each class in each block.
     """
     rows = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    per = rows.groupBy("key").agg(F.min("component").alias("main"), F.count("*").alias("n"), F.max("component").alias("other"))
-    per = per.where("main != other and n > 2").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("n_all"))
-    rows = materialize(rows.join(per, "key"), "open-buckets")
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"), "compared")
+    per = rows.groupBy("key").agg(F.min("component").alias("main"), F.count("*").alias("n"), F.max("component").alias("other"), F.max("compared").alias("compared"))
+    # Two classes that were compared with each other at the start have nothing more to find.
+    per = per.where("main != other and (n > 2 or not compared)").select("key", "main", F.ceil(F.col("n") / BLOCK).alias("n_all"))
+    rows = materialize(rows.drop("compared").join(per, "key"), "open-buckets")
     # The rest of a bucket, outside its main component, meets all its members, block by block.
     rest = rows.where("component != main")
     n_rest = rest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("n_rest"))
@@ -222,14 +223,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
     classes = materialize(classes.select("doc_id", "n_shingles", "keys", "sketch"), "sketches")
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last")).where("hub != _last").drop("_last")
-    buckets = materialize(keyed.join(shared, "key"), "buckets")
-    pairs = buckets.groupBy(F.col("doc_id").alias("member")).agg(F.min("hub").alias("hub")).where("hub != member")
+    least = F.min("hub").over(Window.partitionBy("doc_id"))
+    buckets = materialize(keyed.join(shared, "key").withColumn("compared", (F.col("hub") != F.col("doc_id")) & (F.col("hub") == least)), "buckets")
+    pairs = buckets.where("compared").select("hub", F.col("doc_id").alias("member")).distinct()
     candidates = buckets.select("doc_id").distinct()
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(candidates, "doc_id"), "texts")
     links = materialize(confirmed(pairs, texts, width, alike), "links")
     labels, closest = components(links), True
     while True:
-        rest = remaining_pairs(buckets.select("key", "doc_id"), classes, labels, alike, closest)
+        rest = remaining_pairs(buckets.select("key", "doc_id", "compared"), classes, labels, alike, closest)
         if rest.isEmpty():
             break
         more = materialize(confirmed(rest, texts, width, alike), "links")
