@@ -47,3 +47,16 @@ def test_equals_brute_force(spark):
     got = suffix_dedup.without_repeats(docs).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == brute_force(rows)
     assert suffix_dedup.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_short_texts_that_repeat_themselves(spark):
+    rng = random.Random(6)
+    rows = [(0, "a" * 250), (1, "b" * 201), (2, "c" * 200)]
+    for n in (201, 230, 299, 336):
+        for period in (1, 2, 7, 40, 100, 136):
+            phrase = "".join(rng.choices("defghijk", k=period))
+            rows.append((len(rows), (phrase * n)[:n]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.without_repeats(docs).collect()}
+    assert got == brute_force(rows)
+    assert got[0] == (b"", 1)

@@ -115,13 +115,13 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def pieces(data: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, start, length, minimizer and own hash of the pieces of each text."""
+    """Text number, start, length, minimizer and own hash of the pieces of each text, and whether a piece holds its minimizer twice."""
     joined = np.frombuffer(b"".join(data), np.uint8)
     sizes = np.fromiter(map(len, data), np.int64, len(data))
     firsts = np.cumsum(sizes) - sizes
     wide, n = LENGTH - GRAM + 1, len(joined) - LENGTH + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 5
+        return *(np.zeros(0, np.int64),) * 5, np.zeros(0, bool)
     hashes = words.Hasher(joined)
     grams = hashes(np.arange(len(joined) - GRAM + 1), np.arange(GRAM, len(joined) + 1))
     least, done = grams.copy(), 1  # smallest of the next ``done`` hashes
@@ -135,7 +135,13 @@ def pieces(data: list[bytes]) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(new)
     marks = np.flatnonzero(np.r_[new | ~whole, True])
     stops = marks[np.searchsorted(marks, starts, side="right")] + LENGTH - 1
-    return owner[starts], starts - firsts[owner[starts]], stops - starts, least[starts].view(np.int64), hashes(starts, stops).view(np.int64)
+    # Of two equal strings in a piece, the first begins before its minimizer's first place and the second ends after its last one.
+    opening = np.r_[np.flatnonzero(grams[:n] == least[:n]), len(joined)]
+    closing = np.r_[-len(joined), np.flatnonzero(grams[wide - 1:wide - 1 + n] == least[:n])]
+    first = opening[np.searchsorted(opening, starts)]
+    last = closing[np.searchsorted(closing, stops - LENGTH, side="right") - 1]
+    looped = (first <= stops - LENGTH) & (last >= starts) & (first < last + wide - 1)
+    return (owner[starts], starts - firsts[owner[starts]], stops - starts, least[starts].view(np.int64), hashes(starts, stops).view(np.int64), looped)
 
 
 def repeated_strings(texts: list[bytes], often: np.ndarray) -> list[list[int]]:
@@ -175,7 +181,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: starts and ends of covered byte runs, in any order; they may overlap."""
     ship_by_value(__name__)
     ship_by_value(words.__name__)
-    names = ["doc_id", "start", "length", "minimizer", "piece"]
+    names = ["doc_id", "start", "length", "minimizer", "piece", "looped"]
 
     def split(batches):
         for batch in batches:
@@ -184,12 +190,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row + start)), *map(pa.array, columns)], names)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = materialize(texts.mapInArrow(split, "doc_id long, start long, length long, minimizer long, piece long"), "pieces")
-    alone, looped = F.count("*") == 1, F.max("length") > 2 * LENGTH - GRAM  # a long piece holds its minimizer several times
+    found = materialize(texts.mapInArrow(split, "doc_id long, start long, length long, minimizer long, piece long, looped boolean"), "pieces")
+    alone, looped = F.count("*") == 1, F.max("looped")
     groups = found.groupBy("minimizer").agg(
         alone.alias("alone"), looped.alias("looped"), (alone | (F.min("piece") != F.max("piece"))).alias("varied"))
     groups = groups.where("looped or not alone").select("minimizer", "varied")
-    again = materialize(found.join(groups, "minimizer"), "repeated-pieces")
+    again = materialize(found.drop("looped").join(groups, "minimizer"), "repeated-pieces")
     whole = again.where("not varied").select("doc_id", F.array("start", F.col("start") + F.col("length")).alias("spans"))
 
     one = F.min(F.struct("doc_id", "start", "length")).alias("one")
