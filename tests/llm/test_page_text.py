@@ -20,3 +20,20 @@ def test_article_without_the_template(spark):
     assert "Second bold, Alone." in got[90].text
     assert [got[i].text for i in (91, 92, 93)] == ["just text", "", ""]
     assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
+def texts(spark, bodies):
+    rows = [(i, f"https://b.example.com/{i}", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    return [r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def words(*key):
+    return " ".join(f"{'-'.join(map(str, key))}w{k}" for k in range(40))
+
+
+def test_all_paragraphs_and_sections_of_an_article(spark):
+    for tag in ("p", "section", "div"):
+        for n in (2, 5):
+            parts = [[f"T{i}", *(words(i, k) for k in range(3))] for i in range(n)]
+            got = texts(spark, [f"<article><h1>{t}</h1>" + "".join(f"<{tag}>{x}</{tag}>" for x in own) + "</article>" for t, *own in parts])
+            assert got == ["\n".join(own) for own in parts]

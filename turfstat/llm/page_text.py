@@ -178,6 +178,14 @@ def induce(pages: list[str]) -> str:
     """Place of the article on the pages of a host; empty if they don't tell."""
     trees = [Tree(p).root for p in pages]
     varying: Counter[str] = Counter()
+    repeated = {"p", "li"}  # places of several nodes of a page, which hold only parts of an article
+    for root in trees:
+        todo = [root]
+        while todo:
+            inner = elements(todo.pop())
+            todo += inner
+            labels = Counter(c.label for c in inner)
+            repeated.update(place(c) for c in inner if labels[c.label] > 1 or c.tag in ("p", "li"))
     for a, b in zip(trees, trees[1:], strict=False):
         for x, y in aligned(a, b)[1]:
             if not is_aside(x):
@@ -188,7 +196,8 @@ def induce(pages: list[str]) -> str:
         return ""
     # The deepest place that still holds nearly all varying text.
     most = max(varying.values())
-    return max((p for p, n in varying.items() if n >= 0.95 * most), key=lambda p: (p.count(">"), p))
+    single = {p: n for p, n in varying.items() if not any(p == q or p.startswith(f"{q}>") for q in repeated)}
+    return max((p for p, n in single.items() if n >= 0.95 * most), default="", key=lambda p: (p.count(">"), p))
 
 
 def densest(root: Node) -> Node:
