@@ -37,3 +37,11 @@ def test_all_paragraphs_and_sections_of_an_article(spark):
             parts = [[f"T{i}", *(words(i, k) for k in range(3))] for i in range(n)]
             got = texts(spark, [f"<article><h1>{t}</h1>" + "".join(f"<{tag}>{x}</{tag}>" for x in own) + "</article>" for t, *own in parts])
             assert got == ["\n".join(own) for own in parts]
+
+
+def test_templates_of_one_host(spark):
+    news = [f"<div class='main'><p>{words('n', i)}</p><p>{words('m', i)}</p></div>" for i in range(20)]
+    shop = [f"<div class='main'><p>Teaser {i}</p></div><div class='goods'><p>{words('s', i)}</p><p>{words('t', i)}</p></div>" for i in range(6)]
+    got = texts(spark, news + shop)
+    assert got[:20] == [f"{words('n', i)}\n{words('m', i)}" for i in range(20)]
+    assert got[20:] == [f"{words('s', i)}\n{words('t', i)}" for i in range(6)]

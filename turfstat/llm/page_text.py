@@ -1,38 +1,48 @@
-"""Main text of web pages by wrapper induction over pages of one host.
-
-Pages of a host are filled into a common template.  A few of its pages, chosen
-by hash, stand for it: their DOM trees are aligned pairwise by simple tree
-matching, and every aligned path of tags and attributes collects evidence of
-what it holds.  Nodes whose text is the same on most pages are template; slots
-whose text varies are content, unless their tags, names or links say that they
-are menus, notices, adverts, forms or comments.  The slot with the most varying
-text outside these is the article, and each page's text is read from it.
-
-A host's wrapper depends on at most ``SAMPLE`` of its pages, so large hosts
-need no large task.  Where a page has no node at the wrapper's place, or its
-host has no other page, the page's own densest block is taken.
-
-Rows: null and empty html give an empty text.  A null or odd url belongs to a
-host of its own.  Repeated rows are kept; an empty table gives an empty result.
-Other columns are ignored.
+"""Main text of web pages by wrapper induction over the pages of a host.
+
+Pages of a host are filled into a few templates.  Pages with the same upper
+DOM structure share one; a rare structure joins the frequent one of its host
+that simple tree matching aligns best with it.  All texts of
+all pages of a template are content, unless their tags, names or links say that they
+are menus, notices, adverts, forms or comments.  The deepest place that holds
+nearly all content is the article's.  A page's text is what stands there.
+
+Places are single nodes of a page, never paragraphs or repeated siblings.
+Where a place holds less than half of a page's content, the page's own densest
+place is taken.
+
+Rows: null and empty html give an empty text.  Null urls, and those without a
+host, count as one host.  Repeated rows are kept; an empty table gives an empty
+result.  Other columns are ignored.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfstat.session import materialize, ship_by_value
 
-#: Pages that a host's wrapper is learned from.
-SAMPLE = 12
+#: Pages that make a structure a template of its own.
+SEVERAL = 3
+#: Share of common nodes from which a rare structure belongs to a template.
+SIMILAR = 0.8
+#: Levels of the DOM that tell templates apart.
+LEVELS = 8
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style template noscript svg head title iframe object select textarea button".split())
+#: Elements of running text, which are never the place of an article.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th blockquote pre figure figcaption hr".split())
+#: Elements whose items are part of a template only all together.
+LISTS = frozenset("ul ol dl table".split())
 ASIDE = frozenset("nav header footer aside form menu dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ASIDE_NAMES = re.compile(
@@ -52,7 +62,7 @@ class Node:
     def __init__(self, tag: str, attrs: dict, parent: Node | None):
         self.tag, self.parent, self.children = tag, parent, []
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".strip()
-        self.label = f"{tag}.{re.sub(r'[0-9]+', '', names)}" if names else tag
+        self.label = f"{tag}.{re.sub(r'[0-9>]+', '', names)}" if names else tag
         self.aside = (tag in ASIDE or tag in SILENT or bool(ASIDE_NAMES.search(names)) and tag not in ("html", "body", "main", "article")
                       or (attrs.get("role") or "") in ASIDE_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true")
 
@@ -93,162 +103,180 @@ class Tree(HTMLParser):
         self.at.children.append(data)
 
 
-def blocks(node: Node) -> list[str]:
-    """Texts of the blocks below a node, without what stands aside."""
-    out, run = [], []
+class Block(NamedTuple):
+    """A run of text, the place of the single node around it, and a hash of its path and text, or those of the list around it."""
+
+    place: str
+    key: int
+    text: str
+
+
+def blocks(root: Node) -> list[Block]:
+    """Blocks of a page, without what stands aside."""
+    found, run, seen = [], [], Counter()
 
     def end():
         text = SPACES.sub(" ", "".join(run)).strip()
         if text:
-            out.append(text)
+            found.append((paths[-1], text, units[-1]))
         run.clear()
 
-    stack = [iter(node.children)]
-    owners = [node]
+    stack, owners, paths, units = [iter(root.children)], [root], [""], [None]
     while stack:
         child = next(stack[-1], None)
         if child is None:
             stack.pop()
             if owners.pop().tag not in INLINE:
                 end()
+            paths.pop()
+            units.pop()
         elif isinstance(child, str):
             run.append(child)
         elif child.tag == "br":
             run.append(" ")
         elif not child.aside:
+            path = paths[-1]
             if child.tag not in INLINE:
                 end()
+                path = f"{path}>{child.label}"
+                seen[path] += 1
             stack.append(iter(child.children))
             owners.append(child)
-    end()
+            paths.append(path)
+            units.append(units[-1] or (child.tag in LISTS and child or None))
+    places = {"": ""}
+
+    def place(path: str) -> str:
+        for at in [i for i, c in enumerate(path) if c == ">"][1:] + [len(path)] if path else []:
+            part = path[:at]
+            if part not in places:
+                above, _, label = part.rpartition(">")
+                single = places[above] == above and seen[part] == 1 and label.split(".")[0] not in TEXTUAL
+                places[part] = part if single else places[above]
+        return places[path]
+
+    whole: dict[Node | int, list[str]] = {}
+    for i, (path, text, unit) in enumerate(found):
+        whole.setdefault(unit or i, []).append(f"{path}\n{text}")
+    keys = {u: hashlib.blake2b("\n".join(own).encode("utf-8", "replace"), digest_size=8).digest() for u, own in whole.items()}
+    return [Block(place(path), int.from_bytes(keys[unit or i], "little", signed=True), text) for i, (path, text, unit) in enumerate(found)]
+
+
+def structure(node: Node, levels: int = LEVELS) -> list:
+    """Label and children of the elements around the text; equal siblings in a row count once."""
+    inner: list = []
+    for child in node.children if levels else ():
+        if isinstance(child, Node) and not child.aside and child.tag not in INLINE and child.tag not in TEXTUAL and child.tag not in VOID:
+            own = structure(child, levels - 1)
+            if not inner or inner[-1] != own:
+                inner.append(own)
+    return [node.label, inner]
+
+
+def size(tree: list) -> int:
+    return 1 + sum(map(size, tree[1]))
+
+
+def matched(a: list, b: list) -> int:
+    """Simple tree matching: size of the largest common top-down tree, with children in order."""
+    if a[0] != b[0]:
+        return 0
+    best = [0] * (len(b[1]) + 1)
+    for x in a[1]:
+        last = best
+        best = [0]
+        for j, y in enumerate(b[1]):
+            best.append(max(last[j + 1], best[j], last[j] + matched(x, y)))
+    return 1 + best[-1]
+
+
+def templates(structures: list[str], pages: list[int]) -> list[str]:
+    """The structure whose template each structure of a host belongs to."""
+    trees = [json.loads(s) for s in structures]
+    sizes = list(map(size, trees))
+    frequent = [i for i, n in enumerate(pages) if n >= SEVERAL]
+    out = []
+    for i, own in enumerate(structures):
+        if pages[i] < SEVERAL and frequent:
+            alike, _, best = max((2 * matched(trees[i], trees[j]) / (sizes[i] + sizes[j]), pages[j], structures[j]) for j in frequent)
+            own = best if alike >= SIMILAR else own
+        out.append(own)
     return out
 
 
-def elements(node: Node) -> list[Node]:
-    return [c for c in node.children if isinstance(c, Node) and c.tag not in INLINE and c.tag not in SILENT]
-
-
-def aligned(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: size of the largest common top-down tree and its pairs of nodes.
-
-    Children that match in order are found by dynamic programming; below the
-    template's depth, paragraphs of different articles are not worth aligning.
-    """
-    if a.label != b.label:
-        return 0, []
-    xs, ys = elements(a), elements(b)
-    if depth > 12 or len(xs) * len(ys) > 2_500:
-        return 1, [(a, b)]
-    best = [[(0, None)] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    for i, x in enumerate(xs):
-        for j, y in enumerate(ys):
-            size, pairs = aligned(x, y, depth + 1) if x.label == y.label else (0, [])
-            best[i + 1][j + 1] = max((best[i][j + 1][0], None), (best[i + 1][j][0], None), (best[i][j][0] + size, pairs), key=lambda o: o[0])
-    i, j, found = len(xs), len(ys), [(a, b)]
-    while i and j:
-        size, pairs = best[i][j]
-        if size == best[i - 1][j][0]:
-            i -= 1
-        elif size == best[i][j - 1][0]:
-            j -= 1
-        else:
-            found += pairs
-            i, j = i - 1, j - 1
-    return 1 + best[-1][-1][0], found
-
-
-def place(node: Node) -> str:
-    """Labels from the root to a node."""
-    labels = []
-    while node.parent is not None:
-        labels.append(node.label)
-        node = node.parent
-    return ">".join(reversed(labels))
-
-
-def is_aside(node: Node) -> bool:
-    while node is not None:
-        if node.aside:
-            return True
-        node = node.parent
-    return False
-
-
-def induce(pages: list[str]) -> str:
-    """Place of the article on the pages of a host; empty if they don't tell."""
-    trees = [Tree(p).root for p in pages]
-    varying: Counter[str] = Counter()
-    repeated = {"p", "li"}  # places of several nodes of a page, which hold only parts of an article
-    for root in trees:
-        todo = [root]
-        while todo:
-            inner = elements(todo.pop())
-            todo += inner
-            labels = Counter(c.label for c in inner)
-            repeated.update(place(c) for c in inner if labels[c.label] > 1 or c.tag in ("p", "li"))
-    for a, b in zip(trees, trees[1:], strict=False):
-        for x, y in aligned(a, b)[1]:
-            if not is_aside(x):
-                left, right = blocks(x), blocks(y)
-                common = set(left) & set(right)
-                varying[place(x)] += sum(len(t) for t in left + right if t not in common)
-    if not varying or not max(varying.values()):
-        return ""
-    # The deepest place that still holds nearly all varying text.
-    most = max(varying.values())
-    single = {p: n for p, n in varying.items() if not any(p == q or p.startswith(f"{q}>") for q in repeated)}
-    return max((p for p, n in single.items() if n >= 0.95 * most), default="", key=lambda p: (p.count(">"), p))
-
-
-def densest(root: Node) -> Node:
-    """The deepest block that holds nearly all text of a page."""
-    node = root
-    while True:
-        whole = sum(map(len, blocks(node)))
-        inner = [c for c in elements(node) if not c.aside and c.tag not in ("p", "h1", "h2", "h3", "li") and sum(map(len, blocks(c))) >= 0.95 * whole > 0]
-        if not inner:
-            return node
-        node = inner[0]
-
-
-def extract(html: str, wrapper: str) -> str:
-    """Text of the node at the wrapper's place, its blocks joined by line feeds."""
-    root = Tree(html).root
-    node = root
-    for label in filter(None, wrapper.split(">")):
-        inner = [c for c in elements(node) if c.label == label]
-        if not inner:
-            node = densest(root)
-            break
-        node = inner[0] if len(inner) == 1 else max(inner, key=lambda c: sum(map(len, blocks(c))))
-    return "\n".join(blocks(node if wrapper else densest(root)))
-
-
-def page_texts(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def within(place: str, above: str) -> bool:
+    return place == above or place.startswith(f"{above}>") or not above
+
+
+def densest(content: dict[str, int]) -> str:
+    """The deepest place that holds nearly all content, given the characters right at each place."""
+    total: Counter[str] = Counter()
+    for place, n in content.items():
+        while place:
+            total[place] += n
+            place = place.rpartition(">")[0]
+    whole = sum(content.values())
+    return max((p for p, n in total.items() if n >= 0.95 * whole > 0), key=lambda p: (p.count(">"), p), default="")
+
+
+def extract(page: list[Block], place: str | None) -> str:
+    """Text of a page at its template's place, one block a line."""
+    content: Counter[str] = Counter()
+    for b in page:
+        content[b.place] += len(b.text)
+    if place is None or 2 * sum(n for p, n in content.items() if within(p, place)) < sum(content.values()):
+        place = densest(content)
+    return "\n".join(b.text for b in page if within(b.place, place))
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page."""
     ship_by_value(__name__)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/]*:?//([^/?#]*)", 1)), F.lit(""))
-    keyed = pages.select("page_id", "url", "html", host.alias("host"))
-    # Spark keeps the first rows of each host before it shuffles them.
-    by_hash = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    numbered = keyed.where("html is not null").select("host", "page_id", F.row_number().over(by_hash).alias("n"))
-    chosen = numbered.where(F.col("n") <= sample).select("page_id")
+    names = ["page_id", "url", "host", "structure", "places", "keys", "texts"]
+
+    def parse(batches):
+        for batch in batches:
+            roots = [Tree(h.as_py() or "").root for h in batch["html"]]
+            found = [blocks(r) for r in roots]
+            columns = [pa.array([json.dumps(structure(r)) for r in roots], pa.string())]
+            columns += [pa.array([[b[i] for b in own] for own in found], pa.list_(kind)) for i, kind in enumerate((pa.string(), pa.int64(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], *columns], names)
+
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), host.alias("host"), "html")
+    parsed = materialize(rows.mapInArrow(
+        parse, "page_id long, url string, host string, structure string, places array<string>, keys array<long>, texts array<string>"), "parsed-pages")
+
+    def group(table: pa.Table) -> pa.Table:
+        found = templates(table["structure"].to_pylist(), table["pages"].to_pylist())
+        return table.append_column("template", pa.array(found, pa.string()))
+
+    counted = parsed.groupBy("host", "structure").agg(F.count("*").alias("pages"))
+    grouped = materialize(counted.groupBy("host").applyInArrow(group, "host string, structure string, pages long, template string"), "templates")
+    # Every text of every page counts; Spark adds them up before it shuffles them.
+    lengths = F.transform("texts", F.length)
+    each = parsed.select("host", "structure", F.posexplode(F.arrays_zip("places", "keys", lengths.alias("chars"))).alias("at", "b"), "keys")
+    each = each.select("host", "structure", "b.places", "b.keys", "b.chars", (F.array_position("keys", F.col("b.keys")) == F.col("at") + 1).cast("long").alias("first"))
+    each = each.groupBy("host", "structure", F.col("places").alias("place"), F.col("keys").alias("key")).agg(F.sum("first").alias("n"), F.sum("chars").alias("chars"))
+    each = materialize(each.join(grouped.drop("pages"), ["host", "structure"]), "page-evidence")
+    content = each.groupBy("host", "template", "place").agg(F.sum("chars").alias("chars"))
 
     def learn(table: pa.Table) -> pa.Table:
-        found = table.sort_by("page_id")
-        return pa.table({"host": found["host"][:1], "wrapper": pa.array([induce(found["html"].to_pylist())])})
+        place = densest(dict(zip(table["place"].to_pylist(), table["chars"].to_pylist(), strict=True)))
+        return pa.table({"host": table["host"][:1], "template": table["template"][:1], "place": pa.array([place], pa.string())})
 
-    sampled = keyed.join(chosen, "page_id").select("host", "page_id", "html")
-    wrappers = materialize(sampled.groupBy("host").applyInArrow(learn, "host string, wrapper string"), "wrappers")
+    found = content.groupBy("host", "template").applyInArrow(learn, "host string, template string, place string")
+    wrappers = grouped.drop("pages").join(found, ["host", "template"], "left")
+    wrappers = materialize(wrappers.select("host", "structure", "place"), "wrappers")
 
     def read(batches):
         for batch in batches:
-            texts = [extract(h.as_py(), w.as_py() or "") if h.is_valid else "" for h, w in zip(batch["html"], batch["wrapper"], strict=True)]
+            columns = (batch[c].to_pylist() for c in ("places", "keys", "texts", "place"))
+            texts = [extract(list(map(Block, *own)), place) for *own, place in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 
-    rows = keyed.join(wrappers, "host", "left").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "wrapper")
-    return rows.mapInArrow(read, "page_id long, url string, text string, n_chars long")
+    return parsed.join(wrappers, ["host", "structure"], "left").mapInArrow(read, "page_id long, url string, text string, n_chars long")
 
 
 def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
