@@ -45,3 +45,8 @@ def test_templates_of_one_host(spark):
     got = texts(spark, news + shop)
     assert got[:20] == [f"{words('n', i)}\n{words('m', i)}" for i in range(20)]
     assert got[20:] == [f"{words('s', i)}\n{words('t', i)}" for i in range(6)]
+
+
+def test_constant_texts_in_an_article_are_template(spark):
+    got = texts(spark, [f"<article><p>{words(i)}</p><div class='box7'>Read our magazine</div><p>End {i}</p></article>" for i in range(5)])
+    assert got == [f"{words(i)}\nEnd {i}" for i in range(5)]

@@ -2,14 +2,17 @@
 
 Pages of a host are filled into a few templates.  Pages with the same upper
 DOM structure share one; a rare structure joins the frequent one of its host
-that simple tree matching aligns best with it.  All texts of
-all pages of a template are content, unless their tags, names or links say that they
+that simple tree matching aligns best with it.  Over all pages of a template,
+texts that most of them have at the same place are part of the template (lists
+and tables only as a whole), and the other texts are content, unless their tags, names or links say that they
 are menus, notices, adverts, forms or comments.  The deepest place that holds
-nearly all content is the article's.  A page's text is what stands there.
+nearly all content is the article's.  A page's text is what stands there,
+without the template's texts.
 
 Places are single nodes of a page, never paragraphs or repeated siblings.
 Where a place holds less than half of a page's content, the page's own densest
-place is taken.
+place is taken.  A page that consists mostly of texts common to its template
+is a copy of other pages rather than a template, and keeps them.
 
 Rows: null and empty html give an empty text.  Null urls, and those without a
 host, count as one host.  Repeated rows are kept; an empty table gives an empty
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from turfstat.session import materialize, ship_by_value
 
-#: Pages that make a structure a template of its own.
+#: Pages that make a structure a template of its own, or a text a part of the template.
 SEVERAL = 3
 #: Share of common nodes from which a rare structure belongs to a template.
 SIMILAR = 0.8
@@ -219,14 +222,18 @@ def densest(content: dict[str, int]) -> str:
     return max((p for p, n in total.items() if n >= 0.95 * whole > 0), key=lambda p: (p.count(">"), p), default="")
 
 
-def extract(page: list[Block], place: str | None) -> str:
-    """Text of a page at its template's place, one block a line."""
+def extract(page: list[Block], place: str | None, common: set[int]) -> str:
+    """Text of a page at its template's place, one block a line, without the template's texts."""
+    length = sum(len(b.text) for b in page)
+    own = [b for b in page if b.key not in common]
+    if 4 * sum(len(b.text) for b in own) < length:
+        own = page
     content: Counter[str] = Counter()
-    for b in page:
+    for b in own:
         content[b.place] += len(b.text)
     if place is None or 2 * sum(n for p, n in content.items() if within(p, place)) < sum(content.values()):
         place = densest(content)
-    return "\n".join(b.text for b in page if within(b.place, place))
+    return "\n".join(b.text for b in own if within(b.place, place))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -253,26 +260,30 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     counted = parsed.groupBy("host", "structure").agg(F.count("*").alias("pages"))
     grouped = materialize(counted.groupBy("host").applyInArrow(group, "host string, structure string, pages long, template string"), "templates")
+    sizes = grouped.groupBy("host", "template").agg(F.sum("pages").alias("pages"))
     # Every text of every page counts; Spark adds them up before it shuffles them.
     lengths = F.transform("texts", F.length)
     each = parsed.select("host", "structure", F.posexplode(F.arrays_zip("places", "keys", lengths.alias("chars"))).alias("at", "b"), "keys")
     each = each.select("host", "structure", "b.places", "b.keys", "b.chars", (F.array_position("keys", F.col("b.keys")) == F.col("at") + 1).cast("long").alias("first"))
     each = each.groupBy("host", "structure", F.col("places").alias("place"), F.col("keys").alias("key")).agg(F.sum("first").alias("n"), F.sum("chars").alias("chars"))
     each = materialize(each.join(grouped.drop("pages"), ["host", "structure"]), "page-evidence")
-    content = each.groupBy("host", "template", "place").agg(F.sum("chars").alias("chars"))
+    common = each.groupBy("host", "template", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= SEVERAL)
+    common = materialize(common.join(sizes, ["host", "template"]).where("2 * n > pages").select("host", "template", "key"), "template-texts")
+    content = each.join(common, ["host", "template", "key"], "left_anti").groupBy("host", "template", "place").agg(F.sum("chars").alias("chars"))
 
     def learn(table: pa.Table) -> pa.Table:
         place = densest(dict(zip(table["place"].to_pylist(), table["chars"].to_pylist(), strict=True)))
         return pa.table({"host": table["host"][:1], "template": table["template"][:1], "place": pa.array([place], pa.string())})
 
     found = content.groupBy("host", "template").applyInArrow(learn, "host string, template string, place string")
-    wrappers = grouped.drop("pages").join(found, ["host", "template"], "left")
-    wrappers = materialize(wrappers.select("host", "structure", "place"), "wrappers")
+    texts = common.groupBy("host", "template").agg(F.collect_list("key").alias("common"))
+    wrappers = grouped.drop("pages").join(found, ["host", "template"], "left").join(texts, ["host", "template"], "left")
+    wrappers = materialize(wrappers.select("host", "structure", "place", "common"), "wrappers")
 
     def read(batches):
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("places", "keys", "texts", "place"))
-            texts = [extract(list(map(Block, *own)), place) for *own, place in zip(*columns, strict=True)]
+            columns = (batch[c].to_pylist() for c in ("places", "keys", "texts", "place", "common"))
+            texts = [extract(list(map(Block, *own)), place, set(common or ())) for *own, place, common in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 
