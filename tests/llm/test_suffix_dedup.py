@@ -60,3 +60,21 @@ def test_short_texts_that_repeat_themselves(spark):
     got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.without_repeats(docs).collect()}
     assert got == brute_force(rows)
     assert got[0] == (b"", 1)
+
+
+def test_phrase_common_to_many_texts(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def prose(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    phrase, longer = prose(190), prose(230)
+    rows = [(i, prose(300) + (phrase if i % 2 else longer) + prose(300)) for i in range(60)]
+    rows += [(60, rows[5][1][200:600]), (61, rows[7][1]), (62, "z" * 5_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = []
+    counted = suffix_dedup.counted_strings
+    monkeypatch.setattr(suffix_dedup, "counted_strings", lambda texts, wanted: sizes.append(wanted.count()) or counted(texts, wanted))
+    got = suffix_dedup.without_repeats(docs, shard=2_000).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == brute_force(rows)
+    assert sizes and sizes[0] > 50

@@ -8,7 +8,9 @@ as a whole.  The distinct pieces of every other minimizer meet in a shard,
 whose suffix array is built by induced sorting: suffixes are classified, their
 leftmost-smaller substrings sorted and named, the names sorted, and the whole
 order induced from them.  Neighbours in that order with ``LENGTH`` bytes in
-common are repeated.
+common are repeated.  Where the pieces of one minimizer are too many for a
+shard, as around a phrase that is common everywhere, their strings are dealt
+out and counted one by one.
 
 Rows: null text counts as empty; texts shorter than a string stay whole.
 Equal texts lose the same bytes.  ``doc_id`` must be unique and not null.
@@ -21,14 +23,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfstat.llm import words
 from turfstat.session import materialize, ship_by_value, tidy
 
 LENGTH, GRAM = 200, 64
-#: Bytes of a shard that are sorted together; pieces of one minimizer always are.
+#: Bytes from which a shard is sorted, and that the pieces of one minimizer may have in it.
 SHARD = 1_000_000
 
 
@@ -176,8 +178,32 @@ def cut(data: bytes, spans: list[int]) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), n
 
 
+def counted_strings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``minimizer, piece, found``: runs covered by repeated strings of the wanted pieces, without gathering the pieces."""
+
+    def run(batches):
+        for batch in batches:
+            for text, asked in zip(batch["text"], batch["wanted"], strict=True):
+                hashes = words.Hasher(np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8))
+                for a in asked.as_py():
+                    for first in range(0, a["length"] - LENGTH + 1, 100_000):
+                        at = np.arange(first, min(first + 100_000, a["length"] - LENGTH + 1))
+                        own = hashes(a["start"] + at, a["start"] + at + LENGTH).view(np.int64)
+                        same = (np.full(len(at), x, np.int64) for x in (a["minimizer"], a["piece"], 1 + a["often"]))
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, (*same, at, own))], ["minimizer", "piece", "n", "at", "string"])
+
+    each = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(run, "minimizer long, piece long, n long, at long, string long")
+    each = materialize(each, "strings")
+    # Written first, so that Spark can split the rows of a very common string between tasks of the join.
+    repeated = materialize(each.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    nth = F.row_number().over(Window.partitionBy("minimizer", "piece").orderBy("at"))
+    runs = each.join(repeated, "string", "left_semi").withColumn("run", F.col("at") - nth).groupBy("minimizer", "piece", "run").agg(
+        F.array(F.min("at"), F.max("at") + LENGTH).alias("span"))
+    return runs.groupBy("minimizer", "piece").agg(F.flatten(F.collect_list("span")).alias("found"))
+
+
 @tidy
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
     """``doc_id, spans``: starts and ends of covered byte runs, in any order; they may overlap."""
     ship_by_value(__name__)
     ship_by_value(words.__name__)
@@ -199,9 +225,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = again.where("not varied").select("doc_id", F.array("start", F.col("start") + F.col("length")).alias("spans"))
 
     one = F.min(F.struct("doc_id", "start", "length")).alias("one")
-    distinct = again.where("varied").groupBy("minimizer", "piece").agg(F.count("*").alias("n"), one)
-    wanted = distinct.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("minimizer", "piece", (F.col("n") > 1).alias("often"), "one.start", "one.length")).alias("wanted"))
+    distinct = materialize(again.where("varied").groupBy("minimizer", "piece").agg(F.count("*").alias("n"), one), "distinct-pieces")
+    large = distinct.groupBy("minimizer").agg(F.sum("one.length").alias("bytes")).where(F.col("bytes") > shard)
+    large = materialize(large.select("minimizer"), "large-groups")
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("one.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.struct("minimizer", "piece", (F.col("n") > 1).alias("often"), "one.start", "one.length")).alias("wanted"))
 
     def fetch(batches):
         for batch in batches:
@@ -222,7 +252,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[0] != last and size > SHARD:
+                if row[0] != last and size > shard:
                     yield result()
                     held, size = [], 0
                 last = row[0]
@@ -231,16 +261,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield result()
 
-    shards = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "minimizer long, piece long, often boolean, bytes binary")
+    shards = texts.join(by_document(distinct.join(large, "minimizer", "left_anti")), "doc_id").select("text", "wanted").mapInArrow(fetch, "minimizer long, piece long, often boolean, bytes binary")
     shards = shards.repartition("minimizer").sortWithinPartitions("minimizer")
     compared = shards.mapInArrow(compare, "minimizer long, piece long, found array<long>").where("size(found) > 0")
+    if not large.isEmpty():
+        compared = compared.union(counted_strings(texts, by_document(distinct.join(large, "minimizer", "left_semi"))))
     partly = again.where("varied").join(compared, ["minimizer", "piece"]).select("doc_id", F.transform("found", lambda x: x + F.col("start")).alias("spans"))
     return whole.union(partly).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, digests: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, digests: bool = False, shard: int = SHARD) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` and the bytes that stay, or their SHA-256 digest."""
-    spans = repeated_spans(docs)
+    spans = repeated_spans(docs, shard)
     last = "kept_sha256" if digests else "kept"
 
     def run(batches):
