@@ -28,3 +28,13 @@ def test_odd_rows(spark):
     got = nearest.nearest_vectors(vectors, vectors.where("vec_id in (0, 2, 3)")).collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(got)] == [(0, 1, 1, 0.0), (0, 2, 7, 1.0)]
     assert nearest.nearest_vectors(vectors.limit(0), vectors).count() == 0
+
+
+def test_queries_and_vectors_of_a_long_list_meet_in_blocks(spark):
+    rows = spark.range(300).selectExpr("int(id % 10 = 0) as list", "id as vec_id", "array(double(id)) as embedding")
+    asked, lists = nearest.in_blocks(rows.where("vec_id % 2 = 1"), rows, 30)
+    keys = ["list", "part", "block"]
+    for table in (asked, lists):
+        assert max(r["count"] for r in table.groupBy(keys).count().collect()) <= 60
+    met = asked.withColumnRenamed("vec_id", "query_id").join(lists, keys).select("query_id", "vec_id")
+    assert met.count() == met.distinct().count() == 150 * 270

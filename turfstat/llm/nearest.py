@@ -7,7 +7,8 @@ lists in other directions.  A query walks a graph of neighbouring centroids,
 held in memory, and reads the lists whose centroid is at most a certain ratio
 farther away than the nearest.  That ratio is measured on the sample, so that
 the lists hold the wanted share of the true neighbours.  Distances to the
-vectors of a list are exact; long lists are searched in blocks.
+vectors of a list are exact; long lists are searched in blocks, and so are
+the queries that read them.
 
 Rows: vectors that are null, all zero, hold null or non-finite components or
 have another length than most take no part.  Ties go to the smaller id.
@@ -28,7 +29,7 @@ from turfstat.session import materialize, ship_by_value
 
 #: Vectors the index is fitted on, at most.
 SAMPLE = 20_000
-#: Vectors of a list in the fit, and of a block that is searched in one go.
+#: Vectors of a list in the fit, and vectors or queries of a block that is searched in one go.
 LIST, BLOCK = 400, 4_000
 #: Share of the sample's true neighbours that the searched lists hold.
 RECALL = 0.98
@@ -119,6 +120,20 @@ def fit(vectors: np.ndarray, k: int, size: int = LIST) -> Index:
     return Index(centroids, links, entries, max(1.0, float(np.quantile(needed, RECALL))) * 1.001 if needed else 1.0)
 
 
+def in_blocks(asked: DataFrame, lists: DataFrame, size: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``part, block``, so that each query of a list meets each of its vectors in one group."""
+    n_asked = asked.groupBy("list").agg(F.ceil(F.count("*") / size).alias("parts"))
+    counts = n_asked.join(lists.groupBy("list").agg(F.ceil(F.count("*") / size).alias("blocks")), "list")
+    own = F.xxhash64("vec_id")
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    columns = ["list", "part", "block", "vec_id", "embedding"]
+    return (asked.join(counts, "list").withColumn("part", F.pmod(own, "parts")).withColumn("block", every("blocks")).select(columns),
+            lists.join(counts, "list").withColumn("block", F.pmod(own, "blocks")).withColumn("part", every("parts")).select(columns))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample: int = SAMPLE) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` vectors nearest to each query but itself.
 
@@ -162,14 +177,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample:
 
     posted = "list int, vec_id long, embedding array<double>"
     lists = materialize(usable.dropDuplicates(["vec_id"]).mapInArrow(deal(False), posted), "lists")
-    sizes = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    lists = lists.join(sizes, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
     asked = queries.where(USABLE).where(F.size("embedding") == usual.n).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["vec_id"])
-    asked = asked.mapInArrow(deal(True), posted)
-    every_block = sizes.select(F.col("list").alias("_list"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"))
-    asked = asked.join(every_block, F.col("list") == F.col("_list")).select("list", "part", "vec_id", "embedding")
-    found = asked.groupBy("list", "part").cogroup(lists.groupBy("list", "block")).applyInArrow(nearest, "query_id long, vec_id long, score double")
+    asked, lists = in_blocks(materialize(asked.mapInArrow(deal(True), posted), "queries"), lists)
+    keys = ["list", "part", "block"]
+    found = asked.groupBy(keys).cogroup(lists.groupBy(keys)).applyInArrow(nearest, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
