@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turfstat.plans import fantasy, refresh, scouting
-from turfstat.sources.landed import with_archive
+from turfstat.sources.landed import History
 
 
 def best_by_trying(kinds, costs, points, takes, budget):
@@ -39,7 +39,7 @@ def test_squad_keeps_the_budget(spark, sf001):
 
 def test_forecast_beats_standing_still(spark, sf001):
     found = scouting.points_forecast(spark, sf001).toPandas()
-    payloads = fantasy.parsed_payloads(with_archive(spark, sf001, "fantasy_payloads", "archive_payloads"))
+    payloads = fantasy.payloads(spark, History(sf001))
     before = fantasy.elements(fantasy.first_per_code(payloads)).select(F.col("doc_id").alias("from_doc"), "code", "total_points").toPandas()
     both = found.merge(before, on=["from_doc", "code"])
     assert len(both) == len(found) > 0

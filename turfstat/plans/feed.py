@@ -31,18 +31,22 @@ def records(docs: DataFrame) -> DataFrame:
     return explode_records(docs.filter("json_ok").select(*DOC_COLUMNS, "records"), "records", "record_idx")
 
 
-def record_columns(rows: DataFrame, keys=RECORD_KEYS) -> DataFrame:
+def record_keys(rows: DataFrame, known: tuple[str, ...] = RECORD_KEYS) -> tuple[str, ...]:
+    """Keys of the records' columns: the known ones, then what the feed has added since, in order."""
+    found = rows.select(F.explode(F.map_keys("_rec")).alias("key")).distinct().collect()
+    added = {r["key"] for r in found} | set(known)
+    return (*RECORD_KEYS, *sorted(added - set(RECORD_KEYS)))
+
+
+def record_columns(rows: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """One column per key; without ``keys``, the feed's open schema is looked up in the records."""
     scope = ["doc_id", "snapshot_id", "league", "season", "record_idx"]
-    return rows.select(*scope, *[F.col("_rec").getItem(k).alias(k) for k in keys])
+    return rows.select(*scope, *[F.col("_rec").getItem(k).alias(k) for k in keys or record_keys(rows)])
 
 
 def players_understat(spark: SparkSession, base: str) -> DataFrame:
     """Feed records as delivered, one row per record, every league and season."""
-    rows = records(batches(spark, base))
-    # The feed's schema is open: keys it adds become columns after the known ones.
-    found = rows.select(F.explode(F.map_keys("_rec")).alias("key")).distinct().collect()
-    added = sorted({r["key"] for r in found} - set(RECORD_KEYS))
-    return record_columns(rows, (*RECORD_KEYS, *added))
+    return record_columns(records(batches(spark, base)))
 
 
 def first_per_id(docs: DataFrame) -> DataFrame:

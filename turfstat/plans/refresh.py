@@ -1,9 +1,13 @@
 """Refresh jobs: the weekly full refresh, its restart safety, incremental
-upserts by document, and partitioned export.
-
-The full refresh parses every page once (written to the run's work folder),
-builds the fifteen datasets from that, reconciles player names, writes each
-table to a fresh folder and publishes the manifest last.
+merges by document, the backfill of archived crawls and the partitioned export.
+
+All of them publish the fifteen datasets and the quarantine in parts, one for
+each league season.  A refresh parses every document once, builds its rows with
+names as given, reconciles player names, and publishes the manifest last.  The
+manifest also records what the next run needs to know: the documents and aliases
+that were processed, the name map, and the rows with names as given.  An
+incremental run writes only the league seasons that it changes and refers to
+earlier runs for the others.
 """
 
 from __future__ import annotations
@@ -11,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfstat.operators.names import apply_name_aliases, match_names
+from turfstat.operators.names import alias_table, apply_name_aliases, match_names
 from turfstat.plans import catalog, fantasy, feed
-from turfstat.plans.crosssource import FEED_SOURCE, SITE_SOURCE, canonical_names
-from turfstat.plans.site import dataset_rows, parse_pages, player_names
-from turfstat.plans.specs import PLAYER_SPECS, SITE_SPECS
-from turfstat.session import scratch_dir
-from turfstat.sinks.publish import Publication, manifest_frame, new_run_id, overwrite_table
-from turfstat.sources.landed import CRAWL_TABLES, FANTASY, SCOPE, STAT_PAGES, XG, name_aliases, read_table, stat_pages, with_archive
+from turfstat.plans.crosssource import FEED_SOURCE, SITE_SOURCE
+from turfstat.plans.site import dataset_rows, parse_pages
+from turfstat.plans.specs import PLAYER_SPECS, SITE_SPECS, SPECS
+from turfstat.session import remove_written, scratch_dir
+from turfstat.sinks.publish import Publication, count_parts, manifest_frame, new_run_id, part_id, read_parts, write_parts
+from turfstat.sources.landed import ARCHIVES, CRAWL_TABLES, FANTASY, SCOPE, STAT_PAGES, XG, History, name_aliases, read_table, stat_pages
 
 DATASET_ORDER = (
     "players_fpl",
@@ -37,8 +41,7 @@ DATASET_ORDER = (
     "keeperbasic",
     "keeperadvanced",
 )
-#: Crawl tables and the archives of older crawls in the same form.
-ARCHIVES = {STAT_PAGES: "archive_pages", FANTASY: "archive_payloads", XG: "archive_batches"}
+PUBLISHED = (*DATASET_ORDER, "quarantine")
 NAME_COLUMNS = {spec.name: ("Player", SITE_SOURCE) for spec in PLAYER_SPECS}
 NAME_COLUMNS["players_understat"] = ("player_name", FEED_SOURCE)
 
@@ -47,69 +50,144 @@ class RefreshStopped(RuntimeError):
     """Raised when a refresh is told to stop after a number of table writes."""
 
 
-def build_all(
-    spark: SparkSession,
-    pages: DataFrame,
-    payload_docs: DataFrame,
-    batch_docs: DataFrame,
-    aliases: DataFrame,
-    work: str,
-):
-    """Raw datasets (names as given), the quarantine and the name map for one input.
+def load_inputs(spark: SparkSession, base: str | History):
+    """Distinct documents of the three crawl tables."""
+    return stat_pages(spark, base), fantasy.payloads(spark, base), feed.batches(spark, base)
+
 
-    ``pages``, ``payload_docs`` and ``batch_docs`` are distinct documents.
-    The page parse is written once to ``work`` and every stat-site dataset
-    reads it from there.
+def given_rows(pages: DataFrame, payload_docs: DataFrame, batch_docs: DataFrame, work: str, known_keys: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The fifteen datasets with names as given, and the quarantine.
+
+    Each document is parsed once: what the parsers find is written to ``work``,
+    and everything else is read from there.
     """
-    parse_out = f"{work}/parsed"
-    parse_pages(pages).write.mode("overwrite").parquet(parse_out)
-    parsed = spark.read.parquet(parse_out)
+    spark = pages.sparkSession
+
+    def kept(docs: DataFrame, name: str) -> DataFrame:
+        docs.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
 
-    raw: dict[str, DataFrame] = {
+    parsed, payload_docs, batch_docs = kept(parse_pages(pages), "pages"), kept(payload_docs, "payloads"), kept(batch_docs, "batches")
+    records = feed.records(batch_docs)
+    rows = {
         "players_fpl": fantasy.elements(payload_docs).select(*fantasy.PLAYERS_FPL_COLUMNS),
-        "players_understat": feed.record_columns(feed.records(batch_docs)),
+        "players_understat": feed.record_columns(records, feed.record_keys(records, known_keys)),
+        "quarantine": catalog.quarantine(parsed, payload_docs, batch_docs),
     }
-    for spec in SITE_SPECS:
-        raw[spec.name] = dataset_rows(parsed, spec)
-    quarantine = catalog.quarantine(parsed, payload_docs, batch_docs)
-
-    site_names = None
-    for spec in PLAYER_SPECS:
-        d = player_names(parsed, spec, extra=["comp_id"]).select(*SCOPE, "comp_id", F.col("Player").alias("name"))
-        site_names = d if site_names is None else site_names.unionByName(d)
-    names = site_names.distinct().withColumn("source", F.lit(SITE_SOURCE)).unionByName(
-        feed.records(batch_docs)
-        .select(*SCOPE, "comp_id", F.col("_rec").getItem("player_name").alias("name"), F.lit(FEED_SOURCE).alias("source"))
-        .distinct()
-    )
-    names.write.mode("overwrite").parquet(f"{work}/names")
-    canon_path = f"{work}/canonicals"
-    canonical_names(payload_docs).write.mode("overwrite").parquet(canon_path)
-    mapping = match_names(spark.read.parquet(f"{work}/names"), spark.read.parquet(canon_path), aliases, SCOPE)
-    mapping.write.mode("overwrite").parquet(f"{work}/name_map")
-    return raw, quarantine, spark.read.parquet(f"{work}/name_map")
-
-
-def reconcile(raw: dict[str, DataFrame], mapping: DataFrame) -> dict[str, DataFrame]:
-    """Datasets with player names rewritten to their canonical spelling."""
-    out = {}
-    for name, df in raw.items():
+    return rows | {spec.name: dataset_rows(parsed, spec) for spec in SITE_SPECS}
+
+
+def unprocessed(spark: SparkSession, docs: dict[str, DataFrame], state: dict | None, landed_until: str | None) -> DataFrame:
+    """``source, doc_id`` and crawl of the documents that no earlier run has processed, however old they are."""
+    new = None
+    for source, rows in docs.items():
+        rows = rows.select(F.lit(source).alias("source"), "doc_id", *SCOPE, "comp_id", "landed_at")
+        new = rows if new is None else new.unionByName(rows)
+    if landed_until is not None:
+        new = new.where(F.col("landed_at") <= F.lit(landed_until).cast("timestamp"))
+    if state:
+        new = new.join(read_parts(spark, state["documents"]).select("source", "doc_id"), ["source", "doc_id"], "left_anti")
+    return new.drop("landed_at")
+
+
+def renamed_scopes(spark: SparkSession, state: dict, aliases: DataFrame) -> DataFrame:
+    """Crawls with a name whose alias entries were added, changed or removed since the last run."""
+    before = spark.read.parquet(state["aliases"])
+    changed = before.subtract(aliases).unionByName(aliases.subtract(before)).select("comp_id", "source", "_akey").distinct()
+    names = read_parts(spark, state["names"]).withColumn("_akey", F.lower("name"))
+    return names.join(changed, ["comp_id", "source", "_akey"], "left_semi").select(*SCOPE, "comp_id")
+
+
+def refresh(
+    spark: SparkSession, base: str | History, target: str, anew: bool = True, landed_until: str | None = None, stop_after: int | None = None
+) -> Publication:
+    """Publish all tables under ``target``, ``anew`` or by merging new documents into the last publication.
+
+    A document is known by its doc_id; one that was processed before is a copy
+    and changes nothing.  Names are reconciled for every crawl that received
+    documents or that changed aliases apply to.
+    """
+    pub = Publication(spark, target)
+    last = None if anew else pub.manifest()
+    state, published = (last["state"], last["tables"]) if last else (None, {})
+    run_id = new_run_id()
+    folder = pub.run_path(run_id)
+    work = f"{folder}/_work"
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def store(name: str, rows: DataFrame, before: dict | None, redone: set[str]) -> dict:
+        """Write the parts of a table that are done again; the others stay where they are."""
+        others = {part: path for part, path in before["parts"].items() if part not in redone} if before else {}
+        return {"schema": rows.schema.jsonValue(), "parts": others | write_parts(rows, f"{folder}/{name}")}
+
+    def parts_of(rows: DataFrame) -> set[str]:
+        return {str(r[0]) for r in rows.select(part_id()).distinct().collect()}  # one for each league season
+
+    docs = dict(zip(CRAWL_TABLES, load_inputs(spark, base), strict=True))
+    new = kept(unprocessed(spark, docs, state, landed_until), "documents")
+    if state or landed_until is not None:
+        docs = {s: rows.join(new.where(F.col("source") == s).select("doc_id"), "doc_id", "left_semi") for s, rows in docs.items()}
+    touched = parts_of(new)
+
+    def with_earlier(rows: DataFrame, before: dict | None) -> DataFrame:
+        """The rows together with those of earlier documents in the same parts."""
+        if not before:
+            return rows
+        earlier = read_parts(spark, before, touched).join(new.select("doc_id"), "doc_id", "left_anti")
+        return rows.unionByName(earlier, allowMissingColumns=True)
+
+    # Rows with names as given: published as they are, or kept for the next run.
+    feed_columns = [f["name"] for f in state["given"]["players_understat"]["schema"]["fields"]] if state else []
+    given, tables = {}, {}
+    for name, rows in given_rows(*docs.values(), work, tuple(feed_columns[len(SCOPE) + 2:])).items():
         if name in NAME_COLUMNS:
-            col, source = NAME_COLUMNS[name]
-            out[name] = apply_name_aliases(df, col, source, mapping, SCOPE)
+            before = state and state["given"][name]
+            given[name] = store(f"_given/{name}", with_earlier(rows, before), before, touched)
         else:
-            out[name] = df
-    return out
+            tables[name] = store(name, with_earlier(rows, published.get(name)), published.get(name), touched)
+
+    aliases = name_aliases(spark, base)
+    alias_table(aliases).write.parquet(f"{folder}/_aliases")
+    scopes = new.select(*SCOPE, "comp_id")
+    if state:
+        scopes = scopes.unionByName(renamed_scopes(spark, state, spark.read.parquet(f"{folder}/_aliases")))
+    scopes = kept(scopes.distinct(), "scopes")
+    renamed = parts_of(scopes)
+    names = None
+    for name, (column, source) in NAME_COLUMNS.items():
+        rows = read_parts(spark, given[name], renamed).select(*SCOPE, F.lit(source).alias("source"), F.col(column).alias("name"))
+        names = rows if names is None else names.unionByName(rows)
+    names = kept(names.distinct().join(scopes, SCOPE), "names")
+    canonicals = read_parts(spark, tables["players_fpl"], renamed).select(*SCOPE, F.col("player").alias("canonical")).distinct()
+    canonicals = kept(canonicals.join(scopes, SCOPE, "left_semi"), "canonicals")
+    name_map = match_names(names, canonicals, aliases, SCOPE).join(scopes, SCOPE)
+    if state:
+        name_map = name_map.unionByName(read_parts(spark, state["names"], renamed).join(scopes, SCOPE, "left_anti"))
+    name_map = store("_names", name_map, state and state["names"], renamed)
+
+    mapping = read_parts(spark, name_map, renamed)
+    for i, name in enumerate(PUBLISHED):
+        if stop_after is not None and i >= stop_after:
+            raise RefreshStopped(f"stopped after {i} table writes")
+        if name in NAME_COLUMNS:
+            rows = apply_name_aliases(read_parts(spark, given[name], renamed), *NAME_COLUMNS[name], mapping, SCOPE)
+            tables[name] = store(name, rows, published.get(name), renamed)
 
-
-def load_inputs(spark: SparkSession, base: str):
-    """Distinct documents of the three crawl tables."""
-    return stat_pages(spark, base), fantasy.payloads(spark, base), feed.batches(spark, base)
+    written = count_parts(spark, {name: {k: v for k, v in tables[name]["parts"].items() if run_id in v} for name in PUBLISHED})
+    for name in PUBLISHED:
+        counts = {k: published[name]["counts"][k] for k in tables[name]["parts"] if k not in written[name]} | written[name]
+        tables[name] |= {"counts": counts, "n_rows": sum(n for *_, n in counts.values())}
+    before = state and state["documents"]
+    documents = store("_documents", with_earlier(new.withColumn("run", F.lit(run_id)), before), before, touched)
+    pub.publish(run_id, tables, {"state": {"given": given, "names": name_map, "documents": documents, "aliases": f"{folder}/_aliases"}})
+    remove_written(work)
+    return pub
 
 
-def weekly_refresh(
-    spark: SparkSession, base: str, target: str | None = None, stop_after: int | None = None
-) -> DataFrame:
+def weekly_refresh(spark: SparkSession, base: str | History, target: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Full refresh of every published table from all landed documents.
 
     Returns the manifest: rows per table plus a ``quarantine`` row counting
@@ -117,21 +195,9 @@ def weekly_refresh(
     :class:`RefreshStopped`) after that many table writes, before
     publishing, which is how a crash midway looks to readers.
     """
-    target = target or scratch_dir(spark, "publication")
-    pub = Publication(spark, target)
-    run_id = new_run_id()
-    work = f"{pub.run_path(run_id)}/_work"
-    pages, payload_docs, batch_docs = load_inputs(spark, base)
-    raw, quarantine, mapping = build_all(spark, pages, payload_docs, batch_docs, name_aliases(spark, base), work)
-    final = reconcile(raw, mapping)
-    counts: dict[str, int] = {}
-    for i, name in enumerate(list(DATASET_ORDER) + ["quarantine"]):
-        if stop_after is not None and i >= stop_after:
-            raise RefreshStopped(f"stopped after {i} table writes")
-        df = quarantine if name == "quarantine" else final[name]
-        counts[name] = overwrite_table(df, pub.table_path(run_id, name))
-    pub.publish(run_id, counts)
-    return manifest_frame(spark, counts)
+    pub = refresh(spark, base, target or scratch_dir(spark, "publication"), stop_after=stop_after)
+    tables = pub.manifest()["tables"]
+    return manifest_frame(spark, {name: tables[name]["n_rows"] for name in PUBLISHED})
 
 
 def refresh_restart(spark: SparkSession, base: str, target: str | None = None, stop_after: int = 7) -> DataFrame:
@@ -154,28 +220,16 @@ def refresh_restart(spark: SparkSession, base: str, target: str | None = None, s
     return weekly_refresh(spark, base, target)
 
 
-def write_history(spark: SparkSession, base: str, path: str) -> str:
-    """Crawl tables joined with their archives, as a folder that every report and model can read."""
-    for name, archive in ARCHIVES.items():
-        with_archive(spark, base, name, archive).write.parquet(f"{path}/{name}.parquet")
-    name_aliases(spark, base).write.parquet(f"{path}/name_aliases.parquet")
-    return path
-
-
 def history_backfill(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Publish all tables over the whole history, archived crawls included.
 
     Returns published rows per table, league and season, and how many of them
     come from documents that only the archive holds.
     """
-    target = target or scratch_dir(spark, "publication")
-    weekly_refresh(spark, write_history(spark, base, scratch_dir(spark, "history")), target)
-    pub = Publication(spark, target)
-    run_id = pub.current_run()
+    pub = refresh(spark, History(base), target or scratch_dir(spark, "publication"))
     rows = None
     for name in DATASET_ORDER:
-        table = spark.read.parquet(pub.table_path(run_id, name)).groupBy("league", "season", "doc_id").count()
-        table = table.select(F.lit(name).alias("table"), "*")
+        table = pub.read(name).groupBy("league", "season", "doc_id").count().select(F.lit(name).alias("table"), "*")
         rows = table if rows is None else rows.unionByName(table)
     archived = None
     for name, archive in ARCHIVES.items():
@@ -192,15 +246,13 @@ def dataset_scope_counts(spark: SparkSession, base: str) -> DataFrame:
     pages, payload_docs, batch_docs = load_inputs(spark, base)
     raw = {
         "players_fpl": fantasy.elements(payload_docs).select(*fantasy.PLAYERS_FPL_COLUMNS),
-        "players_understat": feed.record_columns(feed.records(batch_docs)),
+        "players_understat": feed.records(batch_docs),
     }
     out = None
     for name in DATASET_ORDER:
         if name in raw:
             df = raw[name]
         else:
-            from turfstat.plans.specs import SPECS
-
             spec = SPECS[name]
             df = dataset_rows(parse_pages(pages.filter(F.col("kind") == spec.kind)), spec)
         g = df.groupBy(*SCOPE).agg(F.countDistinct("doc_id").alias("n_docs"), F.count(F.lit(1)).alias("n_rows"))
@@ -210,147 +262,44 @@ def dataset_scope_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def partitioned_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write every reconciled dataset partitioned by league and season.
+    """Write every reconciled dataset into folders by league and season.
 
-    Uses dynamic partition overwrite: partitions present in this run's
-    output are replaced, all others keep their contents.  Returns the rows
-    written per (table, league, season).
+    The datasets are built and counted once, as a publication beside the export.
+    Partitions present in this run's output are replaced, all others keep their
+    contents.  Returns the rows written per (table, league, season).
     """
     target = (target or scratch_dir(spark, "partitioned")).rstrip("/")
-    work = f"{target}/_work/{new_run_id()}"
-    pages, payload_docs, batch_docs = load_inputs(spark, base)
-    raw, _, mapping = build_all(spark, pages, payload_docs, batch_docs, name_aliases(spark, base), work)
-    final = reconcile(raw, mapping)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = None
+    pub = refresh(spark, base, f"{target}/_publication")
+    rows = []
     for name in DATASET_ORDER:
-        path = f"{target}/{name}"
-        final[name].write.mode("overwrite").partitionBy("league", "season").parquet(path)
-        g = final[name].groupBy("league", "season").agg(F.count(F.lit(1)).alias("n_rows"))
-        g = g.select(F.lit(name).alias("table"), "league", "season", "n_rows")
-        out = g if out is None else out.unionByName(g)
-    return out
-
-
-# --- incremental refresh ---------------------------------------------------------
+        writer = pub.read(name).repartition("league", "season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("league", "season").parquet(f"{target}/{name}")
+        rows += [(name, *counted) for counted in pub.manifest()["tables"][name]["counts"].values()]
+    return spark.createDataFrame(rows, "table string, league string, season int, n_rows bigint")
 
 
-def incremental_refresh(
-    spark: SparkSession, base: str, target: str, landed_until: str | None = None
-) -> DataFrame:
+def incremental_refresh(spark: SparkSession, base: str | History, target: str, landed_until: str | None = None) -> DataFrame:
     """Merge documents landed since the last run into the published datasets.
 
-    State under ``target``: ``state/<run>`` (source, doc_id, landed_at
-    of every processed document), ``raw/<table>`` (datasets with names as
-    given) and the published tables (names reconciled).  A run takes every
-    document not yet processed, late ones included, up to ``landed_until``
-    if given; builds its rows; replaces rows of those doc_ids in the raw
-    tables; recomputes the name map for the scopes that received documents;
-    and republishes.  Returns rows now published and documents merged.
+    A run takes every document that no earlier one has processed, late ones
+    included, up to ``landed_until`` if given, and follows changes of the alias
+    table.  Only league seasons with new documents or changed names are written.
+    Returns the rows now published and the documents with rows in each table
+    that this run merged.
     """
-    target = target.rstrip("/")
-    pub = Publication(spark, f"{target}/published")
-    run_id = new_run_id()
-    work = f"{target}/work/{run_id}"
-    from turfstat.sinks.publish import path_exists
-
-    # Each run has its own state, which counts only once the run is published.
-    prev = pub.manifest()
-    processed = spark.read.parquet(f"{target}/state/{prev['run_id']}") if prev else None
-
-    def fresh(df: DataFrame, source: str) -> DataFrame:
-        if landed_until is not None:
-            df = df.filter(F.col("landed_at") <= F.lit(landed_until).cast("timestamp"))
-        if processed is not None:
-            done = processed.filter(F.col("source") == source).select("doc_id")
-            df = df.join(done, "doc_id", "left_anti")
-        return df
-
-    pages, payload_docs, batch_docs = load_inputs(spark, base)
-    pages, payload_docs, batch_docs = fresh(pages, STAT_PAGES), fresh(payload_docs, FANTASY), fresh(batch_docs, XG)
-    cols = ["doc_id", "landed_at", *SCOPE, "comp_id"]
-    no_kind = F.lit(None).cast("string").alias("kind")
-    new_docs = (
-        pages.select(F.lit(STAT_PAGES).alias("source"), *cols, "kind")
-        .unionByName(payload_docs.select(F.lit(FANTASY).alias("source"), *cols, no_kind))
-        .unionByName(batch_docs.select(F.lit(XG).alias("source"), *cols, no_kind))
-    )
-    new_docs.write.mode("overwrite").parquet(f"{work}/new_docs")
-    new_docs = spark.read.parquet(f"{work}/new_docs")
-    # one small row per (source, kind): the documents merged by this run
-    n_new = {
-        (r["source"], r["kind"]): r["n"]
-        for r in new_docs.groupBy("source", "kind").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-
-    raw_new, quarantine_new, _ = build_all(spark, pages, payload_docs, batch_docs, name_aliases(spark, base), work)
-    counts: dict[str, int] = {}
-    raw_paths = {}
-    for name in list(DATASET_ORDER) + ["quarantine"]:
-        new_rows = quarantine_new if name == "quarantine" else raw_new[name]
-        prev_raw = f"{target}/raw/{prev['run_id']}/{name}" if prev else None
-        if prev_raw and path_exists(spark, prev_raw):
-            old = spark.read.parquet(prev_raw)
-            key = new_docs.select("doc_id").distinct()
-            merged = old.join(key, "doc_id", "left_anti").unionByName(new_rows)
-        else:
-            merged = new_rows
-        raw_paths[name] = f"{target}/raw/{run_id}/{name}"
-        merged.write.mode("overwrite").parquet(raw_paths[name])
-
-    # names: recompute the map for scopes that received documents, keep the rest
-    touched = new_docs.select(*SCOPE).distinct()
-    known = new_docs.select(*SCOPE, "comp_id")
-    if processed is not None:
-        known = known.unionByName(processed.select(*SCOPE, "comp_id"))
-    all_names = _names_from_raw(spark, raw_paths).join(known.distinct(), SCOPE)
-    canon = spark.read.parquet(raw_paths["players_fpl"]).select(*SCOPE, F.col("player").alias("canonical")).distinct()
-    fresh_map = match_names(
-        all_names.join(touched, SCOPE, "left_semi"), canon.join(touched, SCOPE, "left_semi"),
-        name_aliases(spark, base), SCOPE,
-    )
-    prev_map = f"{target}/names/{prev['run_id']}" if prev else None
-    if prev_map and path_exists(spark, prev_map):
-        kept = spark.read.parquet(prev_map).join(touched, SCOPE, "left_anti")
-        name_map_df = kept.unionByName(fresh_map)
-    else:
-        name_map_df = fresh_map
-    name_map_df.write.mode("overwrite").parquet(f"{target}/names/{run_id}")
-    mapping = spark.read.parquet(f"{target}/names/{run_id}")
-
-    for name in list(DATASET_ORDER) + ["quarantine"]:
-        df = spark.read.parquet(raw_paths[name])
-        if name in NAME_COLUMNS:
-            col, source = NAME_COLUMNS[name]
-            df = apply_name_aliases(df, col, source, mapping, SCOPE)
-        counts[name] = overwrite_table(df, pub.table_path(run_id, name))
-
-    state_rows = new_docs.select("source", "doc_id", "landed_at", *SCOPE, "comp_id", "kind")
-    if processed is not None:
-        state_rows = processed.unionByName(state_rows)
-    state_rows.write.parquet(f"{target}/state/{run_id}")
-    pub.publish(run_id, counts)
-
-    from turfstat.plans.specs import SPECS
-
-    def merged(name: str) -> int:
-        if name == "players_fpl":
-            return int(n_new.get((FANTASY, None), 0))
-        if name == "players_understat":
-            return int(n_new.get((XG, None), 0))
-        return int(n_new.get((STAT_PAGES, SPECS[name].kind), 0))
-
-    rows = [(name, int(counts[name]), merged(name)) for name in DATASET_ORDER]
-    rows.append(("quarantine", int(counts["quarantine"]), int(sum(n_new.values()))))
-    return spark.createDataFrame(rows, "table string, n_rows bigint, new_docs bigint")
-
-
-def _names_from_raw(spark: SparkSession, raw_paths: dict[str, str]) -> DataFrame:
-    out = None
-    for name, (col, source) in NAME_COLUMNS.items():
-        d = spark.read.parquet(raw_paths[name]).select(*SCOPE, F.col(col).alias("name"), F.lit(source).alias("source"))
-        out = d if out is None else out.unionByName(d)
-    return out.distinct()
+    pub = refresh(spark, base, target, anew=False, landed_until=landed_until)
+    manifest = pub.manifest()
+    tables, state, run_id = manifest["tables"], manifest["state"], manifest["run_id"]
+    new = read_parts(spark, state["documents"]).where(F.col("run") == run_id).select("doc_id").distinct()
+    rows = None
+    for name in PUBLISHED:
+        entry = state["given"].get(name, tables[name])
+        table = read_parts(spark, entry, {part for part, path in entry["parts"].items() if run_id in path})
+        table = table.select(F.lit(name).alias("table"), "doc_id")
+        rows = table if rows is None else rows.unionByName(table)
+    merged = rows.distinct().join(new, "doc_id", "left_semi").groupBy("table").agg(F.count("*").alias("new_docs"))
+    counts = manifest_frame(spark, {name: tables[name]["n_rows"] for name in PUBLISHED})
+    return counts.join(merged, "table", "left").select("table", "n_rows", F.coalesce("new_docs", F.lit(0)).alias("new_docs"))
 
 
 def incremental_refresh_twice(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -358,8 +307,6 @@ def incremental_refresh_twice(spark: SparkSession, base: str, target: str | None
     target = target or scratch_dir(spark, "incremental")
     lo_hi = None
     for source in CRAWL_TABLES:
-        from turfstat.sources.landed import read_table
-
         r = read_table(spark, base, source).agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
         if r["lo"] is not None:
             lo_hi = (r["lo"], r["hi"]) if lo_hi is None else (min(lo_hi[0], r["lo"]), max(lo_hi[1], r["hi"]))

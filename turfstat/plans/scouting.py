@@ -17,7 +17,7 @@ from turfstat.plans.crosssource import name_map
 from turfstat.plans.site import dataset_rows, parse_pages
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD
 from turfstat.session import materialize, ship_by_value
-from turfstat.sources.landed import SCOPE, stat_pages, with_archive
+from turfstat.sources.landed import SCOPE, History, stat_pages
 
 LS = ["league", "season"]
 #: Minutes from which a player is compared with others.
@@ -102,8 +102,7 @@ def points_forecast(spark: SparkSession, base: str) -> DataFrame:
     of all.  Seasons up to 2022, archived crawls included, tell how much of
     each; 2023 is forecast.
     """
-    rows = with_archive(spark, base, "fantasy_payloads", "archive_payloads")
-    examples = materialize(forecast_examples(fantasy.parsed_payloads(rows)), "forecast-examples")
+    examples = materialize(forecast_examples(fantasy.payloads(spark, History(base))), "forecast-examples")
     train = examples.where(F.col("season") <= TRAIN_UNTIL).withColumn("gain", (F.col("actual") - F.col("total_points")).cast("double"))
     wanted = examples.where(F.col("season") == PREDICT_SEASON)
     if train.isEmpty():

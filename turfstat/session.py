@@ -97,12 +97,13 @@ def tidy(job):
             if token is not None:
                 _written.reset(token)
             for path in written:
-                _remove(path)
+                remove_written(path)
 
     return run
 
 
-def _remove(path: str) -> None:
+def remove_written(path: str) -> None:
+    """Remove a folder that the running job wrote itself."""
     sc = SparkSession.getActiveSession().sparkContext
     folder = sc._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)

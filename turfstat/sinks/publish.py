@@ -1,11 +1,16 @@
-"""Publishing tables: full-refresh snapshots with an atomic switch.
+"""Publishing tables: snapshots with an atomic switch, made of parts that runs share.
 
 A publication root holds one folder per run (``runs/<run_id>/<table>``)
-and a pointer file ``CURRENT`` naming the run readers should use.  A run
-writes every table into its own fresh folder, then its manifest, and only
-then replaces the pointer.  Readers therefore see either the previous
-complete publication or the new one, never a mix; a run stopped midway
-leaves an unreferenced folder and no manifest.
+and a folder ``CURRENT`` whose newest file names the run readers should use.  A
+run writes what it has to say into its own fresh folder, then its manifest, and
+only then that file.  Readers therefore see either the previous complete
+publication or the new one, never a mix; a run stopped midway leaves an
+unreferenced folder and no manifest.
+
+A table may be kept in parts, one for each league season.  The manifest then
+lists the folder of every part and the table's schema, so a run writes only
+parts that changed and refers to earlier runs for the rest.  Parts written
+before a column was added have null there.
 
 File operations go through Hadoop's FileSystem API, so the same code works
 on HDFS, object stores and local disks.
@@ -18,6 +23,8 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 POINTER = "CURRENT"
 MANIFEST = "_MANIFEST.json"
@@ -75,7 +82,6 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     the count costs no second pass or job.
     """
     from pyspark.sql import Observation
-    from pyspark.sql import functions as F
 
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
@@ -85,6 +91,47 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return int(obs.get["n"])
 
 
+#: Columns that tell which part of a table a row belongs to.
+PART_KEYS = ("league", "season")
+
+
+def part_id():
+    """The number of a row's part, as in the names of the folders."""
+    return F.xxhash64(*PART_KEYS)
+
+
+def write_parts(df: DataFrame, path: str) -> dict[str, str]:
+    """Write rows into a folder for each part, and return these folders by the number of the part.
+
+    Rows of one part meet in few files; Spark splits large parts at run time.
+    """
+    df.withColumn("part", part_id()).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(path)
+    fs, folder = _fs(df.sparkSession, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return {n.removeprefix("part="): f"{path}/{n}" for n in names if n.startswith("part=")}
+
+
+def read_parts(spark: SparkSession, entry: dict, only: set[str] | None = None) -> DataFrame:
+    """Rows of a table given by its ``schema`` and ``parts``, or of ``only`` some parts."""
+    schema = StructType.fromJson(entry["schema"])
+    paths = [path for part, path in sorted(entry["parts"].items()) if only is None or part in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def count_parts(spark: SparkSession, tables: dict[str, dict[str, str]]) -> dict[str, dict[str, list]]:
+    """``[league, season, rows]`` by table and part, counted from the written files in one job."""
+    keys = StructType.fromDDL("league string, season int").jsonValue()
+    counts = None
+    for name, parts in tables.items():
+        rows = read_parts(spark, {"schema": keys, "parts": parts}).groupBy(*PART_KEYS).count()
+        rows = rows.select(F.lit(name).alias("table"), part_id().cast("string").alias("part"), *PART_KEYS, "count")
+        counts = rows if counts is None else counts.unionByName(rows)
+    found: dict[str, dict[str, list]] = {name: {} for name in tables}
+    for table, part, league, season, n in counts.collect() if counts else []:
+        found[table][part] = [league, season, n]
+    return found
+
+
 class Publication:
     """A publication root: runs, manifests and the CURRENT pointer."""
 
@@ -116,14 +163,21 @@ class Publication:
         m = self.manifest()
         if m is None or table not in m["tables"]:
             raise KeyError(f"table {table!r} is not published under {self.root}")
-        return self.spark.read.parquet(m["tables"][table]["path"])
+        entry = m["tables"][table]
+        if "parts" in entry:
+            return read_parts(self.spark, entry)
+        return self.spark.read.parquet(entry["path"])
+
+    def publish(self, run_id: str, tables: dict[str, int | dict], extra: dict | None = None) -> None:
+        """Write the run's manifest, then the file that makes it current.
 
-    def publish(self, run_id: str, counts: dict[str, int], extra: dict | None = None) -> None:
-        """Write the run's manifest, then the file that makes it current."""
+        A table is given by the number of its rows, which are all in the run's
+        folder, or by an entry with its ``n_rows``, ``schema`` and ``parts``.
+        """
         manifest = {
             "run_id": run_id,
             "published_at": datetime.now(timezone.utc).isoformat(),
-            "tables": {t: {"path": self.table_path(run_id, t), "n_rows": n} for t, n in counts.items()},
+            "tables": {t: n if isinstance(n, dict) else {"path": self.table_path(run_id, t), "n_rows": n} for t, n in tables.items()},
             **(extra or {}),
         }
         write_text(self.spark, f"{self.run_path(run_id)}/{MANIFEST}", json.dumps(manifest, sort_keys=True))

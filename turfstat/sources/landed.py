@@ -8,6 +8,8 @@ downstream works on *distinct documents*, keyed by ``doc_id``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ STAT_PAGES = "stat_pages"
 FANTASY = "fantasy_payloads"
 XG = "xg_batches"
 CRAWL_TABLES = (STAT_PAGES, FANTASY, XG)
+#: Crawl tables and the archives of older crawls in the same form.
+ARCHIVES = {STAT_PAGES: "archive_pages", FANTASY: "archive_payloads", XG: "archive_batches"}
 SCOPE = ["snapshot_id", "league", "season"]
 
 # Page kinds a stat-site crawl fetches, one page each.
@@ -37,20 +41,27 @@ PAGE_KINDS = (
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class History:
+    """A folder of landed tables whose crawl tables are read together with their archives.
 
+    Every job that takes a folder also takes its history.  Both tables are
+    files of one scan, so nothing is copied.
+    """
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One landed table from a folder of ``<name>.parquet`` datasets."""
-    return spark.read.parquet(table_path(base, name))
+    folder: str
 
 
-def with_archive(spark: SparkSession, base: str, name: str, archive: str) -> DataFrame:
-    """Distinct documents of a crawl table and its archive; one in both counts with the crawl table's row."""
-    rows = read_table(spark, base, name)
-    older = distinct_documents(read_table(spark, base, archive)).join(rows.select("doc_id"), "doc_id", "left_anti")
-    return distinct_documents(rows).unionByName(older)
+def table_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, base: str | History, name: str) -> DataFrame:
+    """One landed table from a folder of ``<name>.parquet`` datasets, with its archive if ``base`` is a history."""
+    if not isinstance(base, History):
+        return spark.read.parquet(table_path(base, name))
+    names = [name, ARCHIVES[name]] if name in ARCHIVES else [name]
+    return spark.read.parquet(*(table_path(base.folder, n) for n in names))
 
 
 def body_column(source: str) -> str:
@@ -62,17 +73,24 @@ def place_in_files() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
+def in_archive() -> Column:
+    """Whether a row of a table read from files is an archive's."""
+    return F.col("_metadata.file_path").rlike(rf"/({'|'.join(ARCHIVES.values())})\.parquet(/|$)")
+
+
 def distinct_documents(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per ``key`` of a table read from files, whose repeated keys are identical copies.
 
+    A key that a crawl table and its archive both have counts with the crawl table's row.
+
     Repeated keys are counted from the key column alone, and one place (file
     and row number) is chosen for each.  The rows are then scanned once, in
     which the copies at other places drop out; bodies are never shuffled and
     later filters reach the scan.  The chosen places are broadcast when their
     counted number is small.
     """
-    places = rows.select(key, place_in_files().alias("_place"))
-    chosen = places.groupBy(key).agg(F.count("*").alias("_n"), F.min("_place").alias("_chosen")).where("_n > 1").drop("_n")
+    places = rows.select(key, F.struct(in_archive(), place_in_files().alias("_place")).alias("_rank"))
+    chosen = places.groupBy(key).agg(F.count("*").alias("_n"), F.min("_rank")["_place"].alias("_chosen")).where("_n > 1").drop("_n")
     n = chosen.count()
     if n == 0:
         return rows

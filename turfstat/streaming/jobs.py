@@ -267,10 +267,15 @@ def stream_dataset_ingest(spark: SparkSession, base: str, work: str | None = Non
     rows = []
     for name in list(DATASET_ORDER) + ["quarantine"]:
         path = f"{tables}/{name}"
-        rows.append((name, spark.read.parquet(path).count() if path_exists(spark, path) else 0))
+        rows.append((name, ingested(spark, work, name).count() if path_exists(spark, path) else 0))
     return spark.createDataFrame(rows, "table string, n_rows bigint")
 
 
+def ingested(spark: SparkSession, work: str, name: str) -> DataFrame:
+    """A table that :func:`stream_dataset_ingest` keeps; columns that the feed added later are null in earlier rows."""
+    return spark.read.option("mergeSchema", True).parquet(f"{work}/tables/{name}").drop("src", "batch")
+
+
 def fantasy_docs_full(docs: DataFrame) -> DataFrame:
     return json_collections(
         docs,
