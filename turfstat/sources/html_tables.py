@@ -41,7 +41,7 @@ _COMMENT_MARK = re.compile(r"<!--|-->")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 _SPAN_ATTR = re.compile(r"\b(colspan|rowspan)\s*=\s*[\"']?\s*(\d+)", re.I)
 _STYLE_ATTR = re.compile(r"\bstyle\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_RAW_TEXT = {"script", "style", "textarea", "title"}
+_SECTIONS = {"thead": "head", "tbody": "body", "tfoot": "foot"}
 
 # One element per visible table of a page, in page order.
 TABLE_TYPE = pa.struct(
@@ -95,31 +95,41 @@ def _spans(attrs: str) -> tuple[int, int]:
 
 
 class _Table:
-    __slots__ = ("start", "hidden", "sections", "row", "cell", "section")
+    """A table that is being read: its open section, row and cell, if any."""
+
+    __slots__ = ("start", "hidden", "sections", "section", "row", "cell", "text_from")
 
     def __init__(self, start: int, hidden: bool):
         self.start = start
         self.hidden = hidden
         # list of (section, rows); each row is a list of (text, is_th, colspan, rowspan)
         self.sections: list[tuple[str, list]] = []
-        self.row: list | None = None
-        self.cell: list | None = None  # [parts, is_th, colspan, rowspan]
         self.section = "body"
+        self.row: list | None = None
+        self.cell: tuple | None = None  # (markup so far, is_th, colspan, rowspan)
+        self.text_from = 0  # where the markup of the open cell goes on
 
-    def close_cell(self):
-        if self.cell is not None and self.row is not None:
+    def close_cell(self, text: str, end: int):
+        if self.cell is not None:
             parts, is_th, cs, rs = self.cell
             if cs > 0:
-                self.row.append((_cell_text("".join(parts)), is_th, cs, rs))
-        self.cell = None
+                markup = text[self.text_from:end]
+                self.row.append((_cell_text("".join([*parts, markup]) if parts else markup), is_th, cs, rs))
+            self.cell = None
 
-    def close_row(self):
-        self.close_cell()
+    def close_row(self, text: str, end: int):
+        self.close_cell(text, end)
         if self.row is not None:
             if not self.sections or self.sections[-1][0] != self.section:
                 self.sections.append((self.section, []))
             self.sections[-1][1].append(self.row)
-        self.row = None
+            self.row = None
+
+    def pause(self, text: str, end: int, after: int):
+        """Leave out what is between two places of the open cell."""
+        if self.cell is not None:
+            self.cell[0].append(text[self.text_from:end])
+        self.text_from = after
 
 
 def _expand(rows: list) -> list[list[str]]:
@@ -161,7 +171,6 @@ def _expand(rows: list) -> list[list[str]]:
 
 def _finish(table: _Table) -> tuple[list[list[str]], list[list[str]]] | None:
     """Split a parsed table into header rows and body rows, or None if empty."""
-    table.close_row()
     head = [r for s, rows in table.sections if s == "head" for r in rows]
     body = [r for s, rows in table.sections if s == "body" for r in rows]
     foot = [r for s, rows in table.sections if s == "foot" for r in rows]
@@ -180,9 +189,11 @@ def _finish(table: _Table) -> tuple[list[list[str]], list[list[str]]] | None:
     return header, rows
 
 
-_STRUCT = re.compile(
-    r"<(/?)(table|thead|tbody|tfoot|tr|td|th|script|style|textarea|title)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.I,
+# A tag of a table's structure, or a whole element whose content is no markup.
+_TOKEN = re.compile(
+    r"<(?:(/?)(table|thead|tbody|tfoot|tr|td|th)\b((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|(script|style|textarea|title)\b[^>]*>.*?(?:</\4\b[^>]*>|\Z))",
+    re.I | re.S,
 )
 _INLINE_BREAK = re.compile(r"<br\b[^>]*>|</(?:p|div|li)\s*>", re.I)
 _ANY_TAG = re.compile(r"<(?:[^>\"']|\"[^\"]*\"|'[^']*')*>|<[^>]*>")
@@ -203,192 +214,70 @@ def _cell_text(raw: str) -> str:
     return " ".join(raw.split())
 
 
-def _extract_general(text: str, offsets: list[int], inside: list[bool]):
-    """Tokenising extractor for any table structure, nested tables included.
+def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[str]], bool]]:
+    """All visible, non-empty tables of a page as (header, rows, commented).
 
-    Only table-structure tags are tokenised; everything between them is a
-    cell's raw markup, whose text is taken in one pass.
+    One pass over the tags of table structure, nested tables included;
+    everything between them is a cell's markup, whose text is taken at once.  A
+    cell outside a row opens one, as browsers do.  Tags that nothing is open for
+    are passed over.
     """
+    if not text:
+        return []
+    text, offsets, inside = uncomment(text)
     stack: list[_Table] = []
     found: list[tuple[int, list, list, bool]] = []
-    pos = 0
-    n = len(text)
-    lower = None
-    while pos < n:
-        m = _STRUCT.search(text, pos)
-        if m is None:
-            if stack and stack[-1].cell is not None:
-                stack[-1].cell[0].append(text[pos:])
-            break
-        if stack and m.start() > pos and stack[-1].cell is not None:
-            stack[-1].cell[0].append(text[pos : m.start()])
-        pos = m.end()
-        closing, tag, attrs = m.group(1) == "/", m.group(2).lower(), m.group(3)
-        if not closing and tag in _RAW_TEXT:
-            if lower is None:
-                lower = text.lower()
-            end = lower.find("</" + tag, pos)
-            if end < 0:
-                pos = n
-            else:
-                close = text.find(">", end)
-                pos = n if close < 0 else close + 1
-            continue
-        if tag == "table":
-            if not closing:
-                hidden = _style_hidden(attrs) or bool(stack and stack[-1].hidden)
-                if stack and stack[-1].cell is not None:
-                    # a nested table ends the text of the enclosing cell here
-                    stack[-1].cell[0].append(" ")
-                stack.append(_Table(m.start(), hidden))
-            elif stack:
-                t = stack.pop()
-                if not t.hidden:
-                    done = _finish(t)
-                    if done is not None:
-                        k = bisect.bisect_right(offsets, t.start) - 1
-                        found.append((t.start, done[0], done[1], inside[k]))
+
+    def close_table(end: int) -> None:
+        table = stack.pop()
+        table.close_row(text, end)
+        done = None if table.hidden else _finish(table)
+        if done is not None:
+            found.append((table.start, *done, inside[bisect.bisect_right(offsets, table.start) - 1]))
+
+    for m in _TOKEN.finditer(text):
+        closing, tag, attrs, _ = m.groups()
+        tag = tag and tag.lower()
+        if tag == "table" and not closing:
+            hidden = _style_hidden(attrs) or bool(stack and stack[-1].hidden)
+            if stack:
+                stack[-1].pause(text, m.start(), len(text))  # until the nested table ends
+            stack.append(_Table(m.start(), hidden))
             continue
         if not stack:
             continue
-        t = stack[-1]
-        if tag in ("thead", "tbody", "tfoot"):
-            t.close_row()
-            t.section = "body" if closing else {"thead": "head", "tbody": "body", "tfoot": "foot"}[tag]
-        elif tag == "tr":
-            t.close_row()
-            if not closing:
-                t.row = []
-        else:  # td, th
-            t.close_cell()
+        table = stack[-1]
+        if tag == "td" or tag == "th":
+            table.close_cell(text, m.start())
             if not closing:
-                if t.row is None:
-                    t.row = []
+                if table.row is None:
+                    table.row = []
                 low = attrs.lower() if attrs else ""
                 cs, rs = _spans(attrs) if "span" in low else (1, 1)
                 if "style" in low and _style_hidden(attrs):
                     cs = 0
-                t.cell = [[], tag == "th", cs, rs]
-    # tables left open at the end of a cut-off page still count
-    while stack:
-        t = stack.pop()
-        if not t.hidden:
-            done = _finish(t)
-            if done is not None:
-                k = bisect.bisect_right(offsets, t.start) - 1
-                found.append((t.start, done[0], done[1], inside[k]))
+                table.cell, table.text_from = ([], tag == "th", cs, rs), m.end()
+        elif tag == "tr":
+            table.close_row(text, m.start())
+            if not closing:
+                table.row = []
+        elif tag is None:
+            table.pause(text, m.start(), m.end())
+        elif tag == "table":
+            close_table(m.start())
+            if stack:
+                stack[-1].text_from = m.end()
+                if stack[-1].cell is not None:
+                    stack[-1].cell[0].append(" ")  # a nested table parts the words around it
+        else:
+            table.close_row(text, m.start())
+            table.section = "body" if closing else _SECTIONS[tag]
+    while stack:  # tables left open at the end of a cut-off page still count
+        close_table(len(text))
     found.sort(key=lambda x: x[0])
     return [(h, r, c) for _, h, r, c in found]
 
 
-_TABLE_TAG = re.compile(r"<(/?)table\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I)
-_RAW_OPEN = re.compile(r"<(script|style|textarea|title)\b", re.I)
-_SECTION_TAG = re.compile(r"<(/?)(thead|tbody|tfoot)\b[^>]*>", re.I)
-_ROW_SPLIT = re.compile(r"<tr\b[^>]*>", re.I)
-_ROW_END = re.compile(r"</tr\s*>", re.I)
-_CELL = re.compile(
-    r"<(t[dh])\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>(.*?)(?=<t[dh]\b|</t[dh]\s*>|$)", re.I | re.S
-)
-
-
-def _raw_ranges(text: str) -> list[tuple[int, int]]:
-    """Spans of script/style/textarea/title content, where tags are not markup."""
-    ranges = []
-    lower = None
-    pos = 0
-    while True:
-        m = _RAW_OPEN.search(text, pos)
-        if m is None:
-            return ranges
-        if lower is None:
-            lower = text.lower()
-        end = lower.find("</" + m.group(1).lower(), m.end())
-        stop = len(text) if end < 0 else end
-        ranges.append((m.start(), stop))
-        pos = stop + 1
-
-
-def _rows_of(segment: str) -> list[list[tuple[str, bool, int, int]]]:
-    rows = []
-    parts = _ROW_SPLIT.split(segment)
-    for chunk in parts[1:]:
-        end = _ROW_END.search(chunk)
-        if end is not None:
-            chunk = chunk[: end.start()]
-        row = []
-        for tag, attrs, content in _CELL.findall(chunk):
-            cs = rs = 1
-            if attrs and ("span" in attrs or "style" in attrs or "SPAN" in attrs or "STYLE" in attrs):
-                cs, rs = _spans(attrs)
-                if _style_hidden(attrs):
-                    continue
-            row.append((_cell_text(content), tag == "th" or tag == "TH" or tag == "Th" or tag == "tH", cs, rs))
-        rows.append(row)
-    return rows
-
-
-def _extract_flat(text: str, offsets: list[int], inside: list[bool]):
-    """Row-at-a-time extractor for pages whose tables do not nest; None otherwise."""
-    raw = _raw_ranges(text)
-    starts = [a for a, _ in raw]
-
-    def in_raw(pos: int) -> bool:
-        k = bisect.bisect_right(starts, pos) - 1
-        return k >= 0 and raw[k][0] <= pos < raw[k][1]
-
-    found = []
-    open_tag = None
-    for m in _TABLE_TAG.finditer(text):
-        if in_raw(m.start()):
-            continue
-        if m.group(1) != "/":
-            if open_tag is not None:
-                return None  # nested table: use the general extractor
-            open_tag = m
-            continue
-        if open_tag is None:
-            continue
-        found.append((open_tag, open_tag.end(), m.start()))
-        open_tag = None
-    if open_tag is not None:
-        found.append((open_tag, open_tag.end(), len(text)))
-    out = []
-    for tag, a, b in found:
-        if _style_hidden(tag.group(2)):
-            continue
-        body = text[a:b]
-        if any(in_raw(p) for p in (a,)) or (raw and any(a <= r0 < b for r0, _ in raw)):
-            return None  # script inside a table: use the general extractor
-        table = _Table(tag.start(), False)
-        section = "body"
-        pos = 0
-        for sm in _SECTION_TAG.finditer(body):
-            for r in _rows_of(body[pos : sm.start()]):
-                table.row = r
-                table.section = section
-                table.close_row()
-            section = "body" if sm.group(1) == "/" else {"thead": "head", "tbody": "body", "tfoot": "foot"}[sm.group(2).lower()]
-            pos = sm.end()
-        for r in _rows_of(body[pos:]):
-            table.row = r
-            table.section = section
-            table.close_row()
-        done = _finish(table)
-        if done is not None:
-            k = bisect.bisect_right(offsets, tag.start()) - 1
-            out.append((done[0], done[1], inside[k]))
-    return out
-
-
-def extract_tables(text: str | None) -> list[tuple[list[list[str]], list[list[str]], bool]]:
-    """All visible, non-empty tables of a page as (header, rows, commented)."""
-    if not text:
-        return []
-    text, offsets, inside = uncomment(text)
-    flat = _extract_flat(text, offsets, inside)
-    return flat if flat is not None else _extract_general(text, offsets, inside)
-
-
 def tables_from_batches(
     batches: Iterator[pa.RecordBatch], html_col: str, keep: list[str]
 ) -> Iterator[pa.RecordBatch]:
