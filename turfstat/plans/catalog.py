@@ -1,9 +1,8 @@
 """Document-level reports: quarantine, catalog, latest documents, duplicates,
 crawl completeness, landing latency and page layout monitoring.
 
-Everything here works on narrow document columns; only the quarantine of
-stat pages needs the page parse, and the parse is shared through
-:func:`stat_page_reasons`.
+Everything here works on narrow document columns.  Whether a document is usable
+comes from :mod:`turfstat.plans.documents`, which examines each one once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from turfstat.operators import headers as H
 from turfstat.operators.relational import latest_per_group
-from turfstat.plans import fantasy, feed
+from turfstat.plans.documents import landed_documents
 from turfstat.plans.site import parse_pages
 from turfstat.plans.specs import SITE_SPECS
 from turfstat.sources.landed import (
@@ -22,12 +21,10 @@ from turfstat.sources.landed import (
     PAGE_KINDS,
     STAT_PAGES,
     XG,
-    body_column,
     broadcast_if_small,
     competitions,
     read_table,
     stat_pages,
-    utf8_length,
 )
 
 QUARANTINE_COLUMNS = ["source", "doc_id", "snapshot_id", "league", "season", "kind", "http_status", "reason"]
@@ -60,51 +57,26 @@ def quarantine(parsed: DataFrame, payloads: DataFrame, batches: DataFrame) -> Da
 
 def quarantine_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every landed document no dataset can use, with its first failing check."""
-    return quarantine(parse_pages(stat_pages(spark, base)), fantasy.payloads(spark, base), feed.batches(spark, base))
+    return landed_documents(spark, base).where("reason is not null").select(*QUARANTINE_COLUMNS)
 
 
 def _landings(spark: SparkSession, base: str, source: str) -> DataFrame:
-    """Distinct documents of one crawl table with size and copy count.
-
-    One aggregation on narrow columns: the body is reduced to its byte
-    length before the shuffle, and copies are identical rows, so any value
-    of a column is the value.
-    """
-    rows = read_table(spark, base, source)
-    is_page = source == STAT_PAGES
-    narrow = rows.select(
-        "doc_id", "snapshot_id", "league", "season", "fetched_at", "landed_at",
-        (F.col("kind") if is_page else F.lit(None).cast("string")).alias("kind"),
-        (F.col("http_status") if is_page else F.lit(None).cast("int")).alias("http_status"),
-        utf8_length(F.col(body_column(source))).alias("n_bytes"),
-    )
-    return narrow.groupBy("doc_id").agg(
-        *[F.first(c).alias(c) for c in narrow.columns if c != "doc_id"],
-        F.count(F.lit(1)).alias("copies"),
-    ).withColumn("source", F.lit(source))
+    """League and times of the distinct documents of one crawl table."""
+    rows = read_table(spark, base, source).select("doc_id", "league", "fetched_at", "landed_at")
+    return rows.dropDuplicates(["doc_id"]).withColumn("source", F.lit(source))
 
 
 def document_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct landed document with its size, landing copies and usability."""
-    bad = quarantine_documents(spark, base).select("source", "doc_id", F.lit(False).alias("_bad"))
-    docs = None
-    for source in CRAWL_TABLES:
-        d = _landings(spark, base, source)
-        docs = d if docs is None else docs.unionByName(d)
-    out = docs.join(bad, ["source", "doc_id"], "left")
-    return out.select(
+    return landed_documents(spark, base).select(
         "source", "doc_id", "snapshot_id", "league", "season", "kind", "fetched_at", "landed_at",
-        "http_status", "n_bytes", "copies", F.col("_bad").isNull().alias("usable"),
+        "http_status", "n_bytes", "copies", F.col("reason").isNull().alias("usable"),
     )
 
 
-def _usable_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return document_catalog(spark, base)
-
-
 def latest_documents(spark: SparkSession, base: str) -> DataFrame:
     """Newest usable document per league, season, source and page kind."""
-    cat = _usable_catalog(spark, base)
+    cat = document_catalog(spark, base)
     keys = ["source", "league", "season", "kind"]
     counts = cat.groupBy(*keys).agg(
         F.sum(F.col("usable").cast("bigint")).alias("n_usable"), F.count(F.lit(1)).alias("n_all")
@@ -144,7 +116,7 @@ def duplicate_landings(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Per crawl scope: usable page kinds and feeds against the competition's coverage."""
-    cat = _usable_catalog(spark, base)
+    cat = document_catalog(spark, base)
     scope = ["snapshot_id", "league", "season"]
     all_kinds = F.array(*[F.lit(k) for k in sorted(PAGE_KINDS)])
     per_scope = cat.groupBy(*scope).agg(
@@ -184,8 +156,8 @@ def landing_latency(spark: SparkSession, base: str) -> DataFrame:
     for source in CRAWL_TABLES:
         d = _landings(spark, base, source)
         docs = d if docs is None else docs.unionByName(d)
-    docs = docs.withColumn("delay", F.unix_micros("landed_at") - F.unix_micros("fetched_at"))
-    docs = docs.withColumn("late", F.col("delay") > 86_400_000_000).withColumn("delay", F.expr("delay div 1000000"))
+    micros = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
+    docs = docs.withColumn("_micros", micros).withColumn("delay", F.expr("_micros div 1000000")).withColumn("late", F.col("delay") > 86_400)
     keys = ["source", "league"]
     summary = docs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_docs"),

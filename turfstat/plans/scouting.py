@@ -14,6 +14,7 @@ from turfstat.functions.text import normalize_name
 from turfstat.operators.relational import latest_per_group
 from turfstat.plans import fantasy
 from turfstat.plans.crosssource import name_map
+from turfstat.plans.documents import landed_documents
 from turfstat.plans.site import dataset_rows, parse_pages
 from turfstat.plans.specs import PLAYER_SPECS, PLAYER_STANDARD
 from turfstat.session import materialize, ship_by_value
@@ -56,8 +57,8 @@ def scouting_report(spark: SparkSession, base: str) -> DataFrame:
     standard page.  Counts are taken per 90 minutes.
     """
     usable = "reason is null"
-    stats = parse_pages(stat_pages(spark, base, (PLAYER_STANDARD.kind,))).where(usable)
-    crawls = materialize(latest_per_group(stats.select(*SCOPE, "doc_id", "fetched_at"), LS).select(*SCOPE), "newest-crawls")
+    stats = landed_documents(spark, base).where(usable).where(F.col("kind") == PLAYER_STANDARD.kind)
+    crawls = materialize(latest_per_group(stats, LS).select(*SCOPE), "newest-crawls")
     pages = stat_pages(spark, base).join(crawls, SCOPE, "left_semi")
     pages = materialize(parse_pages(pages).where(usable), "newest-pages")
     newest = latest_per_group(pages.select(*LS, "kind", "doc_id", "fetched_at"), [*LS, "kind"]).select("doc_id")
@@ -164,8 +165,9 @@ def best_squad(spark: SparkSession, base: str, budget: float = 100.0) -> DataFra
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]
-        takes = {int(k): int(n) for k, n in zip(first["kinds"], first["takes"], strict=True) if k == k and n == n and k is not None and n}
-        chosen = choose_squad(rows["element_type"].to_numpy(), rows["tenths"].to_numpy(), rows["total_points"].to_numpy(), takes, limit)
+        listed = first["kinds"] is not None  # a payload without its positions allows no squad
+        takes = {int(k): int(n) for k, n in zip(first["kinds"], first["takes"], strict=True) if k == k and n == n and k is not None and n} if listed else {}
+        chosen = choose_squad(rows["element_type"].to_numpy(), rows["tenths"].to_numpy(), rows["total_points"].to_numpy(), takes, limit) if takes else None
         if chosen is None:
             return pd.DataFrame(columns=["league", "season", "doc_id", "squad_points", "squad_cost", "codes", "players"])
         squad = rows.iloc[chosen].sort_values("code")

@@ -30,18 +30,19 @@ PAGE_COLUMNS = ["doc_id", "snapshot_id", "comp_id", "league", "season", "kind",
 OUT_SCOPE = ["doc_id", "snapshot_id", "league", "season"]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Every page with its ``tables`` array and the first ``reason`` why it is unusable, or null.
+def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every page with its ``tables`` array and the first ``reason`` why it is unusable, or null; columns to ``keep`` go along.
 
     ``pages`` are distinct stat pages.  One pass over the bodies does the fetch
     checks and the parse; pages that failed to fetch or were cut off are not
     parsed and have no tables.
     """
     failed = fetch_reason(F.col("http_status"), F.col("html"))
-    rows = pages.select(*PAGE_COLUMNS, failed.alias("_failed"), F.when(failed.isNull(), F.col("html")).alias("html"))
-    parsed = html_tables(rows, keep=[*PAGE_COLUMNS, "_failed"])
+    columns = [*PAGE_COLUMNS, *keep]
+    rows = pages.select(*columns, failed.alias("_failed"), F.when(failed.isNull(), F.col("html")).alias("html"))
+    parsed = html_tables(rows, keep=[*columns, "_failed"])
     reason = F.coalesce("_failed", parse_reason(F.col("kind"), F.col("tables")))
-    return parsed.select(*PAGE_COLUMNS, "tables", reason.alias("reason"))
+    return parsed.select(*columns, "tables", reason.alias("reason"))
 
 
 def parsed_pages(spark: SparkSession, base: str, kinds: tuple[str, ...] | None = None) -> DataFrame:

@@ -56,12 +56,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(base: str | History, name: str) -> list[str]:
+    """The landed tables that ``name`` stands for: a history's crawl tables have their archives beside them."""
+    if not isinstance(base, History):
+        return [table_path(base, name)]
+    return [table_path(base.folder, n) for n in (name, ARCHIVES.get(name)) if n]
+
+
 def read_table(spark: SparkSession, base: str | History, name: str) -> DataFrame:
     """One landed table from a folder of ``<name>.parquet`` datasets, with its archive if ``base`` is a history."""
-    if not isinstance(base, History):
-        return spark.read.parquet(table_path(base, name))
-    names = [name, ARCHIVES[name]] if name in ARCHIVES else [name]
-    return spark.read.parquet(*(table_path(base.folder, n) for n in names))
+    return spark.read.parquet(*table_paths(base, name))
 
 
 def body_column(source: str) -> str:
