@@ -4,7 +4,7 @@ import random
 
 
 from turfstat.operators.graph import connected_components
-from turfstat.operators.relational import keep_first_in_array
+from turfstat.operators.relational import keep_first_in_array, occurrence_number, running_number
 
 
 def test_keep_first_in_array_matches_brute_force(spark):
@@ -54,3 +54,12 @@ def test_a_long_chain_is_one_component(spark):
     got = connected_components(spark, nodes, edges).collect()
     assert {(r.component, r.min_weight) for r in got} == {("n000", 0)}
     assert len(got) == len(names)
+
+
+def test_running_numbers_over_a_group_in_many_ranges(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["a"] * 8 + ["b", None]), None if i % 5 else i % 3, i) for i in rng.sample(range(5_000), 3_000)]
+    df = spark.createDataFrame(rows, "k string, m int, t int")
+    got = running_number(df.repartition(6), ["k", "m"], ["t"], "n")
+    assert got.columns == ["k", "m", "t", "n"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, occurrence_number(df, ["k", "m"], ["t"], "n").collect()))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turfstat.session import materialize
+
 
 def keep_first(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """Keep the first row per ``keys`` by ``order`` (null keys form one group).
@@ -25,6 +27,23 @@ def occurrence_number(df: DataFrame, keys: list[str], order: list[Column | str],
     return df.withColumn(out, (F.row_number().over(w) - 1).cast("int"))
 
 
+def running_number(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+    """As :func:`occurrence_number`, for groups of any size.
+
+    Rows are sorted into ranges of keys and order, so a large group takes many
+    ranges.  Each range numbers its own rows, and a prefix sum over the ranges'
+    counts tells how many of the group's rows come before.  Null keys form one group.
+    """
+    rows = df.repartitionByRange(*keys, *order).withColumn("_range", F.struct(*keys, F.spark_partition_id().alias("_at")))
+    rows = materialize(rows, "ranges")
+    earlier = Window.partitionBy(*(f"_range.{k}" for k in keys)).orderBy("_range._at")
+    counts = rows.groupBy("_range").agg(F.count("*").alias("_n"))
+    counts = counts.select("_range", (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    rows = rows.withColumn("_within", within).join(counts, "_range")
+    return rows.withColumn(out, F.col("_before") + F.col("_within")).drop("_range", "_before", "_within")
+
+
 def first_per_key(arr: Column, key: Callable[[Column], Column], key_type: str, elem_type: str) -> Column:
     """Elements of an array kept when their ``key`` value appears for the first time.
 
