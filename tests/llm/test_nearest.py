@@ -22,6 +22,22 @@ def test_recall_against_brute_force(spark):
     assert found[100] == list(range(101, 111))
 
 
+def test_tight_clusters(spark):
+    rng = np.random.default_rng(3)
+    x = (10 * rng.normal(size=(50, 16))[rng.integers(0, 50, 20_000)] + 0.05 * rng.normal(size=(20_000, 16))).astype("float32")
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), sample=4_000).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 20_000, 100):
+        d = ((x.astype(float) - x[q].astype(float)) ** 2).sum(1)
+        d[q] = np.inf
+        hits += len(found[q] & set(np.argsort(d)[:10].tolist()))
+        assert len(found[q]) == 10
+    assert hits / 2_000 >= 0.9
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, None), (3, [0.0, 0.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0]), (6, [1.0]), (7, [2.0, 0.0]), (7, [2.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

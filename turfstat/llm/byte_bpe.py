@@ -217,11 +217,11 @@ def encode_documents(docs: DataFrame, rank_file: str, digests: bool = False) ->
     sequences are returned as SHA-256 digests instead.
     """
     ship_by_value(__name__)
-    merges = docs.sparkSession.sparkContext.broadcast(read_merges(rank_file))
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(read_merges(rank_file)))
 
     def run(batches):
-        encoder = Encoder(merges.value)
-        tokens = merges.value.tokens
+        merges = Merges(*sent.value)
+        encoder, tokens = Encoder(merges), merges.tokens
         for batch in batches:
             for start, texts in slices(batch.column("text")):
                 keys = batch.column("doc_id").slice(start, len(texts))
@@ -243,11 +243,11 @@ def encode_documents(docs: DataFrame, rank_file: str, digests: bool = False) ->
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Texts of encoded documents: ``doc_id, text`` (bytes that are no UTF-8 become U+FFFD)."""
     ship_by_value(__name__)
-    merges = encoded.sparkSession.sparkContext.broadcast(read_merges(rank_file))
+    tokens = encoded.sparkSession.sparkContext.broadcast(read_merges(rank_file).tokens)
 
     def run(batches):
         for batch in batches:
-            texts = [decode(x.as_py() or b"", merges.value.tokens).decode("utf-8", "replace")
+            texts = [decode(x.as_py() or b"", tokens.value).decode("utf-8", "replace")
                      for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 

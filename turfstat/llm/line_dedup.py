@@ -102,7 +102,8 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 def without_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs deleted from ``text``; ``n_chars``, if there, follows."""
     found = later_copies(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_gone"))
-    rows = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
+    # These rows grow with the documents, so they are never broadcast.
+    rows = docs.join(found.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
     wanted = F.map_from_arrays("_gone", "_gone")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.map_contains_key(wanted, i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -248,8 +248,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are first of their group of near duplicates."""
+    # Copies grow with the documents, so their ids are never broadcast.
     copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

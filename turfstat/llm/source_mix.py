@@ -155,7 +155,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST
 def repeated(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; ``doc_id`` must be unique."""
     taken = mix(docs, weights, share, most).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).select(docs.columns)
+    return docs.join(taken.hint("merge"), "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

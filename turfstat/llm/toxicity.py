@@ -162,14 +162,15 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, score`` and the worst sentence of each document: its score and bytes from start to end."""
     ship_by_value(__name__)
     ship_by_value(words.__name__)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(model))
     names = ["doc_id", "score", "worst_score", "worst_start", "worst_end"]
 
     def run(batches):
+        model = Model(*sent.value)
         for batch in batches:
             for start, texts in words.blocks(batch.column(1)):
                 found = bags(texts)
-                scores = sentence_scores(found, sent.value)
+                scores = sentence_scores(found, model)
                 whole = noisy_or(scores, found.documents)
                 worst = np.full(len(texts), -1)
                 order = np.argsort(scores, kind="stable")
@@ -190,9 +191,20 @@ def held_out() -> F.Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below the threshold, with all their columns."""
-    scores = score_documents(docs, train(docs, labels.where(~held_out())))
-    return docs.join(scores.where(F.col("score") >= threshold).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score below the threshold, with all their columns; texts are scored where they are read."""
+    ship_by_value(__name__)
+    ship_by_value(words.__name__)
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(train(docs, labels.where(~held_out()))))
+
+    def run(batches):
+        model = Model(*sent.value)
+        for batch in batches:
+            for start, texts in words.blocks(batch["text"]):
+                found = bags(texts)
+                clean = noisy_or(sentence_scores(found, model), found.documents) < threshold
+                yield batch.slice(start, len(texts)).filter(pa.array(clean))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
