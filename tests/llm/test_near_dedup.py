@@ -71,3 +71,5 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "one two three four five six")] * 2 + [(5, None)], "doc_id long, text string")
     assert {(r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == {(1, 1), (5, 5)}
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
+    docs = docs.union(spark.createDataFrame([(None, "no id"), (None, None)], docs.schema))
+    assert sorted(r.doc_id or 0 for r in near_dedup.one_of_each(docs).collect()) == [0, 0, 1, 5]

@@ -1,3 +1,5 @@
+import json
+
 from turfstat.llm import page_text
 
 #: A made-up site: each page has its own menu words, advert, notice and comments.
@@ -50,3 +52,17 @@ def test_templates_of_one_host(spark):
 def test_constant_texts_in_an_article_are_template(spark):
     got = texts(spark, [f"<article><p>{words(i)}</p><div class='box7'>Read our magazine</div><p>End {i}</p></article>" for i in range(5)])
     assert got == [f"{words(i)}\nEnd {i}" for i in range(5)]
+
+
+def test_rare_structures_join_the_template_they_align_with(spark):
+    def tree(*labels):
+        return json.dumps(["html", [[x, []] for x in labels]])
+
+    news, shop = tree(*"abcdefgh"), tree(*"stuvwxyz")
+    rare = {tree(*"abcdefg", f"n{i}"): news for i in range(30)} | {tree(*"stuvwxy", f"s{i}"): shop for i in range(30)}
+    alone = {tree(*"ab", f"x{i}", *"123456"): None for i in range(5)}
+    rows = [("h", news, 9), ("h", shop, 4), *(("h", s, 1) for s in [*rare, *alone]), ("other", tree("a"), 1), ("many", tree("b"), 7)]
+    counted = spark.createDataFrame(rows, "host string, structure string, pages long")
+    for block in (1, 7, 200):
+        got = {r.structure: r.template for r in page_text.templates(counted, block).collect()}
+        assert got == {s: rare.get(s) or s for _, s, _ in rows}

@@ -53,4 +53,15 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert len(source_mix.mix(docs).collect()) == 6
     assert source_mix.mix(docs.limit(0)).count() == 0
-    assert source_mix.repeated(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).columns == docs.columns
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(i % 40, "w " * (i % 40 % 7 + 1), "ab"[i % 2], "clash") for i in range(120)] + [(None, "no id", "a", None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    want = defaultdict(int)
+    for r in source_mix.mix(docs).where("copies > 0 and doc_id is not null").collect():
+        want[r.doc_id] += r.copies
+    got = source_mix.repeated(docs)
+    assert got.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in got.groupBy("doc_id").count().collect()} == want
+    assert source_mix.repeated(docs.limit(0)).count() == 0

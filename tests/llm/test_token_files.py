@@ -33,3 +33,6 @@ def test_files_hold_the_library_ids(spark):
     with pytest.raises(Exception, match="damaged block"):
         token_files.read_documents(files.withColumn("crc32", F.transform("crc32", lambda x: x + 1))).collect()
     assert token_files.read_documents(token_files.write_documents(docs.limit(0), VOCABULARY)).count() == 0
+    unnamed = docs.where("doc_id = 4").select(F.lit(None).cast("long").alias("doc_id"), "text").union(docs.select("doc_id", "text"))
+    first = token_files.read_documents(token_files.write_documents(unnamed, VOCABULARY)).orderBy("start").first()
+    assert (first.doc_id, first.start) == (None, 0)

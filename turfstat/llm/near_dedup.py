@@ -247,10 +247,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, alike: int = ALIKE) ->
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are first of their group of near duplicates."""
+    """The rows of ``docs`` that are first of their group of near duplicates.
+
+    One of repeated rows with the same id stays, and so do rows without an id.
+    """
     # Copies grow with the documents, so their ids are never broadcast.
     copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.join(copies.hint("merge"), "doc_id", "left_anti")
+    # The join has already brought the rows of an id together.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return rows.withColumn("_place", place).where("_place = 1 or doc_id is null").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

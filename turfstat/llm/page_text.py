@@ -38,6 +38,8 @@ from turfstat.session import materialize, ship_by_value
 SEVERAL = 3
 #: Share of common nodes from which a rare structure belongs to a template.
 SIMILAR = 0.8
+#: Structures of each kind that are compared in one go.
+TOGETHER = 200
 #: Levels of the DOM that tell templates apart.
 LEVELS = 8
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -193,18 +195,36 @@ def matched(a: list, b: list) -> int:
     return 1 + best[-1]
 
 
-def templates(structures: list[str], pages: list[int]) -> list[str]:
-    """The structure whose template each structure of a host belongs to."""
-    trees = [json.loads(s) for s in structures]
-    sizes = list(map(size, trees))
-    frequent = [i for i, n in enumerate(pages) if n >= SEVERAL]
+def _closest(table: pa.Table) -> pa.Table:
+    """The frequent structure that each rare one of a block aligns with best, if the block has one and it is similar."""
+    rows = [(s, n, json.loads(s)) for s, n in zip(table["structure"].to_pylist(), table["pages"].to_pylist(), strict=True)]
+    frequent = [(s, n, tree, size(tree)) for s, n, tree in rows if n >= SEVERAL]
     out = []
-    for i, own in enumerate(structures):
-        if pages[i] < SEVERAL and frequent:
-            alike, _, best = max((2 * matched(trees[i], trees[j]) / (sizes[i] + sizes[j]), pages[j], structures[j]) for j in frequent)
-            own = best if alike >= SIMILAR else own
-        out.append(own)
-    return out
+    for own, n, tree in rows:
+        if n < SEVERAL and frequent:
+            nodes = size(tree)
+            alike, pages, best = max((2 * matched(tree, other) / (nodes + m), k, s) for s, k, other, m in frequent)
+            if alike >= SIMILAR:
+                out.append({"host": table["host"][0].as_py(), "structure": own, "alike": alike, "pages": pages, "template": best})
+    return pa.Table.from_pylist(out, pa.schema([("host", pa.string()), ("structure", pa.string()), ("alike", pa.float64()), ("pages", pa.int64()), ("template", pa.string())]))
+
+
+def templates(counted: DataFrame, block: int = TOGETHER) -> DataFrame:
+    """Adds to ``host, structure, pages`` the structure whose ``template`` each one belongs to.
+
+    The rare structures of a host meet its frequent ones in blocks, so a host
+    with very many structures is spread over many tasks.
+    """
+    rare = F.col("pages") < SEVERAL
+    blocks = counted.groupBy("host").agg(F.ceil(F.count_if(rare) / block).alias("n_rare"), F.ceil(F.count_if(~rare) / block).alias("n_frequent"))
+    own, zero = F.xxhash64("structure"), F.lit(0).cast("long")
+    dealt = counted.join(blocks.where("n_rare > 0 and n_frequent > 0"), "host")
+    dealt = dealt.withColumn("i", F.explode(F.when(rare, F.array(F.pmod(own, "n_rare"))).otherwise(F.sequence(zero, F.col("n_rare") - 1))))
+    dealt = dealt.withColumn("j", F.explode(F.when(rare, F.sequence(zero, F.col("n_frequent") - 1)).otherwise(F.array(F.pmod(own, "n_frequent")))))
+    dealt = dealt.select("host", "i", "j", "structure", "pages")
+    found = dealt.groupBy("host", "i", "j").applyInArrow(_closest, "host string, structure string, alike double, pages long, template string")
+    best = found.groupBy("host", "structure").agg(F.max(F.struct("alike", "pages", "template")).alias("best"))
+    return counted.join(best, ["host", "structure"], "left").select("host", "structure", "pages", F.coalesce("best.template", "structure").alias("template"))
 
 
 def within(place: str, above: str) -> bool:
@@ -254,12 +274,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     parsed = materialize(rows.mapInArrow(
         parse, "page_id long, url string, host string, structure string, places array<string>, keys array<long>, texts array<string>"), "parsed-pages")
 
-    def group(table: pa.Table) -> pa.Table:
-        found = templates(table["structure"].to_pylist(), table["pages"].to_pylist())
-        return table.append_column("template", pa.array(found, pa.string()))
-
-    counted = parsed.groupBy("host", "structure").agg(F.count("*").alias("pages"))
-    grouped = materialize(counted.groupBy("host").applyInArrow(group, "host string, structure string, pages long, template string"), "templates")
+    counted = materialize(parsed.groupBy("host", "structure").agg(F.count("*").alias("pages")), "structures")
+    grouped = materialize(templates(counted), "templates")
     sizes = grouped.groupBy("host", "template").agg(F.sum("pages").alias("pages"))
     # Every text of every page counts; Spark adds them up before it shuffles them.
     lengths = F.transform("texts", F.length)

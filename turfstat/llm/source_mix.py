@@ -153,9 +153,17 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST
 
 
 def repeated(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them; ``doc_id`` must be unique."""
-    taken = mix(docs, weights, share, most).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken.hint("merge"), "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).select(docs.columns)
+    """The rows of ``docs`` as often as the mix takes them.
+
+    Rows with one id are taken for equal and share its copies as evenly as
+    whole numbers can.  Rows without an id are left out.
+    """
+    taken = mix(docs, weights, share, most).groupBy(F.col("doc_id").alias("_id")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+    rows = docs.join(taken.where("_copies > 0").hint("merge"), F.col("doc_id") == F.col("_id"))
+    before = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1
+    own = F.floor((F.col("_copies") + before) / F.col("_rows")).cast("int")
+    rows = rows.withColumn("_own", own).where("_own > 0")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_own"))).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:

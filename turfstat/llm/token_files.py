@@ -9,8 +9,8 @@ integer arithmetic whom to trust.  Blocks of a task are coded side by side, one
 array element each.  The files are Parquet tables of such blocks, written by
 Spark, so a lost executor leaves no half-written file behind.
 
-Rows: null text counts as empty and holds the end id alone.  ``doc_id`` must
-not be null; repeated rows follow one another.  An empty table gives an empty
+Rows: null text counts as empty and holds the end id alone.  Rows without an
+id come first; repeated rows follow one another.  An empty table gives an empty
 result.  Other columns are ignored.
 """
 
@@ -175,7 +175,7 @@ FILE = "shard int, first long, doc_ids array<long>, sizes array<int>, n_ids long
 
 
 def pack(tokens: DataFrame) -> DataFrame:
-    """Rows of the file format from ``doc_id, ids``, in ascending order of doc_id."""
+    """Rows of the file format from ``doc_id, ids``, which must be in ascending order of doc_id."""
 
     def run(batches):
         shard, first = TaskContext.get().partitionId(), 0
@@ -209,7 +209,7 @@ def pack(tokens: DataFrame) -> DataFrame:
         if closed:
             yield rows()
 
-    return tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, FILE)
+    return tokens.mapInArrow(run, FILE)
 
 
 SCHEMA = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
@@ -249,7 +249,9 @@ def write_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and write them to the checkpoint folder; returns the files' rows."""
     ship_by_value(__name__)
     ship_by_value(byte_bpe.__name__)
-    return materialize(pack(tokenise(docs, vocabulary_file)), "token-files")
+    # Sorted as text: to find the ranges Spark reads its input twice, which must not tokenise twice.
+    rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return materialize(pack(tokenise(rows, vocabulary_file)), "token-files")
 
 
 def written_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
