@@ -58,3 +58,13 @@ def test_a_taken_canonical_is_no_fuzzy_match(spark):
     aliases = spark.createDataFrame([], "alias_id long, comp_id long, source string, alias string, canonical string, created_at timestamp, note string")
     got = {r.name: r.canonical for r in match_names(names, canon, aliases, ["snapshot_id"]).collect()}
     assert got == {"Bo Lind": "Bo Lind", "Bo Lynd": None}
+
+
+def test_a_far_alias_leaves_its_canonical_to_a_near_name(spark):
+    names = spark.createDataFrame(
+        [("s", 1, "site", n) for n in ("The Rocket", "Ronny Lind", "Al Moor", "Al Moar")], "snapshot_id string, comp_id long, source string, name string")
+    canon = spark.createDataFrame([("s", "Ronni Lind"), ("s", "Al Moer")], "snapshot_id string, canonical string")
+    aliases = spark.createDataFrame(
+        [(1, 1, "site", "The Rocket", "Ronni Lind"), (2, 1, "site", "Al Moor", "Al Moer")], "alias_id long, comp_id long, source string, alias string, canonical string")
+    got = {r.name: (r.canonical, r.method) for r in match_names(names, canon, aliases, ["snapshot_id"]).collect()}
+    assert got == {"The Rocket": ("Ronni Lind", "alias"), "Ronny Lind": ("Ronni Lind", "fuzzy"), "Al Moor": ("Al Moer", "alias"), "Al Moar": (None, "ambiguous")}
