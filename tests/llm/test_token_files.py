@@ -36,3 +36,17 @@ def test_files_hold_the_library_ids(spark):
     unnamed = docs.where("doc_id = 4").select(F.lit(None).cast("long").alias("doc_id"), "text").union(docs.select("doc_id", "text"))
     first = token_files.read_documents(token_files.write_documents(unnamed, VOCABULARY)).orderBy("start").first()
     assert (first.doc_id, first.start) == (None, 0)
+
+
+def test_a_right_guess_is_one_decision():
+    steps = []
+
+    class Counted(token_files.Writer):
+        def shift(self, rows):
+            steps.append(len(rows))
+            super().shift(rows)
+
+    coder, ids = Counted(1, 900), np.array([7])
+    for _ in range(900):
+        coder.code(1, lambda guess, *_: (ids, guess == ids))
+    assert sum(steps) < 5

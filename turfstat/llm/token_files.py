@@ -3,9 +3,12 @@
 Documents are tokenised, closed with an end id and written in ascending order
 of doc_id.  A row of a file holds whole documents in blocks of equal length.
 Every block is coded by itself with a fresh model and carries a CRC-32 of its
-ids, so any block can be read and checked alone.  An id is coded bit by bit; counters that
-know no, one or two ids before it predict each bit, and a mixer learns in
-integer arithmetic whom to trust.  Blocks of a task are coded side by side, one
+ids, so any block can be read and checked alone.  The ids that last followed the
+two ids before, or else the one id before, are the guess for the next.  Counters
+that know no, one or two ids before it tell how often such guesses were right, and
+a mixer learns in integer arithmetic whom to trust.  A right guess is one decision
+of the coder; any other id follows as a whole, at a length by its place in the
+vocabulary, where frequent ids come first.  Blocks of a task are coded side by side, one
 array element each.  The files are Parquet tables of such blocks, written by
 Spark, so a lost executor leaves no half-written file behind.
 
@@ -31,77 +34,115 @@ from turfstat.session import materialize, ship_by_value
 VOCABULARY = "byte_bpe_50k.json"
 END = 0
 #: Ids of a block, ids from which a row is closed, and ids that a task codes side by side.
-BLOCK, ROW, TOGETHER = 1_024, 8_192, 1_500_000
-BITS = 16
-#: Counters of each order in a block's model, as a power of two.
-SLOTS = 13
+BLOCK, ROW, TOGETHER = 1_024, 8_192, 1_000_000
+#: Texts or pieces that the library encodes at a time.
+PIECES = 1_000
+#: Contexts of each order in a block's model, as a power of two.
+SLOTS = 11
 RATE = 4
 _x = np.arange(-2047, 2048)
 SQUASH = np.clip(np.round(4096 / (1 + np.exp(-_x / 256))), 1, 4095).astype(np.int64)
 STRETCH = np.clip(np.round(256 * np.log((np.arange(4096) + 0.5) / (4095.5 - np.arange(4096)))), -2047, 2047).astype(np.int64)
+#: Shares of the ids that were not guessed, out of 2**SHARES: each has one, the rest falls with the place in the vocabulary.
+SHARES = 18
+_places = np.arange(1 << 16)
+_starts = _places + ((1 << SHARES) - (1 << 16)) * np.log1p(_places / 256) // np.log1p(256)
+STARTS = np.append(_starts, 1 << SHARES).astype(np.uint64)
+WIDTHS = np.diff(STARTS)
+ID_AT = np.repeat(_places, WIDTHS.astype(np.int64))
+WORD, LOW_WORD = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
 class Lanes:
     """Models and coder states of many blocks, the longest first."""
 
     def __init__(self, n: int):
-        self.counters = np.full((n, 3 << SLOTS), 1 << 15, np.int32)
-        self.weights = np.full((n, 3), 1 << 15, np.int64)
-        self.low, self.high = np.zeros(n, np.int64), np.full(n, 0xFFFFFFFF, np.int64)
-        self.before = np.zeros((n, 2), np.int64)
+        # For one and two ids before: the id that followed last, plus one, and how often it was right.
+        self.followed = np.zeros((2, n << SLOTS), np.int32)
+        self.counters = np.full((2, n << SLOTS), 1 << 15, np.int32)
+        self.overall = np.full(n, 1 << 15, np.int64)
+        self.weights = np.full((3, n), 1 << 15, np.int64)
+        self.low, self.size = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
+        self.last, self.older = np.zeros(n, np.int64), np.zeros(n, np.int64)
         self.at = np.zeros(n, np.int64)
-        self.orders = np.arange(3) << SLOTS
-
-    def code(self, n: int, bit_of) -> np.ndarray:
-        """One id of the first ``n`` lanes; ``bit_of(k, middle)`` tells or reads its k-th bit."""
-        rows = np.arange(n)[:, None]
-        last, older = self.before[:n, 0], self.before[:n, 1]
-        contexts = np.stack([np.zeros(n, np.int64), last + 1, (last + 1) * 65_599 + older + 1], 1) * 0x2C1B3C6D
-        node = np.ones(n, np.int64)
-        low, high, weights = self.low[:n], self.high[:n], self.weights[:n]
-        for k in range(BITS - 1, -1, -1):
-            slots = ((((contexts + node[:, None]) * 0x9E3779B1) & 0xFFFFFFFF) >> (32 - SLOTS)) + self.orders
-            counts = self.counters[rows, slots]
-            votes = STRETCH[counts >> 4]
-            chance = SQUASH[np.clip((votes * weights).sum(1) >> 16, -2047, 2047) + 2047]
-            middle = low + ((high - low) >> 12) * chance
-            bit = bit_of(k, middle)
-            weights += (votes * (((bit << 12) - chance) * 6)[:, None]) >> 10
-            self.counters[rows, slots] = counts + ((bit[:, None] * 65_535 - counts) >> RATE)
-            np.copyto(high, middle, where=bit == 1)
-            np.copyto(low, middle + 1, where=bit == 0)
-            node = node * 2 + bit
-            while (same := np.flatnonzero((low ^ high) < 1 << 24)).size:
-                self.shift(same)
-                low[same] = (low[same] << 8) & 0xFFFFFFFF
-                high[same] = (high[same] << 8) & 0xFFFFFFFF | 255
-        ids = node - (1 << BITS)
-        self.before[:n, 1] = last
-        self.before[:n, 0] = ids
+        self.first_slot = np.arange(n) << SLOTS
+
+    def code(self, n: int, find) -> np.ndarray:
+        """One id of the first ``n`` lanes; ``find(guess, hit_size, share)`` tells or reads it and whether it was guessed."""
+        last, older, low, size = self.last[:n], self.older[:n], self.low[:n], self.size[:n]
+        slots = [((context * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - SLOTS)) + self.first_slot[:n] for context in (last + 1, last * 65_599 + older + 7)]
+        followed = [table.take(s) for table, s in zip(self.followed, slots, strict=True)]
+        counts = [*(table.take(s) for table, s in zip(self.counters, slots, strict=True)), self.overall[:n]]
+        guess = np.where(followed[1] > 0, followed[1], followed[0]) - 1
+        votes = [STRETCH.take(c >> 4) for c in counts]
+        vote = sum(v * w[:n] for v, w in zip(votes, self.weights, strict=True)) >> 16
+        chance = SQUASH.take(np.clip(vote, -2047, 2047) + 2047)
+
+        hit_size = (size >> np.uint64(12)) * chance.astype(np.uint64)
+        share = (size - hit_size) >> np.uint64(SHARES)
+        ids, hit = find(guess, hit_size, share)
+        start = np.where(hit, np.uint64(0), hit_size + share * STARTS.take(ids))
+        low += start
+        size[:] = np.where(hit, hit_size, share * WIDTHS.take(ids))
+        self.passed(n, start)
+        small = np.flatnonzero(size <= LOW_WORD)
+        if small.size:
+            rest = low[small] & LOW_WORD
+            self.shift(small)
+            low[small] = rest << WORD
+            size[small] = np.minimum(size[small], LOW_WORD - rest + np.uint64(1)) << WORD
+
+        error = ((hit.astype(np.int64) << 12) - chance) * 6
+        for v, w in zip(votes, self.weights, strict=True):
+            w[:n] += v * error >> 10
+        for k in (0, 1):
+            self.counters[k][slots[k]] = counts[k] + (((followed[k] == ids + 1) * 65_535 - counts[k]) >> RATE)
+            self.followed[k][slots[k]] = ids + 1
+        self.overall[:n] += (hit * 65_535 - counts[2]) >> RATE
+        older[:] = last
+        last[:] = ids
         return ids
 
+    def passed(self, n: int, start: np.ndarray) -> None:
+        """The coder went on by ``start`` in each lane."""
+
 
 class Writer(Lanes):
     def __init__(self, n: int, longest: int):
         super().__init__(n)
-        self.out = np.zeros((n, 4 * longest + 8), np.uint8)
+        self.out = np.zeros((n, longest + 1), ">u4")
 
     def shift(self, rows: np.ndarray) -> None:
-        self.out[rows, self.at[rows]] = self.high[rows] >> 24
+        self.out[rows, self.at[rows]] = self.low[rows] >> WORD
         self.at[rows] += 1
 
+    def close(self) -> None:
+        """End each lane with the first word that leads into its last interval."""
+        rows = np.arange(len(self.at))
+        self.out[rows, self.at] = (self.low >> WORD) + ((self.low & LOW_WORD) > 0)
+        self.at += 1
+
 
 class Reader(Lanes):
     def __init__(self, payloads: list[bytes]):
         super().__init__(len(payloads))
-        self.data = np.zeros((len(payloads), max(map(len, payloads)) + 8), np.uint8)
+        self.data = np.zeros((len(payloads), max(map(len, payloads)) // 4 + 2), np.uint64)
         for row, payload in zip(self.data, payloads, strict=True):
-            row[: len(payload)] = np.frombuffer(payload, np.uint8)
-        self.value = self.data[:, :4].astype(np.int64) @ (1 << np.array([24, 16, 8, 0]))
-        self.at[:] = 4
+            row[: len(payload) // 4] = np.frombuffer(payload, ">u4", len(payload) // 4)
+        self.value = self.data[:, 0] << WORD | self.data[:, 1]
+        self.at[:] = 2
+
+    def find(self, guess: np.ndarray, hit_size: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        value = self.value[: len(guess)]
+        hit = value < hit_size
+        place = np.minimum((value - np.where(hit, value, hit_size)) // share, np.uint64((1 << SHARES) - 1))
+        return np.where(hit, guess, ID_AT.take(place.astype(np.int64))), hit
+
+    def passed(self, n: int, start: np.ndarray) -> None:
+        self.value[:n] -= start
 
     def shift(self, rows: np.ndarray) -> None:
-        self.value[rows] = (self.value[rows] << 8) & 0xFFFFFFFF | self.data[rows, np.minimum(self.at[rows], self.data.shape[1] - 1)]
+        self.value[rows] = self.value[rows] << WORD | self.data[rows, np.minimum(self.at[rows], self.data.shape[1] - 1)]
         self.at[rows] += 1
 
 
@@ -116,10 +157,11 @@ def compress(blocks: list[np.ndarray]) -> list[bytes]:
     for step in range(ids.shape[1]):
         n = int(np.searchsorted(-sizes, -step))
         own = ids[:n, step]
-        coder.code(n, lambda k, _, own=own: (own >> k) & 1)
+        coder.code(n, lambda guess, *_, own=own: (own, guess == own))
+    coder.close()
     out = [b""] * len(blocks)
     for row, i in enumerate(order):
-        out[i] = coder.out[row, : coder.at[row]].tobytes() + int(coder.high[row]).to_bytes(4, "big")
+        out[i] = coder.out[row, : coder.at[row]].tobytes()
     return out
 
 
@@ -133,7 +175,7 @@ def expand(payloads: list[bytes], sizes: list[int]) -> list[np.ndarray]:
     coder = Reader([payloads[i] for i in order])
     for step in range(ids.shape[1]):
         n = int(np.searchsorted(-lengths, -step))
-        ids[:n, step] = coder.code(n, lambda _, middle, n=n: (coder.value[:n] <= middle).astype(np.int64))
+        ids[:n, step] = coder.code(n, coder.find)
     out = [ids[:0, 0]] * len(payloads)
     for row, i in enumerate(order):
         out[i] = ids[row, : sizes[i]]
@@ -150,7 +192,9 @@ class LibraryEncoder(byte_bpe.Encoder):
         self.library = Tokenizer.from_str(vocabulary)
 
     def encode_pieces(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results hold much more than ids, so only some exist at a time.
+        parts = (texts[i:i + PIECES] for i in range(0, len(texts), PIECES))
+        return [np.array(e.ids, "<u4").tobytes() for part in parts for e in self.library.encode_batch_fast(part, add_special_tokens=False)]
 
 
 def tokenise(docs: DataFrame, vocabulary_file: str) -> DataFrame:
