@@ -56,3 +56,10 @@ def test_comment_markers_are_deleted_and_recorded():
 def test_no_page_gives_no_tables():
     assert extract_tables(None) == []
     assert extract_tables("<html><body>429</body></html>") == []
+
+
+def test_rows_read_at_once_equal_rows_read_tag_by_tag():
+    cells = ["<th scope='row'>Ana <b>B.</b></th>", "<td>1,204</td>", "<td> x&amp;y <br>z</td>", "<td></td>"]
+    closed = "<table><tr><th>A</th><th>B</th><th>C</th><th>D</th></tr>" + f"<tr>{''.join(cells)}</tr>" * 2 + "</table>"
+    unclosed = closed.replace("</td></tr>", "</tr>")
+    assert grid(closed) == grid(unclosed) == [([["A", "B", "C", "D"]], [["Ana B.", "1,204", "x&y z", ""]] * 2)]
