@@ -24,3 +24,14 @@ def test_few_pages_are_held_at_once():
     out = list(tables_from_batches(iter([batch]), "html", ["id"]))
     assert [i for b in out for i in b["id"].to_pylist()] == list(range(20))
     assert max(b.num_rows for b in out) <= 8
+
+
+def test_batches_of_large_pages_are_small(spark):
+    import pyarrow as pa
+
+    from turfstat.sources.html_tables import html_tables
+
+    pages = spark.range(0, 30, 1, 1).select("id", F.repeat(F.lit("x"), 1_000_000).alias("html"))
+    html_tables(pages)  # sets how pages are handed over
+    sizes = pages.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) < 10_000_000
