@@ -31,7 +31,7 @@ from turfstat.plans import catalog, fantasy, feed
 from turfstat.plans.refresh import DATASET_ORDER
 from turfstat.plans.site import dataset_rows, parse_pages
 from turfstat.plans.specs import SITE_SPECS
-from turfstat.session import scratch_dir
+from turfstat.session import concurrently, scratch_dir
 from turfstat.sinks.publish import path_exists
 from turfstat.sources.json_docs import json_collections, json_records
 from turfstat.sources.landed import CRAWL_TABLES, FANTASY, PAGE_KINDS, SCOPE, STAT_PAGES, XG, body_column, place_in_files, utf8_length
@@ -248,8 +248,7 @@ def stream_dataset_ingest(spark: SparkSession, base: str, work: str | None = Non
                 parsed_path = f"{work}/parsed/batch={batch_id}"
                 parse_pages(docs).write.mode("overwrite").parquet(parsed_path)
                 parsed = spark.read.parquet(parsed_path)
-                for spec in SITE_SPECS:
-                    write(spec.name, dataset_rows(parsed, spec), source, batch_id)
+                concurrently(spark, lambda spec: write(spec.name, dataset_rows(parsed, spec), source, batch_id), SITE_SPECS)
                 write("quarantine", catalog.stat_page_reasons(parsed), source, batch_id)
             elif source == FANTASY:
                 pdocs = fantasy_docs_full(docs)
