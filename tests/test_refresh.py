@@ -37,6 +37,23 @@ def test_stopped_refresh_leaves_previous_publication(spark, sf0001, full):
     assert pub.current_run() != before
 
 
+def test_tables_are_written_side_by_side(spark, sf0001, monkeypatch):
+    write, open_now, most = refresh.write_parts, [], []
+
+    def counted(rows, path):
+        open_now.append(path)
+        most.append(len(open_now))
+        try:
+            return write(rows, path)
+        finally:
+            open_now.remove(path)
+
+    monkeypatch.setattr(refresh, "write_parts", counted)
+    with pytest.raises(refresh.RefreshStopped):
+        refresh.weekly_refresh(spark, sf0001, tempfile.mkdtemp(prefix="run-", dir="/tmp"), stop_after=1)
+    assert max(most) > 1
+
+
 def test_incremental_runs_equal_a_full_refresh(spark, sf0001, full):
     full_target, full_counts = full
     inc_target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
