@@ -1,5 +1,6 @@
 import base64
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,3 +40,13 @@ def test_round_trip_of_odd_rows(spark, merges):
     assert back == {i: t or "" for i, t in enumerate(texts)}
     assert {r.doc_id: r.n_tokens for r in encoded.collect()}[1] == 0
     assert byte_bpe.encode_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_merging_takes_little_memory(merges):
+    text = b" some words of a long text" * 60_000
+    tracemalloc.start()
+    try:
+        byte_bpe.replay(text, np.arange(26, len(text) + 1, 26), merges)
+        assert tracemalloc.get_traced_memory()[1] < 60 * len(text)
+    finally:
+        tracemalloc.stop()

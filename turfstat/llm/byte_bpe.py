@@ -33,6 +33,8 @@ from turfstat.session import ship_by_value
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words and runs that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Positions whose merges are looked up together.
+AT_ONCE = 500_000
 #: Encoded pieces a task keeps between batches; a full store is emptied and refills.
 KEPT_PIECES = 400_000
 SCHEMA = "doc_id long, n_tokens long, ids binary"
@@ -73,18 +75,19 @@ def read_merges(path: str) -> Merges:
 def replay(data: bytes, ends: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the words that end at ``ends`` in ``data``, and their first bytes' positions."""
     n = len(data)
-    sym = merges.byte_ids[np.frombuffer(data, np.uint8)]
-    right, left = np.arange(1, n + 1), np.arange(-1, n - 1)
+    # A batch has far fewer than 2**31 bytes, and these arrays are most of a task's memory.
+    sym = merges.byte_ids.astype(np.int32)[np.frombuffer(data, np.uint8)]
+    right, left = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
     right[ends - 1] = -1
     left[ends[ends < n]] = -1
-    word = np.zeros(n, np.int64)
+    word = np.zeros(n, np.int32)
     word[ends[ends < n]] = 1
-    word = np.cumsum(word)
+    np.cumsum(word, out=word)
 
     def rank_of(at: np.ndarray) -> np.ndarray:
         """Rank of the merge of each position with its right neighbour; -1: none."""
         after = right[at]
-        key = np.where(after >= 0, sym[at] << 32 | sym[after], -1)
+        key = np.where(after >= 0, sym[at].astype(np.int64) << 32 | sym[after], -1)
         i = np.minimum(np.searchsorted(merges.pairs, key), len(merges.pairs) - 1)
         return np.where(merges.pairs[i] == key, merges.merged[i], -1)
 
@@ -107,7 +110,8 @@ def replay(data: bytes, ends: np.ndarray, merges: Merges) -> tuple[np.ndarray, n
             index[r].append(at[a:b])
 
     if n and len(merges.pairs):
-        enter(np.arange(n))
+        for start in range(0, n, AT_ONCE):
+            enter(np.arange(start, min(start + AT_ONCE, n), dtype=np.int32))
     while queue:
         rank = heapq.heappop(queue)
         found = index.pop(rank)
