@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from turfstat.plans import crosssource, models
+from turfstat.plans import crosssource, models, scouting
 from turfstat.plans.specs import KEEPER_BASIC
 from turfstat.sources.landed import SCOPE
 
@@ -28,3 +28,8 @@ def test_profiles_read_each_kind_from_its_own_pages(spark, sf0001):
     keepers = site.latest(KEEPER_BASIC.name, SCOPE).where("Player is not null").select(*SCOPE, "Player", *[F.col(n).cast("double") for n in own]).collect()
     profiles = wide.select(*SCOPE, "Player", *[f"{KEEPER_BASIC.name}__{n}" for n in own]).collect()
     assert keepers and set(map(tuple, keepers)) <= set(map(tuple, profiles))
+
+
+def test_scouting_reads_each_kind_from_its_own_pages(spark, sf0001):
+    scans = page_scans(scouting.scouting_report(spark, sf0001))
+    assert scans and all(map(of_one_kind, scans))

@@ -60,7 +60,7 @@ def scouting_report(spark: SparkSession, base: str) -> DataFrame:
     stats = landed_documents(spark, base).where(usable).where(F.col("kind") == PLAYER_STANDARD.kind)
     crawls = materialize(latest_per_group(stats, LS).select(*SCOPE), "newest-crawls")
     pages = stat_pages(spark, base).join(crawls, SCOPE, "left_semi")
-    pages = materialize(parse_pages(pages).where(usable), "newest-pages")
+    pages = materialize(parse_pages(pages).where(usable), "newest-pages", by="kind")
     newest = latest_per_group(pages.select(*LS, "kind", "doc_id", "fetched_at"), [*LS, "kind"]).select("doc_id")
     pages = pages.join(newest, "doc_id", "left_semi")
 
