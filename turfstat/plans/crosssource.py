@@ -63,12 +63,9 @@ class SiteData:
 
 def site_names(site: SiteData) -> DataFrame:
     """Distinct Player names of the eleven player datasets, per scope."""
-    out = None
-    for spec in PLAYER_SPECS:
-        d = player_names(site.parsed(spec.kind), spec, extra=["comp_id"])
-        d = d.select(*SCOPE, "comp_id", F.col("Player").alias("name"))
-        out = d if out is None else out.unionByName(d)
-    return out.distinct().withColumn("source", F.lit(SITE_SOURCE))
+    names = player_names(site.parsed(*(spec.kind for spec in PLAYER_SPECS)), PLAYER_SPECS, extra=["comp_id"])
+    names = names.select(*SCOPE, "comp_id", F.col("Player").alias("name")).distinct()
+    return names.withColumn("source", F.lit(SITE_SOURCE))
 
 
 def feed_names(batches: DataFrame) -> DataFrame:
@@ -90,7 +87,7 @@ def name_map(spark: SparkSession, base: str, site: SiteData | None = None, max_d
     neither re-parse pages nor carry the parse plan along.
     """
     ensure_checkpoint_dir(spark)
-    # each page kind feeds the name list once, so it is parsed inside this plan
+    # each page feeds the name list once, so it is parsed inside this plan
     site = site or SiteData(spark, base)
     names = materialize_df(site_names(site).unionByName(feed_names(feed.batches(spark, base))), "names")
     canon = materialize_df(canonical_names(fantasy.payloads(spark, base)), "canonicals")

@@ -70,10 +70,8 @@ def approx_frequent_names(spark: SparkSession, base: str, k: int = 100) -> DataF
     the ``k`` best keys are kept.
     """
     site = SiteData(spark, base)
-    out = None
-    for spec in PLAYER_SPECS:
-        d = player_names(site.parsed(spec.kind), spec, usable_only=True).select("doc_id", normalize_name(F.col("Player")).alias("name_key"))
-        out = d if out is None else out.unionByName(d)
-    pairs = out.filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")).distinct()
+    names = player_names(site.parsed(*(spec.kind for spec in PLAYER_SPECS)), PLAYER_SPECS, usable_only=True)
+    names = names.select("doc_id", normalize_name(F.col("Player")).alias("name_key"))
+    pairs = names.filter(F.col("name_key").isNotNull() & (F.col("name_key") != "")).distinct()
     counts = pairs.groupBy("name_key").agg(F.count(F.lit(1)).alias("est_docs"))
     return counts.orderBy(F.col("est_docs").desc(), F.col("name_key").asc()).limit(k)
